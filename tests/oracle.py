@@ -2,56 +2,67 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 from tests.conftest import TABLES
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+def duck_connect(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con
 
 
-def _norm(v):
+def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duck_connect(folder)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if hasattr(v, "item") and not isinstance(v, (list, dict, str)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(norm(x) for x in v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _key(r):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(norm(v) for v in row) for row in df.collect()]
 
 
 def assert_same(df, folder: str, sql: str) -> int:
-    got = df.toPandas()
-    exp = duck(folder, sql)
-    cols = list(got.columns)
-    assert sorted(cols) == sorted(exp.columns), (cols, list(exp.columns))
-    g, e = rows_of(got, cols), rows_of(exp, cols)
-    assert len(g) == len(e), f"row counts differ: spark {len(g)} vs sql {len(e)}"
-    for a, b in zip(g, e):
+    cols, got = spark_rows(df)
+    ecols, exp = duck(folder, sql)
+    assert sorted(cols) == sorted(ecols), (cols, ecols)
+    idx = [ecols.index(c) for c in cols]
+    exp = [tuple(norm(r[i]) for i in idx) for r in exp]
+    got, exp = sorted(got, key=_key), sorted(exp, key=_key)
+    assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs sql {len(exp)}"
+    for a, b in zip(got, exp):
         assert a == b, f"first difference: spark {a} vs sql {b}"
-    return len(g)
+    return len(got)
