@@ -187,3 +187,7 @@ FROM (
 WHERE tier <> 'too_late'
 GROUP BY url, window_start
 """
+
+INGEST_CLICK_LINES_SQL = f"""
+SELECT DISTINCT line_id, u AS user_id, r AS url, ms AS ts_ms FROM ({PARSED_LINES_SQL}) WHERE ok
+"""

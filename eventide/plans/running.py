@@ -188,3 +188,9 @@ SELECT ch.user_id, ch.deadline,
        (SELECT count(*) FROM c WHERE c.user_id = ch.user_id AND c.ts_ms <= ch.deadline) AS cnt
 FROM chain ch
 """
+
+USER_EVENT_HISTORY_SQL = """
+SELECT user_id, count(*) AS n,
+       list({'seq': seq, 'url': url, 'ts_ms': ts_ms} ORDER BY seq) AS history
+FROM click_log WHERE user_id IS NOT NULL GROUP BY user_id
+"""
