@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,24 +75,45 @@ def event_history_pages(df: DataFrame, key: str, order: str = "seq", page_rows:
     )
 
 
-def _deadline_chain(period_ms: int, key: str, ts_ms: str, order: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([ts_ms, order])
-        ts = pdf[ts_ms].to_numpy(dtype=np.int64)
-        before = int(pdf["__before"].iloc[0])
-        deadlines, counts = [], []
-        i, n = 0, len(ts)
-        while i < n:
-            d = ts[i] + period_ms
-            j = int(np.searchsorted(ts, d, side="right"))
-            deadlines.append(d)
-            counts.append(before + j)
-            i = j
-        return pd.DataFrame({
-            key: pdf[key].iloc[0],
-            "deadline": np.asarray(deadlines, dtype=np.int64),
-            "cnt": np.asarray(counts, dtype=np.int64),
-        })
+def _deadline_chains(period_ms: int, key: str, ts_ms: str):
+    """``mapInPandas`` body: rows arrive sorted by (key, stretch, time); the
+    chain state (pending deadline, count so far) is carried across batches so
+    no stretch is ever held in memory as a whole."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur, user, deadline, count = None, None, None, 0
+        for pdf in batches:
+            out_u, out_d, out_c = [], [], []
+            ts = pdf[ts_ms].to_numpy(dtype=np.int64)
+            users = pdf[key].to_numpy(dtype=object)
+            starts = pdf["session_start"].to_numpy(dtype=np.int64)
+            before = pdf["__before"].to_numpy(dtype=np.int64)
+            n = len(ts)
+            change = np.flatnonzero((users[1:] != users[:-1]) | (starts[1:] != starts[:-1])) + 1
+            bounds = [0, *change.tolist(), n]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                if a == b:
+                    continue
+                k = (users[a], int(starts[a]))
+                if k != cur:
+                    if deadline is not None:
+                        out_u.append(user), out_d.append(deadline), out_c.append(count)
+                    cur, user, deadline, count = k, users[a], None, int(before[a])
+                i = a
+                while i < b:
+                    if deadline is None:
+                        deadline = int(ts[i]) + period_ms
+                    j = max(i, int(np.searchsorted(ts[a:b], deadline, side="right")) + a)
+                    count += j - i
+                    i = j
+                    if i < b:
+                        out_u.append(user), out_d.append(deadline), out_c.append(count)
+                        deadline = None
+            if out_u:
+                yield pd.DataFrame({key: out_u, "deadline": out_d, "cnt": out_c})
+        if deadline is not None:
+            yield pd.DataFrame({key: [user], "deadline": [deadline], "cnt": [count]})
+
     return run
 
 
@@ -102,22 +125,31 @@ def periodic_count(df: DataFrame, key: str, period_ms: int, ts_ms: str = "ts_ms"
     every row of the key with ``ts <= deadline``; the first row after it arms
     the next one, and the last armed deadline is reported too.
 
-    A gap longer than the period always re-arms, so the keys' rows are first
-    cut at such gaps (a distributed, skew-safe session pass) and the deadline
-    chain only runs inside each stretch, as one Arrow batch per stretch.  The
-    count of the key's rows before the stretch is added from a running sum
-    over the (small) stretch table.
+    A gap longer than the period always re-arms, so the key's rows are first
+    cut at such gaps into stretches (a distributed, skew-safe session pass).
+    A stretch spanning at most one period has exactly one deadline and is
+    answered by aggregation alone.  Only longer stretches run the deadline
+    chain: their rows are partitioned by (key, stretch), sorted by time and
+    scanned once per partition in Arrow batches.  The count of the key's rows
+    before each stretch comes from a running sum over the stretch table.
     """
     tagged = session_ids(df, key, period_ms, ts_ms, order, hot_rows=hot_rows)
-    stretches = tagged.groupBy(key, "session_start").agg(F.count(F.lit(1)).alias("__rows"))
+    stretches = tagged.groupBy(key, "session_start").agg(
+        F.count(F.lit(1)).alias("__rows"), F.max(ts_ms).alias("__last"))
     offsets = running_aggregate(
         stretches, [key], ["session_start"],
         {"__upto": Prefix("sum", F.col("__rows"))}, hot_rows=hot_rows,
-    ).select(key, "session_start", (F.col("__upto") - F.col("__rows")).alias("__before"))
+    ).select(key, "session_start", "__last", (F.col("__upto") - F.col("__rows")).alias("__before"),
+             "__upto")
+    short = offsets.where(F.col("__last") - F.col("session_start") <= period_ms).select(
+        key, (F.col("session_start") + period_ms).alias("deadline"), F.col("__upto").alias("cnt"))
+    long_keys = offsets.where(F.col("__last") - F.col("session_start") > period_ms).select(
+        key, "session_start", "__before")
     rows = tagged.select(key, "session_start", ts_ms, order).join(
-        offsets, [key, "session_start"], "inner"
-    )
-    schema = f"{key} string, deadline bigint, cnt bigint"
-    return rows.groupBy(key, "session_start").applyInPandas(
-        _deadline_chain(period_ms, key, ts_ms, order), schema
+        long_keys, [key, "session_start"], "inner")
+    scanned = (
+        rows.repartition(F.col(key), F.col("session_start"))
+        .sortWithinPartitions(key, "session_start", ts_ms, order)
+        .mapInPandas(_deadline_chains(period_ms, key, ts_ms), f"{key} string, deadline bigint, cnt bigint")
     )
+    return short.unionByName(scanned)
