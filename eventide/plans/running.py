@@ -19,7 +19,12 @@ from eventide.operators.running import (
     running_first,
     running_sum,
 )
-from eventide.operators.state import event_history, latest_with_ttl, periodic_count
+from eventide.operators.state import (
+    event_history,
+    event_history_pages,
+    latest_with_ttl,
+    periodic_count,
+)
 from eventide.plans.common import VALID_CLICK, clicks
 from eventide.sources.tables import read_table
 
@@ -98,6 +103,13 @@ def user_event_history(spark: SparkSession, folder: str) -> DataFrame:
     return event_history(_user_rows(spark, folder), "user_id")
 
 
+def user_event_history_pages(spark: SparkSession, folder: str, page_rows: int = 10_000) -> DataFrame:
+    """Each user's click history in arrival order, cut into pages of at most
+    ``page_rows`` clicks, so even a crawler's history spreads over many rows
+    and tasks."""
+    return event_history_pages(_user_rows(spark, folder), "user_id", page_rows=page_rows)
+
+
 def latest_event_with_ttl(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Users written to in the last 10 s before ``as_of`` and their latest click."""
     return latest_with_ttl(_user_rows(spark, folder), "user_id", TTL_MS, as_of)
@@ -194,3 +206,11 @@ SELECT user_id, count(*) AS n,
        list({'seq': seq, 'url': url, 'ts_ms': ts_ms} ORDER BY seq) AS history
 FROM click_log WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+USER_EVENT_HISTORY_PAGES_SQL = """
+SELECT user_id, (k - 1) // 10000 AS page,
+       list({'seq': seq, 'url': url, 'ts_ms': ts_ms} ORDER BY seq) AS history
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS k
+      FROM click_log WHERE user_id IS NOT NULL)
+GROUP BY user_id, page
+"""

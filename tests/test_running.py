@@ -25,3 +25,16 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert assert_same(job(spark, path), path, sql) > 0
+
+
+def test_history_pages_match_sql(spark, odd):
+    from eventide.plans.running import USER_EVENT_HISTORY_PAGES_SQL, user_event_history_pages
+    assert assert_same(user_event_history_pages(spark, odd), odd, USER_EVENT_HISTORY_PAGES_SQL) > 0
+
+
+def test_small_pages_split_the_busiest_user(spark, sf001):
+    from eventide.plans.running import user_event_history_pages
+    pages = user_event_history_pages(spark, sf001, page_rows=50)
+    sizes = [r["n"] for r in pages.selectExpr("size(history) AS n").collect()]
+    assert max(sizes) <= 50 and sum(sizes) == spark.read.parquet(f"{sf001}/click_log.parquet").where(
+        "user_id IS NOT NULL").count()
