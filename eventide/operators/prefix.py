@@ -34,6 +34,7 @@ HOT_ROWS_CONF = "eventide.hotKeyRows"
 DEFAULT_HOT_ROWS = 1_000_000
 # Hot-key tables up to this many keys are broadcast; the count is checked first.
 BROADCAST_KEYS = 100_000
+MIN_CHUNK_ROWS = 10_000
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -138,7 +139,11 @@ def running_aggregate(
         if not n or lo is None:
             width, lo = 1, 0
         else:
-            width = max(1, math.ceil((hi - lo + 1) * chunk_rows / n))
+            # Without keys the chunks are the only parallelism: aim for four
+            # chunks per core, but keep chunks of at least MIN_CHUNK_ROWS rows.
+            cores = df.sparkSession.sparkContext.defaultParallelism
+            per_chunk = min(chunk_rows, max(MIN_CHUNK_ROWS, math.ceil(n / (4 * cores))))
+            width = max(1, math.ceil((hi - lo + 1) * per_chunk / n))
         tagged = base.withColumn(
             "__chunk",
             F.coalesce(F.expr(f"(`{lead}` - {int(lo)}) div {int(width)}"), F.lit(-1).cast("long")),
