@@ -61,7 +61,9 @@ def earliest_of(order: Sequence[str], value: Column) -> Prefix:
     return Prefix("min", F.struct(*[F.col(c) for c in order], value.alias("v")))
 
 
-def _hot_rows(df: DataFrame, hot_rows: int | None) -> int:
+def hot_key_rows(df: DataFrame, hot_rows: int | None = None) -> int:
+    """Row count above which a key is split: ``hot_rows`` if given, else the
+    session setting ``eventide.hotKeyRows``."""
     if hot_rows is not None:
         return hot_rows
     return int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
@@ -95,7 +97,7 @@ def running_aggregate(
     """
     keys, order = list(keys), list(order)
     lead = order[0]
-    hot = _hot_rows(df, hot_rows)
+    hot = hot_key_rows(df, hot_rows)
     chunk_rows = chunk_rows or max(1, hot // 2)
     values = {name: f"__v{i}" for i, name in enumerate(aggs)}
     out_cols = [F.col(f"`{c}`") for c in df.columns]
