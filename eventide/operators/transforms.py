@@ -66,7 +66,8 @@ def route_by_value(
     return df.withColumn(route_col, route)
 
 
-def write_routes(df: DataFrame, path: str, route_col: str = "route", mode: str = "overwrite") -> None:
+def write_routes(df: DataFrame, path: str, route_col: str = "route",
+                 mode: str = "errorifexists") -> None:
     """Write each route to its own folder (``route=<name>``) in one pass."""
     df.write.mode(mode).partitionBy(route_col).parquet(path)
 

@@ -34,10 +34,11 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_clicks(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Stored clicks with the event time as a timestamp; rows missing the user,
-    URL or time are set aside (written to ``quarantine_path`` when given)."""
+    URL or time are set aside (written to ``quarantine_path``, which must not
+    exist yet, when given)."""
     log = _log(spark, folder)
     if quarantine_path:
-        log.where(~is_valid_click()).write.mode("overwrite").parquet(quarantine_path)
+        log.where(~is_valid_click()).write.mode("errorifexists").parquet(quarantine_path)
     return log.where(is_valid_click()).select("seq", "user_id", "url", ms_to_ts("ts_ms").alias("ts"))
 
 

@@ -41,10 +41,10 @@ def late_rows_side_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_late_rows(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Split the tiered clicks once: write too-late rows to ``path`` (their own
-    table) and return the rows that are counted."""
+    table, a folder that must not exist yet) and return the rows that are counted."""
     tiered = _tiered(spark, folder)
     tiered.where(F.col("tier") == L.TOO_LATE).select("seq", "user_id", "url", "ts_ms").write.mode(
-        "overwrite").parquet(path)
+        "errorifexists").parquet(path)
     return tiered.where(F.col("tier") != L.TOO_LATE)
 
 

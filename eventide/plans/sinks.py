@@ -42,10 +42,13 @@ def click_lines_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def click_text_file_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write every click as a text line into hourly folders and read the files back."""
+def click_text_file_sink(spark: SparkSession, folder: str, path: str | None = None,
+                         mode: str = "errorifexists") -> DataFrame:
+    """Write every click as a text line into hourly folders and read the files
+    back.  Rerunning into the same ``path`` needs ``mode="overwrite"``, which
+    replaces the earlier files instead of adding lines."""
     path = path or run_folder(spark, "click_text_file_sink")
-    write_text_buckets(click_lines_by_hour(spark, folder), path)
+    write_text_buckets(click_lines_by_hour(spark, folder), path, mode=mode)
     return read_text_buckets(spark, path)
 
 

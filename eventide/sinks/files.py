@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 
 def write_text_buckets(df: DataFrame, path: str, bucket: str = "bucket", line: str = "line",
-                       mode: str = "overwrite") -> None:
+                       mode: str = "errorifexists") -> None:
     """Write ``line`` as text files under ``path/bucket=<value>/``.
 
     Spark's file commit protocol makes files visible only when the job
-    commits, and overwriting makes a rerun replace rather than add lines.
+    commits.  By default an existing ``path`` is an error, so a rerun can
+    never add lines; pass ``mode="overwrite"`` to replace an earlier run's
+    output on purpose.
     """
     df.select(bucket, line).write.mode(mode).partitionBy(bucket).text(path)
 

@@ -1,5 +1,6 @@
 """Deadline reports against a plain-Python model, including stretches long
-enough to be solved in parallel chunks."""
+enough to be solved in parallel chunks.  The random clicks are made up for
+the tests."""
 
 import random
 

@@ -113,7 +113,9 @@ def test_batched_sink_writes_whole_batches(spark, sf001):
 def test_text_file_sink_rerun_adds_no_lines(spark, sf001):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "out")
     first = S.click_text_file_sink(spark, sf001, path).count()
-    assert S.click_text_file_sink(spark, sf001, path).count() == first
+    with pytest.raises(Exception):
+        S.click_text_file_sink(spark, sf001, path)
+    assert S.click_text_file_sink(spark, sf001, path, mode="overwrite").count() == first
     assert any(os.path.basename(p).startswith("bucket=2024-03-") for p in glob.glob(f"{path}/*"))
 
 

@@ -1,4 +1,7 @@
-"""Small hand-built inputs with known answers, including boundary cases."""
+"""Small hand-built inputs with known answers, including boundary cases.
+
+All users, pages, orders and payments here are made up for the tests.
+"""
 
 import json
 

@@ -1,4 +1,7 @@
-"""Stream forms agree with the table forms, also across a restart."""
+"""Stream forms agree with the table forms, also across a restart.
+
+The clicks, text lines and payments here are made up for the tests.
+"""
 
 import os
 import tempfile
