@@ -187,3 +187,20 @@ def processing_time_followups(df: DataFrame, key: str, after_ms: int, arrival: s
         .withColumn("seq", F.lit(None).cast("long"))
     )
     return arrivals.unionByName(followups)
+
+
+def with_ascending_time(df: DataFrame, ts_ms: str = "ts_ms", out: str = "ts") -> DataFrame:
+    """Event time for rows that arrive in time order: the timestamp column,
+    and on a stream a watermark with no allowance for disorder."""
+    return with_bounded_disorder(df, 0, ts_ms, out)
+
+
+def with_bounded_disorder(df: DataFrame, delay_ms: int, ts_ms: str = "ts_ms",
+                          out: str = "ts") -> DataFrame:
+    """Event time with a watermark ``delay_ms`` behind the latest time seen.
+    On a table nothing is dropped; on a stream Spark evicts state and drops
+    rows once the watermark passes them."""
+    res = df.withColumn(out, F.timestamp_millis(F.col(ts_ms)))
+    if res.isStreaming:
+        res = res.withWatermark(out, f"{int(delay_ms)} milliseconds")
+    return res
