@@ -20,11 +20,12 @@ per-bucket minima and a suffix minimum over the small bucket table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to
-from eventide.operators.prefix import Prefix, count_so_far, running_aggregate
+from eventide.operators.prefix import Prefix, running_aggregate
+from eventide.session import materialize
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
@@ -73,10 +74,10 @@ def window_close_points(df: DataFrame, size_ms: int, delay_ms: int, order: str =
     skip = delay_ms - shift
     bucket = floor_to(ts_ms, size_ms)
     point = F.struct(F.col(order).alias("seq"), F.col(ts_ms).alias("ts"))
-    per_bucket = df.where(F.col(ts_ms).isNotNull()).groupBy(bucket.alias("b")).agg(
+    per_bucket = materialize(df.where(F.col(ts_ms).isNotNull()).groupBy(bucket.alias("b")).agg(
         F.min(point).alias("first_all"),
         F.min(F.when(F.col(ts_ms) - bucket >= shift, point)).alias("first_tail"),
-    )
+    ), "window-buckets")
     # Query rows: for window end E the threshold E + delay lies in bucket E + skip.
     queries = per_bucket.select(
         (F.col("b") + size_ms).alias("window_end"),
@@ -124,8 +125,9 @@ def count_with_lateness(df: DataFrame, key: str, size_ms: int, delay_ms: int, la
     the firing row, then one ``late`` row per accepted late row with the
     corrected count (on-time plus late rows up to it).  Too-late rows are not
     counted."""
-    tiered = with_tiers(df, size_ms, delay_ms, lateness_ms, order, ts_ms)
     group = [key, "window_start", "window_end"]
+    tiered = materialize(with_tiers(df, size_ms, delay_ms, lateness_ms, order, ts_ms)
+                         .select(*group, order, "tier"), "tiered-rows")
     on_time = tiered.where(F.col("tier") == ON_TIME).groupBy(*group).agg(
         F.count(F.lit(1)).alias("on_time")
     )
@@ -134,8 +136,11 @@ def count_with_lateness(df: DataFrame, key: str, size_ms: int, delay_ms: int, la
         *group, F.lit("close").alias("kind"), F.col("close_seq").alias("at_seq"),
         F.col("on_time").alias("cnt"),
     )
+    # A (key, window) group holds one window's late rows for one key, so it is
+    # bounded by the arrival rate over a single window; a plain window suffices.
     late = tiered.where(F.col("tier") == LATE).select(*group, order)
-    late_run = running_aggregate(late, group, [order], {"late_so_far": count_so_far()})
+    late_run = late.withColumn(
+        "late_so_far", F.row_number().over(Window.partitionBy(*group).orderBy(order)).cast("long"))
     late_rows = late_run.join(on_time, group, "left").select(
         *group, F.lit("late").alias("kind"), F.col(order).alias("at_seq"),
         (F.coalesce(F.col("on_time"), F.lit(0)) + F.col("late_so_far")).alias("cnt"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,10 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     created and registered; on a cluster an unset folder is an error, because a
     machine-local path would not be visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
@@ -66,6 +67,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder below the shared
+    checkpoint folder and continue from that table.
+
+    A result that several branches of a plan need is then computed once, its
+    lineage is cut (a lost executor does not send the work back to the scan),
+    and later reads still prune columns and push filters.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
