@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.prefix import Prefix, count_so_far, hot_key_rows, running_aggregate
 from eventide.operators.windows import session_ids
+from eventide.session import materialize
 
 
 def latest_with_ttl(df: DataFrame, key: str, ttl_ms: int, as_of=None, arrival: str = "arrival_ts",
@@ -136,7 +137,8 @@ def periodic_count(df: DataFrame, key: str, period_ms: int, ts_ms: str = "ts_ms"
     key's rows before each stretch comes from a running sum over the stretch
     table.
     """
-    tagged = session_ids(df, key, period_ms, ts_ms, order, hot_rows=hot_rows)
+    tagged = materialize(session_ids(df, key, period_ms, ts_ms, order, hot_rows=hot_rows)
+                         .select(key, "session_start", ts_ms, order), "stretch-rows")
     stretches = tagged.groupBy(key, "session_start").agg(
         F.count(F.lit(1)).alias("__rows"), F.max(ts_ms).alias("__last"))
     offsets = running_aggregate(
