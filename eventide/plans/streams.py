@@ -134,3 +134,13 @@ def stream_late_data_url_counts(spark: SparkSession, folder: str) -> DataFrame:
     handler = late_counts_handler(f"{run}/tables", 10_000, 2_000, 60_000)
     finish(jobs.start_batches(lines, f"{run}/checkpoint", handler, mode="append"))
     return read_late_counts(spark, f"{run}/tables", 10_000)
+
+
+def stream_running_visit_count(spark: SparkSession, folder: str) -> DataFrame:
+    """For every click (non-null user) streamed in arrival order, how many
+    clicks its user has made so far; kept as one small state row per user."""
+    run = run_folder(spark, "stream_running_visit_count")
+    log = stream_table(spark, folder, "click_log").where(F.col("user_id").isNotNull())
+    totals = jobs.running_totals_stream(log, "user_id", "ts_ms")
+    finish(jobs.start_append(totals, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out").select("seq", F.col("key").alias("user_id"), "cnt")

@@ -229,6 +229,67 @@ def periodic_count_stream(clicks: DataFrame, period_ms: int, bucket_ms: int = 3_
         "append", "EventTime")
 
 
+class RunningTotals(StatefulProcessor):
+    """Per key: for every row in ``seq`` order, the key's running count, sum,
+    least and greatest value, its first value, and the ``seq`` of the rows
+    holding the greatest and least value so far (earliest wins ties).
+
+    State per key is one row of fixed size, however long the history; rows
+    at or below the last ``seq`` seen are replays and are skipped.
+    """
+
+    COLUMNS = ["key", "seq", "value", "cnt", "total", "least", "greatest", "first_value",
+               "greatest_seq", "least_seq"]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "totals",
+            "last_seq bigint, cnt bigint, total bigint, least bigint, greatest bigint, "
+            "first_value bigint, greatest_seq bigint, least_seq bigint")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        if self.state.exists():
+            last, cnt, total, least, greatest, first, g_seq, l_seq = self.state.get()
+        else:
+            last = cnt = total = least = greatest = first = g_seq = l_seq = None
+        out = []
+        for seq, value in zip(batch["seq"].tolist(), batch["value"].tolist()):
+            if last is not None and seq <= last:
+                continue
+            value = None if pd.isna(value) else int(value)
+            cnt = (cnt or 0) + 1
+            if value is not None:
+                total = value if total is None else total + value
+                if greatest is None or value > greatest:
+                    greatest, g_seq = value, seq
+                if least is None or value < least:
+                    least, l_seq = value, seq
+            if first is None and cnt == 1:
+                first = value
+            last = seq
+            out.append((key[0], seq, value, cnt, total, least, greatest, first, g_seq, l_seq))
+        if out:
+            self.state.update((last, cnt, total, least, greatest, first, g_seq, l_seq))
+            yield pd.DataFrame(out, columns=self.COLUMNS)
+
+    def close(self) -> None:
+        pass
+
+
+def running_totals_stream(stream: DataFrame, key: str, value: str, seq: str = "seq") -> DataFrame:
+    """Running per-key totals of a stream whose ``seq`` grows from batch to
+    batch (see :class:`RunningTotals`); one output row per input row."""
+    use_rocksdb_state(stream.sparkSession)
+    rows = stream.select(F.col(key).alias("key"), F.col(seq).alias("seq"),
+                         F.col(value).cast("long").alias("value"))
+    return rows.groupBy("key").transformWithStateInPandas(
+        RunningTotals(),
+        "key string, seq bigint, value bigint, cnt bigint, total bigint, least bigint, "
+        "greatest bigint, first_value bigint, greatest_seq bigint, least_seq bigint",
+        "append", "None")
+
+
 class PreviousAction(StatefulProcessor):
     """Per user: each action with the action just before it in ``seq`` order.
     Only the last action is kept in state, however long the history."""

@@ -93,3 +93,34 @@ def test_reconcile_stream_reports_missing_sides(spark):
     want = sorted(tuple(r) for r in reconcile(a, p, "order_id", 5_000).collect())
     assert got == want
     assert {r[1] for r in got} == {"matched", "missing_left", "missing_right"}
+
+
+def test_running_totals_stream_equals_table_across_restart(spark):
+    from eventide.operators.running import every_nth_average, running_count, running_extreme_by, running_first
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "in")
+    rows = [(1, "a", "./x", 5), (2, "b", "./x", 7), (3, "a", "./y", 5), (4, "a", "./z", 9),
+            (5, "b", "./x", 1), (6, "a", "./x", 2), (7, "a", "./x", 9), (8, "a", "./x", 3)]
+
+    def start():
+        stream = spark.readStream.schema(CLICK).option("recursiveFileLookup", "true").parquet(src)
+        return jobs.start_append(jobs.running_totals_stream(stream, "user_id", "ts_ms"),
+                                 f"{root}/out", f"{root}/ckpt")
+
+    _drop(spark, rows[:4], CLICK, src, "a")
+    finish(start())
+    _drop(spark, rows[4:] + rows[2:3], CLICK, src, "b")  # a replayed row is skipped
+    finish(start())
+    got = {r["seq"]: r for r in spark.read.parquet(f"{root}/out").collect()}
+    table = spark.createDataFrame(rows, CLICK)
+    counts = {r["seq"]: r["cnt"] for r in running_count(table, "user_id", ["seq"]).collect()}
+    firsts = {r["seq"]: r["f"] for r in running_first(table, "user_id", "ts_ms", ["seq"], "f").collect()}
+    best = {r["seq"]: r["b_seq"] for r in running_extreme_by(table, "user_id", "ts_ms", ["seq"], "max", ["seq"], "b").collect()}
+    least = {r["seq"]: r["l_seq"] for r in running_extreme_by(table, "user_id", "ts_ms", ["seq"], "min", ["seq"], "l").collect()}
+    assert len(got) == len(rows)
+    for seq, r in got.items():
+        assert (r["cnt"], r["first_value"], r["greatest_seq"], r["least_seq"]) == (
+            counts[seq], firsts[seq], best[seq], least[seq])
+    fifth = every_nth_average(table, "user_id", "ts_ms", ["seq"], 5).collect()
+    assert [(r["seq"], r["avg_ts_ms"]) for r in fifth] == [
+        (s, got[s]["total"] // got[s]["cnt"]) for s in sorted(got) if got[s]["cnt"] % 5 == 0]
