@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import HOUR_MS, floor_to
 from eventide.operators.joins import history_join, interval_join, match_pattern, reconcile, window_join
-from eventide.plans.common import VALID_CLICK, clicks
+from eventide.plans.common import VALID_CLICK
 from eventide.sources.tables import read_table
 
 BEFORE_MS, AFTER_MS = -5_000, 10_000
