@@ -25,6 +25,7 @@ from pyspark.sql.streaming.stateful_processor import (
 from eventide.functions.text import parse_click_line, space_tokens
 from eventide.functions.time import ms_to_ts
 from eventide.operators.joins import rules_in_force
+from eventide.operators.ranking import top_n_from_counts
 from eventide.operators.windows import duration, session_window_count
 from eventide.plans.common import is_valid_click
 
@@ -50,28 +51,34 @@ def watermarked_clicks(stream: DataFrame, delay_ms: int) -> DataFrame:
 
 # -- Window jobs -----------------------------------------------------------------
 
-def top_urls_stream(clicks: DataFrame, n: int, size_ms: int, slide_ms: int) -> DataFrame:
-    """Top ``n`` URLs per sliding window, appended once the window closes.
-
-    Two chained aggregations: counts per window and URL, then per window the
-    ``n`` best ``(-cnt, url)`` pairs.  The second keeps per open window only its
-    URL counts, and both are evicted by the watermark.
-    """
+def window_counts_stream(clicks: DataFrame, item: str, size_ms: int, slide_ms: int) -> DataFrame:
+    """Final counts per item and sliding window, appended when the window
+    closes.  Every count of one window is emitted in the same micro-batch,
+    the one in which the watermark passes the window's end."""
     counts = clicks.groupBy(
-        F.window("ts", duration(size_ms), duration(slide_ms)).alias("window"), "url"
+        F.window("ts", duration(size_ms), duration(slide_ms)).alias("window"), item
     ).agg(F.count(F.lit(1)).alias("cnt"))
-    best = counts.groupBy("window").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), "url"))), 1, n)
-        .alias("top")
-    )
-    ranked = best.select("window", F.posexplode("top").alias("pos", "item"))
-    return ranked.select(
-        F.unix_millis("window.start").alias("window_start"),
-        F.unix_millis("window.end").alias("window_end"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("item.url").alias("url"),
-        (-F.col("item.neg")).alias("cnt"),
-    )
+    return counts.select(
+        item, F.unix_millis("window.start").alias("window_start"),
+        F.unix_millis("window.end").alias("window_end"), "cnt")
+
+
+def start_top_n(counts: DataFrame, item: str, n: int, path: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Rank each micro-batch of closed-window counts and append the top ``n``
+    per window to ``path``.
+
+    Because a window's counts all arrive in one micro-batch, ranking per batch
+    is exact and needs no state beyond the counting aggregation; the ranking
+    is the table job's ``row_number`` with its per-task pre-limit.
+    """
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        top = top_n_from_counts(batch, ["window_start", "window_end"], item, n)
+        write_batch_partition(
+            top.select("window_start", "window_end", F.col("rank").cast("int"), item, "cnt"),
+            path, batch_id)
+
+    return start_batches(counts, checkpoint, rank, mode="append", trigger=trigger)
 
 
 def unique_visitors_stream(clicks: DataFrame, size_ms: int) -> DataFrame:
