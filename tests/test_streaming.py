@@ -124,3 +124,28 @@ def test_running_totals_stream_equals_table_across_restart(spark):
     fifth = every_nth_average(table, "user_id", "ts_ms", ["seq"], 5).collect()
     assert [(r["seq"], r["avg_ts_ms"]) for r in fifth] == [
         (s, got[s]["total"] // got[s]["cnt"]) for s in sorted(got) if got[s]["cnt"] % 5 == 0]
+
+
+def test_stream_top_n_equals_table_across_restart(spark):
+    from eventide.operators.ranking import top_n_per_window
+    from eventide.operators.windows import with_event_time
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "in")
+    first = [(1, "u1", "./a", 1000), (2, "u2", "./b", 2000), (3, "u3", "./a", 6000), (4, "u1", "./c", 7000)]
+    second = [(5, "u2", "./c", 7500), (6, "u3", "./b", 3000), (7, "u1", "./c", 12000), (8, "u2", "./a", 14000)]
+
+    def start():
+        stream = spark.readStream.schema(CLICK).option("recursiveFileLookup", "true").parquet(src)
+        counts = jobs.window_counts_stream(jobs.watermarked_clicks(stream, 5_000), "url", 10_000, 5_000)
+        return jobs.start_top_n(counts, "url", 2, f"{root}/out", f"{root}/ckpt")
+
+    _drop(spark, first, CLICK, src, "a")
+    finish(start())
+    _drop(spark, second, CLICK, src, "b")
+    _drop(spark, [(9, "end", "end", END)], CLICK, src, "c")
+    finish(start())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").drop("batch_id")
+                 .where("url <> 'end'").collect())
+    table = with_event_time(spark.createDataFrame(first + second, CLICK))
+    want = sorted(tuple(r) for r in top_n_per_window(table, "url", 2, 10_000, 5_000).collect())
+    assert got == want
