@@ -26,10 +26,10 @@ def nine(spark):
 
 def test_word_count_and_running_count(spark):
     lines = spark.createDataFrame(
-        [(i, f"hello {w}") for i, w in enumerate(["flink", "world", "spark", "scala"], 1)],
+        [(i, f"hello {w}") for i, w in enumerate(["river", "world", "spark", "scala"], 1)],
         "line_id long, line string")
     totals = {r["word"]: r["cnt"] for r in words.word_count(lines).collect()}
-    assert totals == {"hello": 4, "flink": 1, "world": 1, "spark": 1, "scala": 1}
+    assert totals == {"hello": 4, "river": 1, "world": 1, "spark": 1, "scala": 1}
     run = words.running_word_count(lines).where("word = 'hello'").orderBy("line_id").collect()
     assert [r["cnt"] for r in run] == [1, 2, 3, 4]
 
@@ -100,12 +100,12 @@ def test_running_aggregates(spark):
     labels = spark.createDataFrame(
         [(1, "x", "p", 3), (2, "x", "q", 5), (3, "x", "r", 5), (4, "x", "s", 1), (5, "x", "t", 1)],
         "seq long, k string, label string, v long")
-    a4 = running.running_extreme(labels, "k", "v", ["seq"], "max", "m", first_of=["label"])
-    a6 = running.running_extreme_by(labels, "k", "v", ["seq"], "max", ["label"], "best")
-    a7 = running.running_extreme_by(labels, "k", "v", ["seq"], "min", ["label"], "least")
-    assert "".join(col(a4, "first_label")) == "ppppp"
-    assert "".join(col(a6, "best_label")) == "pqqqq"
-    assert "".join(col(a7, "least_label")) == "pppss"
+    carried = running.running_extreme(labels, "k", "v", ["seq"], "max", "m", first_of=["label"])
+    best_row = running.running_extreme_by(labels, "k", "v", ["seq"], "max", ["label"], "best")
+    least_row = running.running_extreme_by(labels, "k", "v", ["seq"], "min", ["label"], "least")
+    assert "".join(col(carried, "first_label")) == "ppppp"
+    assert "".join(col(best_row, "best_label")) == "pqqqq"
+    assert "".join(col(least_row, "least_label")) == "pppss"
 
 
 def test_keyed_state_examples(spark):

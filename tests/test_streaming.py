@@ -50,7 +50,7 @@ def test_word_count_stream_resumes_without_double_counting(spark):
     root = tempfile.mkdtemp(prefix="run-")
     src = os.path.join(root, "in")
     os.makedirs(src)
-    texts = [["hello flink", "", "  "], ["hello  world ", "Hello"], ["a b a"]]
+    texts = [["hello river", "", "  "], ["hello  world ", "Hello"], ["a b a"]]
     table = f"{root}/counts"
 
     def upsert(batch, batch_id):
