@@ -108,22 +108,8 @@ def ingest_click_lines(spark: SparkSession, folder: str) -> DataFrame:
     malformed lines go to a quarantine table."""
     run = run_folder(spark, "ingest_click_lines")
     lines = stream_table(spark, folder, "click_lines")
-    parsed = jobs.parsed_line_stream(lines)
-    table, quarantine = f"{run}/clicks", f"{run}/quarantine"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            jobs.write_batch_partition(batch.where(~F.col("ok")).select("line_id", "received_at"),
-                                       quarantine, batch_id)
-            good = batch.where(F.col("ok")).dropDuplicates(["line_id"]).select(
-                "line_id", "user_id", "url", "ts_ms")
-            jobs.write_batch_partition(good, table, batch_id)
-        finally:
-            batch.unpersist()
-
-    finish(jobs.start_batches(parsed, f"{run}/checkpoint", merge, mode="append"))
-    return jobs.read_latest(spark, table, ["line_id"]).select("line_id", "user_id", "url", "ts_ms")
+    finish(jobs.start_line_ingest(lines, f"{run}/clicks", f"{run}/quarantine", f"{run}/checkpoint"))
+    return jobs.read_latest(spark, f"{run}/clicks", ["line_id"]).select("line_id", "user_id", "url", "ts_ms")
 
 
 def stream_late_data_url_counts(spark: SparkSession, folder: str) -> DataFrame:

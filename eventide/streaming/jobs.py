@@ -356,6 +356,31 @@ def parsed_line_stream(lines: DataFrame) -> DataFrame:
         "line_id", "received_at", "p.user_id", "p.url", "p.ts_ms", "p.ok")
 
 
+def start_line_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Parse a stream of raw click lines into the click table at ``table``,
+    keyed by ``line_id``, and set malformed lines aside in ``quarantine``.
+
+    Each micro-batch writes its own folder in both tables; the current table
+    is the latest row per ``line_id`` (:func:`read_latest`), so a replayed
+    line updates its row and a replayed micro-batch rewrites the same folder.
+    """
+    parsed = parsed_line_stream(lines)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch_partition(batch.where(~F.col("ok")).select("line_id", "received_at"),
+                                  quarantine, batch_id)
+            good = batch.where(F.col("ok")).dropDuplicates(["line_id"]).select(
+                "line_id", "user_id", "url", "ts_ms")
+            write_batch_partition(good, table, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start_batches(parsed, checkpoint, merge, mode="append", trigger=trigger)
+
+
 # -- Sinks with checkpoints ------------------------------------------------------
 
 def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",

@@ -149,3 +149,24 @@ def test_stream_top_n_equals_table_across_restart(spark):
     table = with_event_time(spark.createDataFrame(first + second, CLICK))
     want = sorted(tuple(r) for r in top_n_per_window(table, "url", 2, 10_000, 5_000).collect())
     assert got == want
+
+
+def test_line_ingest_merges_replays_and_resumes(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "in")
+    schema = "line_id long, received_at timestamp, line string"
+    # Made-up feed lines: good, malformed, and a replay of line 2 arriving later.
+    first = [(1, None, "u1,./a,1000"), (2, None, " u2 , ./b , 2000 "), (3, None, "u3,./c,soon")]
+    second = [(2, None, " u2 , ./b , 2000 "), (4, None, "u4,./d,4000,extra")]
+
+    def start():
+        lines = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        return jobs.start_line_ingest(lines, f"{root}/clicks", f"{root}/bad", f"{root}/ckpt")
+
+    _drop(spark, first, schema, src, "a")
+    finish(start())
+    _drop(spark, second, schema, src, "b")
+    finish(start())
+    table = sorted(tuple(r) for r in jobs.read_latest(spark, f"{root}/clicks", ["line_id"]).collect())
+    assert table == [(1, "u1", "./a", 1000), (2, "u2", "./b", 2000), (4, "u4", "./d", 4000)]
+    assert [r["line_id"] for r in spark.read.parquet(f"{root}/bad").collect()] == [3]
