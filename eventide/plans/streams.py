@@ -92,15 +92,11 @@ def stream_action_patterns(spark: SparkSession, folder: str) -> DataFrame:
     table as it is when the batch runs (rule changes apply to all users)."""
     run = run_folder(spark, "stream_action_patterns")
     actions = stream_table(spark, folder, "user_actions")
-    with_prev = jobs.previous_action_stream(actions)
-    out = f"{run}/matches"
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        rules = read_table(batch.sparkSession, folder, "action_rules")
-        jobs.write_batch_partition(jobs.match_rules(batch, rules), out, batch_id)
-
-    finish(jobs.start_batches(with_prev, f"{run}/checkpoint", match, mode="append"))
-    return spark.read.parquet(out).drop("batch_id")
+    query = jobs.start_pattern_matching(
+        actions, lambda session: read_table(session, folder, "action_rules"),
+        f"{run}/matches", f"{run}/checkpoint")
+    finish(query)
+    return spark.read.parquet(f"{run}/matches").drop("batch_id")
 
 
 def ingest_click_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -342,6 +342,24 @@ def match_rules(with_prev: DataFrame, rules: DataFrame) -> DataFrame:
                                                         "action2")
 
 
+def start_pattern_matching(actions: DataFrame, load_rules: Callable[[SparkSession], DataFrame],
+                           path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Match each user's consecutive actions against the rules in force.
+
+    The previous action per user lives in keyed state; every micro-batch
+    loads the rule table afresh with ``load_rules(spark)`` and broadcasts it,
+    so a rule added while the query runs applies to all users from the next
+    batch on.  Matches are appended under ``path``, one folder per batch.
+    """
+    with_prev = previous_action_stream(actions)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        rules = load_rules(batch.sparkSession)
+        write_batch_partition(match_rules(batch, rules), path, batch_id)
+
+    return start_batches(with_prev, checkpoint, match, mode="append", trigger=trigger)
+
+
 # -- Text and feeds --------------------------------------------------------------
 
 def word_count_stream(lines: DataFrame, line: str = "value") -> DataFrame:

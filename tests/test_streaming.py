@@ -170,3 +170,34 @@ def test_line_ingest_merges_replays_and_resumes(spark):
     table = sorted(tuple(r) for r in jobs.read_latest(spark, f"{root}/clicks", ["line_id"]).collect())
     assert table == [(1, "u1", "./a", 1000), (2, "u2", "./b", 2000), (4, "u4", "./d", 4000)]
     assert [r["line_id"] for r in spark.read.parquet(f"{root}/bad").collect()] == [3]
+
+
+def test_pattern_rules_can_change_while_running(spark):
+    from pyspark.sql import functions as F
+    root = tempfile.mkdtemp(prefix="run-")
+    src, rules_dir = os.path.join(root, "in"), os.path.join(root, "rules")
+    schema = "seq long, user_id string, action string, ts_ms long"
+    rule_schema = "rule_id long, action1 string, action2 string, active_from timestamp"
+
+    # Made-up users, actions and rules.
+    def add_rule(rule_id, action1, action2, from_ms):
+        spark.createDataFrame([(rule_id, action1, action2, from_ms)],
+                              "rule_id long, action1 string, action2 string, f long") \
+            .select("rule_id", "action1", "action2", F.timestamp_millis("f").alias("active_from")) \
+            .write.parquet(os.path.join(rules_dir, f"r{rule_id}"))
+
+    def load_rules(session):
+        return session.read.schema(rule_schema).option("recursiveFileLookup", "true").parquet(rules_dir)
+
+    def start():
+        actions = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        return jobs.start_pattern_matching(actions, load_rules, f"{root}/out", f"{root}/ckpt")
+
+    add_rule(1, "login", "pay", 0)
+    _drop(spark, [(1, "zp", "login", 10), (2, "zp", "pay", 20), (3, "czx", "login", 30)], schema, src, "a")
+    finish(start())
+    add_rule(2, "login", "buy", 35)
+    _drop(spark, [(4, "czx", "buy", 40), (5, "zp", "login", 50), (6, "zp", "pay", 60)], schema, src, "b")
+    finish(start())
+    got = sorted((r["seq"], r["rule_id"]) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [(2, 1), (4, 2)]
