@@ -74,17 +74,11 @@ def stream_latest_url_kv(spark: SparkSession, folder: str) -> DataFrame:
     """Hash ``clicks`` kept current from the click stream, one upsert per batch."""
     run = run_folder(spark, "stream_latest_url_kv")
     log = stream_table(spark, folder, "click_log").where(
-        F.col("user_id").isNotNull() & F.col("url").isNotNull()).select("seq", "user_id", "url")
-    table = f"{run}/hash"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("user_id").agg(
-            F.max_by(F.struct("seq", "url"), F.col("seq")).alias("r")
-        ).select("user_id", "r.seq", "r.url")
-        jobs.write_batch_partition(latest, table, batch_id)
-
-    finish(jobs.start_batches(log, f"{run}/checkpoint", upsert, mode="append"))
-    return jobs.read_latest(spark, table, ["user_id"], ("batch_id", "seq")).select("user_id", "url")
+        F.col("user_id").isNotNull() & F.col("url").isNotNull())
+    finish(jobs.start_hash_upserts(log, "user_id", "url", "seq", f"{run}/checkpoint",
+                                   table=f"{run}/hash"))
+    return jobs.read_latest(spark, f"{run}/hash", ["user_id"], ("batch_id", "seq")).select(
+        "user_id", "url")
 
 
 def stream_action_patterns(spark: SparkSession, folder: str) -> DataFrame:

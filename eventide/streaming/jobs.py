@@ -28,6 +28,7 @@ from eventide.operators.joins import rules_in_force
 from eventide.operators.ranking import top_n_from_counts
 from eventide.operators.windows import duration, session_window_count
 from eventide.plans.common import is_valid_click
+from eventide.sinks.external import write_hash
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -360,6 +361,28 @@ def start_pattern_matching(actions: DataFrame, load_rules: Callable[[SparkSessio
     return start_batches(with_prev, checkpoint, match, mode="append", trigger=trigger)
 
 
+def start_hash_upserts(stream: DataFrame, field: str, value: str, order: str, checkpoint: str,
+                       name: str = "clicks", client_factory: Callable | None = None,
+                       table: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a key-value hash current: per micro-batch, each field's latest
+    value (by ``order``) is upserted through ``client_factory`` (see
+    :func:`eventide.sinks.external.write_hash`) and/or written to ``table``
+    (read back with :func:`read_latest`).  Upserts are idempotent, so a
+    replayed micro-batch leaves the same state."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy(field).agg(
+            F.max_by(F.struct(F.col(order).alias(order), F.col(value).alias(value)), F.col(order))
+            .alias("__r")
+        ).select(field, f"__r.{order}", f"__r.{value}")
+        if client_factory is not None:
+            write_hash(latest, name, field, value, client_factory)
+        if table is not None:
+            write_batch_partition(latest, table, batch_id)
+
+    return start_batches(stream.select(field, value, order), checkpoint, upsert, mode="append",
+                         trigger=trigger)
+
+
 # -- Text and feeds --------------------------------------------------------------
 
 def word_count_stream(lines: DataFrame, line: str = "value") -> DataFrame:

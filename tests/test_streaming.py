@@ -201,3 +201,43 @@ def test_pattern_rules_can_change_while_running(spark):
     finish(start())
     got = sorted((r["seq"], r["rule_id"]) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [(2, 1), (4, 2)]
+
+
+class _FileHash:
+    """Stand-in for a key-value store, made up for the test: appends each
+    HSET call to a JSON-lines file."""
+
+    def __init__(self, folder):
+        self.path = os.path.join(folder, f"hset-{os.getpid()}-{id(self)}.jsonl")
+
+    def hset(self, name, mapping):
+        import json
+        with open(self.path, "a", encoding="utf-8") as f:
+            f.write(json.dumps(mapping) + "\n")
+
+
+def test_hash_upserts_stream_keeps_latest_page(spark):
+    import glob
+    import json
+    root = tempfile.mkdtemp(prefix="run-")
+    src, store = os.path.join(root, "in"), tempfile.mkdtemp(prefix="run-")
+    first = [(1, "u1", "./a", 1), (2, "u2", "./b", 2), (3, "u1", "./c", 3)]
+    second = [(4, "u2", "./d", 4), (5, "u3", "./e", 5)]
+
+    def start():
+        stream = spark.readStream.schema(CLICK).option("recursiveFileLookup", "true").parquet(src)
+        return jobs.start_hash_upserts(stream, "user_id", "url", "seq", f"{root}/ckpt",
+                                       client_factory=lambda: _FileHash(store), table=f"{root}/t")
+
+    _drop(spark, first, CLICK, src, "a")
+    finish(start())
+    _drop(spark, second, CLICK, src, "b")
+    finish(start())
+    state = {}
+    for p in sorted(glob.glob(os.path.join(store, "*.jsonl")), key=os.path.getmtime):
+        with open(p, encoding="utf-8") as f:
+            for line in f:
+                state.update(json.loads(line))
+    assert state == {"u1": "./c", "u2": "./d", "u3": "./e"}
+    table = {r["user_id"]: r["url"] for r in jobs.read_latest(spark, f"{root}/t", ["user_id"], ("batch_id", "seq")).collect()}
+    assert table == state
