@@ -241,3 +241,31 @@ def test_hash_upserts_stream_keeps_latest_page(spark):
     assert state == {"u1": "./c", "u2": "./d", "u3": "./e"}
     table = {r["user_id"]: r["url"] for r in jobs.read_latest(spark, f"{root}/t", ["user_id"], ("batch_id", "seq")).collect()}
     assert table == state
+
+
+def test_text_file_stream_writes_each_line_once_across_restart(spark):
+    from eventide.functions.text import event_record
+    from eventide.functions.time import utc_hour_folder
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "in")
+    schema = "seq long, user_id string, url string, ts_ms long, arrival_ts timestamp"
+    rows = spark.createDataFrame(
+        [(1, "u1", "./a", 1000, "2024-03-04 00:10:00"), (2, None, "./b", None, "2024-03-04 01:00:00"),
+         (3, "u1", "./a", 1000, "2024-03-04 00:59:59.999")],
+        "seq long, user_id string, url string, ts_ms long, t string").selectExpr(
+        "seq", "user_id", "url", "ts_ms", "to_timestamp(t) AS arrival_ts")
+
+    def start():
+        log = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        lines = log.select(event_record("user_id", "url", "ts_ms").alias("line"),
+                           utc_hour_folder("arrival_ts").alias("bucket"))
+        return jobs.start_append(lines, f"{root}/out", f"{root}/ckpt", fmt="text", partition_by=["bucket"])
+
+    rows.where("seq < 3").write.parquet(os.path.join(src, "a"))
+    finish(start())
+    rows.where("seq = 3").write.parquet(os.path.join(src, "b"))
+    finish(start())
+    finish(start())
+    back = sorted(tuple(r) for r in spark.read.schema("value string, bucket string").text(f"{root}/out").collect())
+    assert back == [("Event(null,./b,null)", "2024-03-04--01"), ("Event(u1,./a,1000)", "2024-03-04--00"),
+                    ("Event(u1,./a,1000)", "2024-03-04--00")]
