@@ -105,6 +105,33 @@ def order_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hourly_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: distinct visitors (users with a valid click), distinct
+    buyers, orders, and orders per visitor (null in hours without visitors).
+
+    Each side is counted in two aggregation levels (per hour and user, then
+    per hour), so busy users are combined map-side; the two small per-hour
+    tables are then joined.
+    """
+    log = read_table(spark, folder, "click_log").where(
+        F.col("user_id").isNotNull() & F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
+    visits = log.groupBy(floor_to("ts_ms", HOUR_MS).alias("hour_start"), "user_id").agg(
+        F.count(F.lit(1)).alias("clicks")).groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("visitors"))
+    orders = read_table(spark, folder, "order_events")
+    buys = orders.groupBy(floor_to("ts_ms", HOUR_MS).alias("hour_start"), "user_id").agg(
+        F.count(F.lit(1)).alias("n")).groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("n").alias("orders"))
+    both = visits.join(buys, "hour_start", "full_outer")
+    visitors = F.coalesce(F.col("visitors"), F.lit(0)).cast("long")
+    n_orders = F.coalesce(F.col("orders"), F.lit(0)).cast("long")
+    return both.select(
+        "hour_start", visitors.alias("visitors"),
+        F.coalesce(F.col("buyers"), F.lit(0)).cast("long").alias("buyers"), n_orders.alias("orders"),
+        F.when(visitors > 0, n_orders.cast("double") / visitors.cast("double")).alias("orders_per_visitor"),
+    )
+
+
 # --- Reference SQL (DuckDB dialect) -------------------------------------------
 
 INTERVAL_JOIN_ORDERS_CLICKS_SQL = """
@@ -161,3 +188,17 @@ FROM order_events o LEFT JOIN (SELECT * FROM click_log WHERE {VALID_CLICK}) c
   ON c.user_id = o.user_id AND c.ts_ms BETWEEN o.ts_ms - 5000 AND o.ts_ms + 10000
 GROUP BY o.order_id, o.user_id
 """
+
+HOURLY_CONVERSION_SQL = f"""
+WITH v AS (
+  SELECT ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS hour_start, count(DISTINCT user_id) AS visitors
+  FROM click_log WHERE {VALID_CLICK} GROUP BY 1),
+o AS (
+  SELECT ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS hour_start,
+         count(DISTINCT user_id) AS buyers, count(*) AS orders
+  FROM order_events GROUP BY 1)
+SELECT coalesce(v.hour_start, o.hour_start) AS hour_start, coalesce(visitors, 0) AS visitors,
+       coalesce(buyers, 0) AS buyers, coalesce(orders, 0) AS orders,
+       CASE WHEN coalesce(visitors, 0) > 0 THEN coalesce(orders, 0)::DOUBLE / visitors END AS orders_per_visitor
+FROM v FULL OUTER JOIN o ON v.hour_start = o.hour_start
+"""

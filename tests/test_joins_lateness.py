@@ -13,6 +13,7 @@ CASES = [
     (J.reconciliation_hourly_summary, J.RECONCILIATION_HOURLY_SUMMARY_SQL),
     (J.action_pattern_match, J.ACTION_PATTERN_MATCH_SQL),
     (J.order_click_attribution, J.ORDER_CLICK_ATTRIBUTION_SQL),
+    (J.hourly_conversion, J.HOURLY_CONVERSION_SQL),
     (L.watermark_trace, L.WATERMARK_TRACE_SQL),
     (L.late_rows_side_output, L.LATE_ROWS_SIDE_OUTPUT_SQL),
     (L.lateness_audit_hourly, L.LATENESS_AUDIT_HOURLY_SQL),
