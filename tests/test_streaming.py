@@ -294,3 +294,32 @@ def test_late_line_counts_over_several_batches(spark):
     too_late = [r["line_id"] for r in spark.read.parquet(f"{root}/t/too_late").collect()]
     assert too_late == [6]
     assert [r["line_id"] for r in spark.read.parquet(f"{root}/t/quarantine").collect()] == [3]
+
+
+def test_session_and_visitor_streams_equal_tables_across_restart(spark):
+    from eventide.operators.windows import sessions, window_distinct, with_event_time
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "in")
+    first = [(1, "u1", "./a", 0), (2, "u2", "./a", 4000), (3, "u1", "./b", 10000), (4, "u2", "./a", 9000)]
+    second = [(5, "u1", "./a", 20001), (6, "u3", "./c", 12000), (7, "u2", "./b", 25000), (8, "u1", "./a", 2000)]
+
+    def start(kind):
+        stream = spark.readStream.schema(CLICK).option("recursiveFileLookup", "true").parquet(src)
+        clicks = jobs.watermarked_clicks(stream, 60_000)
+        out = jobs.session_counts_stream(clicks, 10_000) if kind == "s" else jobs.unique_visitors_stream(clicks, 10_000)
+        return jobs.start_append(out, f"{root}/out-{kind}", f"{root}/ckpt-{kind}")
+
+    _drop(spark, first, CLICK, src, "a")
+    for kind in ("s", "u"):
+        finish(start(kind))
+    _drop(spark, second, CLICK, src, "b")
+    _drop(spark, [(9, "end", "end", END)], CLICK, src, "c")
+    for kind in ("s", "u"):
+        finish(start(kind))
+    table = spark.createDataFrame(first + second, CLICK)
+    got_s = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out-s").where("user_id <> 'end'").collect())
+    want_s = sorted(tuple(r) for r in sessions(table, "user_id", 10_000).collect())
+    assert got_s == want_s
+    got_u = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out-u").where(f"window_start < {END - 10_000}").collect())
+    want_u = sorted(tuple(r) for r in window_distinct(with_event_time(table), "user_id", 10_000).drop("pv").collect())
+    assert got_u == want_u
