@@ -76,14 +76,6 @@ def publish(messages: DataFrame, topic: str, client_factory: Callable[[], TopicC
     messages.foreachPartition(run)
 
 
-def read_kafka(spark, servers: str, topic: str, streaming: bool = False) -> DataFrame:
-    """Messages of a topic from the earliest offset, values decoded as UTF-8."""
-    reader = spark.readStream if streaming else spark.read
-    df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-          .option("subscribe", topic).option("startingOffsets", "earliest").load())
-    return df.select(F.col("value").cast("string").alias("value"), "partition", "offset")
-
-
 # -- Key-value hash --------------------------------------------------------------
 
 def latest_per_field(df: DataFrame, field: str, value: str, order: str) -> DataFrame:
