@@ -298,6 +298,47 @@ def running_totals_stream(stream: DataFrame, key: str, value: str, seq: str = "s
         "append", "None")
 
 
+class FollowUps(StatefulProcessor):
+    """Echo every row as an ``arrival`` and arm an event-time timer
+    ``after_ms`` past the watermark in force when the row's batch ran; when
+    the watermark passes it, emit a ``followup``.  Timers of one key at the
+    same time are one timer, so equal follow-ups merge.  No row is armed
+    before the first watermark exists."""
+
+    COLUMNS = ["kind", "user_id", "at_ms", "seq"]
+
+    def __init__(self, after_ms: int):
+        self.after = after_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        watermark = timerValues.getCurrentWatermarkInMs()
+        if watermark > 0:
+            self.handle.registerTimer(watermark + self.after)
+        yield pd.DataFrame({"kind": "arrival", "user_id": key[0],
+                            "at_ms": batch["ts_ms"].astype("int64"), "seq": batch["seq"].astype("int64")})
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"kind": ["followup"], "user_id": [key[0]],
+                            "at_ms": [expiredTimerInfo.getExpiryTimeInMs()],
+                            "seq": pd.array([None], dtype="Int64")})
+
+    def close(self) -> None:
+        pass
+
+
+def followups_stream(clicks: DataFrame, after_ms: int) -> DataFrame:
+    """Arrivals and watermark-anchored follow-ups from a watermarked stream."""
+    use_rocksdb_state(clicks.sparkSession)
+    return clicks.select("user_id", "seq", "ts_ms", "ts").groupBy("user_id").transformWithStateInPandas(
+        FollowUps(after_ms), "kind string, user_id string, at_ms bigint, seq bigint", "append",
+        "EventTime")
+
+
 class PreviousAction(StatefulProcessor):
     """Per user: each action with the action just before it in ``seq`` order.
     Only the last action is kept in state, however long the history."""

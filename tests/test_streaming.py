@@ -323,3 +323,28 @@ def test_session_and_visitor_streams_equal_tables_across_restart(spark):
     got_u = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out-u").where(f"window_start < {END - 10_000}").collect())
     want_u = sorted(tuple(r) for r in window_distinct(with_event_time(table), "user_id", 10_000).drop("pv").collect())
     assert got_u == want_u
+
+
+def test_followup_timers_fire_after_the_watermark(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "in")
+    first = [(1, "u1", "./a", 10_000), (2, "u2", "./a", 12_000)]
+    second = [(3, "u1", "./b", 13_000), (4, "u1", "./c", 14_000), (5, "u2", "./b", 15_000)]
+
+    def start():
+        stream = spark.readStream.schema(CLICK).option("recursiveFileLookup", "true").parquet(src)
+        clicks = jobs.watermarked_clicks(stream, 2_000)
+        return jobs.start_append(jobs.followups_stream(clicks, 5_000), f"{root}/out", f"{root}/ckpt")
+
+    _drop(spark, first, CLICK, src, "a")
+    finish(start())
+    _drop(spark, second, CLICK, src, "b")
+    finish(start())
+    _drop(spark, [(9, "end", "end", END)], CLICK, src, "c")
+    finish(start())
+    rows = spark.read.parquet(f"{root}/out").where("user_id <> 'end'").collect()
+    arrivals = sorted(r["seq"] for r in rows if r["kind"] == "arrival")
+    followups = sorted((r["user_id"], r["at_ms"]) for r in rows if r["kind"] == "followup")
+    assert arrivals == [1, 2, 3, 4, 5]
+    # The second batch ran under watermark 12000 - 2000; both users armed one merged timer.
+    assert followups == [("u1", 15_000), ("u2", 15_000)]
