@@ -32,12 +32,7 @@ def stream_text_buckets(df: DataFrame, path: str, checkpoint: str, bucket: str =
 
 
 def read_text_buckets(spark: SparkSession, path: str, bucket: str = "bucket") -> DataFrame:
-    """Lines written by the sink, with the bucket folder they were found in."""
-    df = (
-        spark.read.option("basePath", path)
-        .option("recursiveFileLookup", "false")
-        .text(path)
-    )
-    if bucket not in df.columns:
-        df = df.withColumn(bucket, F.regexp_extract(F.input_file_name(), f"{bucket}=([^/]+)", 1))
-    return df.select(F.col(bucket).cast("string").alias(bucket), F.col("value").alias("line"))
+    """Lines written by the sink, with the bucket folder they were found in.
+    The schema is given, so folder names are never reinterpreted as dates."""
+    df = spark.read.schema(f"value string, {bucket} string").text(path)
+    return df.select(F.col(bucket), F.col("value").alias("line"))
