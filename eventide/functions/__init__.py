@@ -1,0 +1 @@
+"""Column expressions for event time, text tokens, feed parsing and records."""
