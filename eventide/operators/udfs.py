@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -88,19 +89,59 @@ def aggregate_window(df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms:
     )
 
 
+def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                    schema: str) -> DataFrame:
+    """Call ``fn`` once per group of ``keys`` with all of the group's rows.
+
+    Rows are hash-partitioned by the keys and sorted within each partition,
+    and one ``mapInPandas`` pass walks the sorted Arrow batches, handing each
+    complete group to ``fn`` (a group spanning batches is carried over).
+    This keeps one group in memory, as ``applyInPandas`` does, without a
+    per-group round trip between the JVM and Python, which dominates when
+    groups are many and small.
+    """
+    keys = list(keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        held_key = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            group_keys = pdf[keys].apply(tuple, axis=1) if len(keys) > 1 else pdf[keys[0]]
+            change = (group_keys != group_keys.shift()).to_numpy()
+            change[0] = True
+            starts = np.flatnonzero(change).tolist() + [len(pdf)]
+            done = []
+            for a, b in zip(starts[:-1], starts[1:]):
+                k = group_keys.iloc[a]
+                if held_key is not None and k != held_key:
+                    done.append(fn(pd.concat(held, ignore_index=True)))
+                    held = []
+                held_key = k
+                held.append(pdf.iloc[a:b])
+            if done:
+                yield pd.concat(done, ignore_index=True)
+        if held:
+            yield fn(pd.concat(held, ignore_index=True))
+
+    placed = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    return placed.mapInPandas(run, schema)
+
+
 def process_window(df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int | None,
                    fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                    ts: str = "ts") -> DataFrame:
     """Call ``fn`` once per key and window with all of its rows, plus
-    ``window_start`` and ``window_end`` (epoch ms) columns.  Each group is one
-    Arrow batch, so windows must be sized to fit a task."""
+    ``window_start`` and ``window_end`` (epoch ms) columns.  One group is
+    held in memory at a time, so windows must be sized to fit a task."""
     w = windowed(df, size_ms, slide_ms, ts)
     framed = df.withColumn("__w", w).select(
         "*",
         F.unix_millis(F.col("__w.start")).alias("window_start"),
         F.unix_millis(F.col("__w.end")).alias("window_end"),
     ).drop("__w")
-    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+    return apply_per_group(framed, [*keys, "window_start", "window_end"], fn, schema)
 
 
 def process_keyed(left: DataFrame, right: DataFrame | None, keys: Sequence[str],
