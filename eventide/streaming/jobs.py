@@ -3,8 +3,10 @@
 Each ``*_stream`` function takes streaming DataFrames and returns a streaming
 DataFrame; the ``start_*`` helpers attach a sink with a checkpoint so a
 stopped query resumes where it left off.  Event time comes from ``ts_ms``
-(converted to ``ts``); every stateful job is watermarked, so Spark evicts
-window, session and join state once the watermark passes it.
+(converted to ``ts``); every event-time job is watermarked, so Spark evicts
+window, session, join and timer state once the watermark passes it.  Jobs
+that follow arrival order (previous action, running totals) keep one
+fixed-size state row per key instead, and skip replayed rows by ``seq``.
 """
 
 from __future__ import annotations
