@@ -144,11 +144,34 @@ def process_window(df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: i
     return apply_per_group(framed, [*keys, "window_start", "window_end"], fn, schema)
 
 
+def _side(group: pd.DataFrame, tag: int, fields) -> pd.DataFrame:
+    """One input's rows of a co-group, with its own columns and the pandas
+    types ``applyInPandas`` would give them (integers stay ``int64`` unless
+    the side itself has nulls)."""
+    part = group.loc[group["__side"] == tag, [f.name for f in fields]].reset_index(drop=True)
+    for f in fields:
+        if f.dataType.typeName() in ("long", "integer", "short", "byte") and not part[f.name].isna().any():
+            part[f.name] = part[f.name].astype("int64")
+    return part
+
+
 def process_keyed(left: DataFrame, right: DataFrame | None, keys: Sequence[str],
                   fn: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
     """Call ``fn(left_rows)`` or ``fn(left_rows, right_rows)`` once per key with
     the key's rows from one or two inputs (a keyed co-process function).
-    Keys should include a time bucket when single keys can be large."""
+
+    Both inputs are tagged, unioned, partitioned and sorted by the keys, and
+    one sorted scan per partition hands each key's rows, split back into the
+    two inputs, to ``fn`` (see :func:`apply_per_group`).  Keys should include
+    a time bucket when single keys can be large.
+    """
     if right is None:
-        return left.groupBy(*keys).applyInPandas(fn, schema)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+        return apply_per_group(left, keys, fn, schema)
+    left_fields, right_fields = list(left.schema.fields), list(right.schema.fields)
+    both = left.withColumn("__side", F.lit(0)).unionByName(
+        right.withColumn("__side", F.lit(1)), allowMissingColumns=True)
+
+    def per_key(group: pd.DataFrame) -> pd.DataFrame:
+        return fn(_side(group, 0, left_fields), _side(group, 1, right_fields))
+
+    return apply_per_group(both, keys, per_key, schema)

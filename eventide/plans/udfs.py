@@ -115,6 +115,9 @@ def process_keyed(spark: SparkSession, folder: str) -> DataFrame:
     o = read_table(spark, folder, "order_events").select("order_id", "user_id", "ts_ms")
     c = c.withColumn("hour", floor_to("ts_ms", HOUR_MS))
     o = o.withColumn("hour", floor_to("ts_ms", HOUR_MS))
+    # Only keys with orders produce rows, so clicks of other keys are dropped
+    # by a semi-join before any Python runs.
+    c = c.join(o.select("user_id", "hour").distinct(), ["user_id", "hour"], "left_semi")
     return udfs.process_keyed(c, o, ["user_id", "hour"], _clicks_before_orders,
                               "order_id string, user_id string, clicks_before bigint")
 
