@@ -88,8 +88,9 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     )
 
     def extended(found: DataFrame, table: DataFrame) -> DataFrame:
-        up = _join_up(found.withColumn("up", F.col("node")), table.where("up IS NOT NULL"))
-        return found.union(up.select("tree", F.col("above_up").alias("node"), "path"))
+        up = _join_up(found.withColumn("up", F.col("node")), table.select("tree", "node", F.col("up").alias("next")), "left")
+        both = F.explode(F.array_compact(F.array("node", "above_next")))
+        return up.select("tree", both.alias("node"), "path")
 
     members = materialize(reduce(extended, tables, chosen), "paths").withColumn("up", F.col("node"))
     placed = _join_up(members, top).select(
