@@ -10,8 +10,6 @@ All work is done by Spark's own functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -58,11 +56,12 @@ def ancestors(messages: DataFrame) -> list[DataFrame]:
     n = tables[0].count()
     while 1 << len(tables) <= 2 * n and tables[-1].where("up IS NOT NULL").limit(1).count():
         last = tables[-1]
-        longer = _join_up(last, last, "left").select(
+        longer = _join_up(last.where("up IS NOT NULL"), last).select(
             "tree", "node", F.col("above_up").alias("up"),
-            (F.col("depth") + F.coalesce("above_depth", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("above_total", F.lit(0.0))).alias("total"),
+            (F.col("depth") + F.col("above_depth")).alias("depth"),
+            (F.col("total") + F.col("above_total")).alias("total"),
         )
+        longer = longer.union(last.where("up IS NULL"))
         tables.append(materialize(longer, "ancestors"))
     return tables
 
@@ -87,12 +86,12 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .where(F.col("path") <= per_tree).select("tree", "node", "path")
     )
 
-    def extended(found: DataFrame, table: DataFrame) -> DataFrame:
-        up = _join_up(found.withColumn("up", F.col("node")), table.select("tree", "node", F.col("up").alias("next")), "left")
-        both = F.explode(F.array_compact(F.array("node", "above_next")))
-        return up.select("tree", both.alias("node"), "path")
-
-    members = materialize(reduce(extended, tables, chosen), "paths").withColumn("up", F.col("node"))
+    members = materialize(chosen, "paths")
+    for table in tables[:-1]:
+        above = _join_up(members.withColumn("up", F.col("node")), table.where("up IS NOT NULL"))
+        added = above.select("tree", F.col("above_up").alias("node"), "path")
+        members = materialize(members.union(added), "paths")
+    members = members.withColumn("up", F.col("node"))
     placed = _join_up(members, top).select(
         F.col("tree").alias("t"), F.col("node").alias("n"), "path", F.col("above_depth").alias("depth")
     )
