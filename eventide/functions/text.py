@@ -11,7 +11,7 @@ from eventide.functions.time import col_of
 # the same set a JVM String.trim removes.
 _CONTROL_OR_SPACE = "[\\x{0000}-\\x{0020}]"
 # An optionally signed run of decimal digits.
-_SIGNED_DIGITS = "^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def space_tokens(line: Column | str) -> Column:
@@ -22,7 +22,7 @@ def space_tokens(line: Column | str) -> Column:
     an all-space line gives none.  Tabs and other blanks are not separators.
     """
     c = col_of(line)
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.rtrim(c)  # U+0020 only
     return (
         F.when(c.isNull(), F.lit(None))
         .when((F.length(c) > 0) & (F.length(trimmed) == 0), F.array().cast("array<string>"))
@@ -32,7 +32,7 @@ def space_tokens(line: Column | str) -> Column:
 
 def strip_blank(c: Column) -> Column:
     """Remove leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(c, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(c, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\\z", "")
 
 
 def parse_click_line(line: Column | str) -> Column:

@@ -33,7 +33,7 @@ def window_join(left: DataFrame, right: DataFrame, key: str, size_ms: int,
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, lower_ms: int, upper_ms: int,
-                  left_ts: str, right_ts: str, how: str = "inner") -> DataFrame:
+                  left_ts: str, right_ts: str) -> DataFrame:
     """Pairs with equal ``key`` and ``right_ts`` in ``[left_ts + lower, left_ts + upper]``.
 
     The right side is bucketed by ``floor(right_ts / width)`` with
@@ -53,7 +53,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, lower_ms: int, up
         & (lx["__bucket"] == rx["__bucket"])
         & rx[right_ts].between(lx[left_ts] + lower_ms, lx[left_ts] + upper_ms)
     )
-    joined = lx.join(rx, cond, how)
+    joined = lx.join(rx, cond)
     return joined.select(
         lx[key].alias(key),
         *[lx[c] for c in left.columns if c != key],

@@ -11,8 +11,8 @@ and last are min and max of ``struct(order..., value)``) and runs them in two
 levels:
 
 1. Keys with more than ``hot_rows`` rows are found with one partial-aggregated
-   pass over the key and the leading order column.  Their rows are cut into
-   chunks of consecutive order values, about ``chunk_rows`` rows each.  Other
+   pass over the keys.  Their rows are cut at approximate percentiles of the leading
+   order column into chunks of at most about ``chunk_rows`` rows each.  Other
    keys form a single chunk.  Without keys the whole input is chunked.
 2. The window runs per ``(key, chunk)``; per-chunk totals are rolled up over
    earlier chunks on the small chunk table and added back with a join that
@@ -79,6 +79,27 @@ def _combine(kind: str, before: Column, within: Column) -> Column:
     return F.least(before, within) if kind == "min" else F.greatest(before, within)
 
 
+def _borders(lead: str, chunks: int) -> Column:
+    """Values of the order column that cut a key's rows into chunks of about equal size."""
+    shares = [i / chunks for i in range(1, chunks)] or [1.0]
+    return F.percentile_approx(F.col(lead).cast("long"), shares, max(10_000, 20 * chunks))
+
+
+def _chunk(lead: str, chunks: int) -> Column:
+    """How many borders lie below the row: every k-th is compared first, then k of them."""
+    step = max(1, math.isqrt(chunks))
+
+    def below(borders: str) -> str:
+        return f"size(filter({borders}, b -> b < `{lead}`))"
+
+    coarse = below(f"filter(__borders, (b, i) -> i % {step} = 0)")
+    fine = below(f"slice(__borders, ({coarse} - 1) * {step} + 1, {step})")
+    return F.expr(
+        f"CASE WHEN __borders IS NULL THEN 0 WHEN `{lead}` IS NULL THEN -1 "
+        f"WHEN {coarse} = 0 THEN 0 ELSE ({coarse} - 1) * {step} + {fine} END"
+    ).cast("long")
+
+
 def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -111,45 +132,25 @@ def running_aggregate(
         return [_AGG[a.kind](F.col(values[n])).over(w).alias(f"__in_{n}") for n, a in aggs.items()]
 
     if keys:
-        stats = (
-            base.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("__n"), F.min(lead).alias("__lo"), F.max(lead).alias("__hi"))
-            .where(F.col("__n") > hot)
-        )
-        n_hot = stats.count()
+        sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot)
+        n_hot, largest = sizes.agg(F.count(F.lit(1)), F.max("__n")).first()
         if n_hot == 0:
             return base.select(*out_cols, *[c.alias(n) for c, n in zip(within(keys), aggs)])
-        widths = stats.select(
-            *keys,
-            "__lo",
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil((F.col("__hi") - F.col("__lo") + 1) * F.lit(chunk_rows) / F.col("__n")).cast("long"),
-            ).alias("__w"),
-        )
-        widths = F.broadcast(widths) if n_hot <= BROADCAST_KEYS else widths
-        tagged = base.join(widths, keys, "left").withColumn(
-            "__chunk",
-            F.when(F.col("__w").isNull(), F.lit(0).cast("long")).otherwise(
-                F.coalesce(F.expr(f"(`{lead}` - __lo) div __w"), F.lit(-1).cast("long"))
-            ),
-        )
-        chunked = tagged.where(F.col("__w").isNotNull())
+        large = F.broadcast(sizes) if n_hot <= BROADCAST_KEYS else sizes
+        chunks = math.ceil(largest / chunk_rows)
+        borders = base.join(large, keys).groupBy(*keys).agg(_borders(lead, chunks).alias("__borders"))
+        borders = F.broadcast(borders) if n_hot * chunks <= BROADCAST_KEYS else borders
+        tagged = base.join(borders, keys, "left").withColumn("__chunk", _chunk(lead, chunks))
+        chunked = tagged.where(F.col("__borders").isNotNull())
     else:
-        row = base.agg(F.count(F.lit(1)), F.min(lead), F.max(lead)).first()
-        n, lo, hi = row[0], row[1], row[2]
-        if not n or lo is None:
-            width, lo = 1, 0
-        else:
-            # Without keys the chunks are the only parallelism: aim for four
-            # chunks per core, but keep chunks of at least MIN_CHUNK_ROWS rows.
-            cores = df.sparkSession.sparkContext.defaultParallelism
-            per_chunk = min(chunk_rows, max(MIN_CHUNK_ROWS, math.ceil(n / (4 * cores))))
-            width = max(1, math.ceil((hi - lo + 1) * per_chunk / n))
-        tagged = base.withColumn(
-            "__chunk",
-            F.coalesce(F.expr(f"(`{lead}` - {int(lo)}) div {int(width)}"), F.lit(-1).cast("long")),
-        )
+        # Without keys the chunks are the only parallelism: aim for four
+        # chunks per core, but keep chunks of at least MIN_CHUNK_ROWS rows.
+        n, cores = base.count(), df.sparkSession.sparkContext.defaultParallelism
+        per_chunk = min(chunk_rows, max(MIN_CHUNK_ROWS, math.ceil(n / (4 * cores))))
+        chunks = max(1, math.ceil(n / per_chunk))
+        borders = base.agg(_borders(lead, chunks)).first()[0] or []
+        literal = F.array(*map(F.lit, borders)).cast("array<long>")
+        tagged = base.withColumn("__borders", literal).withColumn("__chunk", _chunk(lead, chunks))
         chunked = tagged
 
     inner = tagged.select(*out_cols, "__chunk", *within(keys + ["__chunk"]))

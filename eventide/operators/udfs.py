@@ -104,22 +104,22 @@ def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFra
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
-        held_key = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            group_keys = pdf[keys].apply(tuple, axis=1) if len(keys) > 1 else pdf[keys[0]]
-            change = (group_keys != group_keys.shift()).to_numpy()
-            change[0] = True
-            starts = np.flatnonzero(change).tolist() + [len(pdf)]
+            own = pdf[keys]
+            last = held[-1][keys].iloc[-1:] if held else own.iloc[:1]
+            before = pd.concat([last, own.iloc[:-1]]).set_axis(own.index)
+            same = (own == before) | (own.isna() & before.isna())  # nulls form one group
+            change = ~same.all(axis=1).to_numpy(dtype=bool)
+            edges = [0, *np.flatnonzero(change).tolist(), len(pdf)]
             done = []
-            for a, b in zip(starts[:-1], starts[1:]):
-                k = group_keys.iloc[a]
-                if held_key is not None and k != held_key:
+            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                if i and held:
                     done.append(fn(pd.concat(held, ignore_index=True)))
                     held = []
-                held_key = k
-                held.append(pdf.iloc[a:b])
+                if b > a:
+                    held.append(pdf.iloc[a:b])
             if done:
                 yield pd.concat(done, ignore_index=True)
         if held:

@@ -16,23 +16,21 @@ from pyspark.sql import functions as F
 from eventide.functions.text import event_record
 from eventide.functions.time import ms_to_ts, utc_hour_folder
 from eventide.session import run_folder
+from eventide.sinks.files import one_line, read_text_buckets
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import jobs
 from eventide.streaming.late import late_counts_handler, read_late_counts
 
-WAIT_SECONDS = 900
 BEFORE_MS, AFTER_MS, LONG_DELAY_MS = -5_000, 10_000, 3 * 86_400_000
 
 
 def finish(query) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then stop it."""
+    """Wait until an ``availableNow`` query has read all its input; raise if it fails."""
     try:
-        query.awaitTermination(WAIT_SECONDS)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def _join_inputs(spark: SparkSession, folder: str, delay_ms: int):
@@ -63,11 +61,10 @@ def stream_click_file_sink(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_click_file_sink")
     log = stream_table(spark, folder, "click_log")
     lines = log.select(utc_hour_folder("arrival_ts").alias("bucket"),
-                       event_record("user_id", "url", "ts_ms").alias("line"))
+                       one_line(event_record("user_id", "url", "ts_ms")).alias("line"))
     finish(jobs.start_append(lines.select("line", "bucket"), f"{run}/out", f"{run}/checkpoint",
                              fmt="text", partition_by=["bucket"]))
-    back = spark.read.schema("value string, bucket string").text(f"{run}/out")
-    return back.select("bucket", F.col("value").alias("line"))
+    return read_text_buckets(spark, f"{run}/out")
 
 
 def stream_latest_url_kv(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ def canonical_page(urls: pd.Series) -> pd.Series:
     """The page a URL names: blanks stripped, lower case, query and trailing
     slash removed (``' ./Home/'`` and ``./home?x=1`` both give ``./home``)."""
     s = urls.str.strip().str.lower().str.split("?", n=1).str[0]
-    return s.where(~s.str.endswith("/") | (s.str.len() <= 2), s.str.rstrip("/"))
+    return s.where(~s.str.endswith("/", na=False) | (s.str.len() <= 2), s.str.rstrip("/"))
 
 
 def apply_scalar(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,17 +32,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, max_bytes_per_trigger: str = "1g"
 ) -> DataFrame:
     """Read one stored table as a stream of arriving Parquet files.
 
-    The folder is watched for files named like the table, so a producer that
-    drops further ``<name>*.parquet`` files into it extends the stream.
+    The table may be one file or a folder of part files.  The folder is watched, so a
+    producer that drops further ``<name>*.parquet`` files into it extends the stream.
+    A micro-batch takes about ``max_bytes_per_trigger`` of files.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 
 from eventide.functions.text import parse_click_line, space_tokens
-from eventide.functions.time import ms_to_ts
+from eventide.functions.time import floor_to, ms_to_ts
 from eventide.operators.joins import rules_in_force
 from eventide.operators.ranking import top_n_from_counts
 from eventide.operators.windows import duration, session_window_count
@@ -107,12 +107,19 @@ def interval_join_stream(orders: DataFrame, clicks: DataFrame, lower_ms: int,
 
     Both inputs must carry watermarks on ``order_ts`` / ``click_ts``; the time
     range lets Spark drop each side's buffered rows once no future row of the
-    other side can match them.
+    other side can match them.  Time buckets of the range's width are part of the join
+    key, so one user's rows spread over many tasks.
     """
     lower = F.expr(f"INTERVAL {int(lower_ms)} MILLISECONDS")
     upper = F.expr(f"INTERVAL {int(upper_ms)} MILLISECONDS")
+    width = upper_ms - lower_ms + 1
+    touched = F.sequence(
+        floor_to(F.col("order_ts_ms") + lower_ms, width), floor_to(F.col("order_ts_ms") + upper_ms, width),
+        F.lit(width).cast("long"))
+    orders = orders.withColumn("o_bucket", F.explode(touched))
+    clicks = clicks.withColumn("c_bucket", floor_to("click_ts_ms", width))
     cond = (
-        (orders["o_user"] == clicks["user_id"])
+        (orders["o_user"] == clicks["user_id"]) & (orders["o_bucket"] == clicks["c_bucket"])
         & (clicks["click_ts"] >= orders["order_ts"] + lower)
         & (clicks["click_ts"] <= orders["order_ts"] + upper)
     )
@@ -244,8 +251,8 @@ class RunningTotals(StatefulProcessor):
     least and greatest value, its first value, and the ``seq`` of the rows
     holding the greatest and least value so far (earliest wins ties).
 
-    State per key is one row of fixed size, however long the history; rows
-    at or below the last ``seq`` seen are replays and are skipped.
+    State per key is one row of fixed size, however long the history.  A row that
+    arrives in a later batch than rows with a higher ``seq`` counts after them.
     """
 
     COLUMNS = ["key", "seq", "value", "cnt", "total", "least", "greatest", "first_value",
@@ -265,8 +272,6 @@ class RunningTotals(StatefulProcessor):
             last = cnt = total = least = greatest = first = g_seq = l_seq = None
         out = []
         for seq, value in zip(batch["seq"].tolist(), batch["value"].tolist()):
-            if last is not None and seq <= last:
-                continue
             value = None if pd.isna(value) else int(value)
             cnt = (cnt or 0) + 1
             if value is not None:
@@ -277,7 +282,7 @@ class RunningTotals(StatefulProcessor):
                     least, l_seq = value, seq
             if first is None and cnt == 1:
                 first = value
-            last = seq
+            last = seq if last is None else max(last, seq)
             out.append((key[0], seq, value, cnt, total, least, greatest, first, g_seq, l_seq))
         if out:
             self.state.update((last, cnt, total, least, greatest, first, g_seq, l_seq))
@@ -343,17 +348,15 @@ def followups_stream(clicks: DataFrame, after_ms: int) -> DataFrame:
 
 class PreviousAction(StatefulProcessor):
     """Per user: each action with the action just before it in ``seq`` order.
-    Only the last action is kept in state, however long the history."""
+    Only the last action is kept in state, however long the history.  An action that
+    arrives in a later batch than its successors follows the last one seen."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", "seq bigint, action string")
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        prev_seq, prev = (self.last.get() if self.last.exists() else (None, None))
-        batch = batch[batch["seq"] > prev_seq] if prev_seq is not None else batch
-        if batch.empty:
-            return
+        _, prev = (self.last.get() if self.last.exists() else (None, None))
         actions = batch["action"].astype(object).tolist()
         batch = batch.assign(prev_action=[prev] + actions[:-1])
         self.last.update((int(batch["seq"].iloc[-1]), actions[-1]))

@@ -29,11 +29,7 @@ from eventide.operators.lateness import LATE, TOO_LATE, tier
 def _previous_watermark(spark: SparkSession, path: str, batch_id: int):
     if batch_id == 0:
         return None
-    try:
-        rows = spark.read.parquet(f"{path}/watermark/batch_id={batch_id - 1}").collect()
-    except Exception:
-        return None
-    return rows[0]["wm"] if rows else None
+    return spark.read.parquet(f"{path}/watermark/batch_id={batch_id - 1}").first()["wm"]
 
 
 def late_counts_handler(path: str, size_ms: int, delay_ms: int, lateness_ms: int):

@@ -2,8 +2,9 @@
 and window is split into ordered chunks; results must not change."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.operators.prefix import HOT_ROWS_CONF
+from eventide.operators.prefix import HOT_ROWS_CONF, _borders, _chunk, count_so_far, running_aggregate
 from eventide.plans import clicks as C
 from eventide.plans import joins as J
 from eventide.plans import lateness as L
@@ -41,3 +42,21 @@ def tiny_hot(spark):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_split_keys_give_same_rows(spark, odd, tiny_hot, job, sql):
     assert assert_same(job(spark, odd), odd, sql) > 0
+
+
+def test_large_key_with_sparse_order_values(spark):
+    """Over a million rows of one user, whose order values span most of a long's range."""
+    n, gap = 1_200_000, 50_000_000_000
+    rows = spark.range(n).select(
+        F.lit("crawler").alias("k"),
+        F.when(F.col("id") == n - 1, 9_000_000_000_000_000_000).otherwise(F.col("id") * gap).alias("seq"))
+    got = running_aggregate(rows, ["k"], ["seq"], {"cnt": count_so_far()})
+    right = F.when(F.col("seq") > n * gap, n).otherwise((F.col("seq") / gap).cast("long") + 1)
+    assert got.count() == n and got.where(F.col("cnt") != right).count() == 0
+
+
+def test_an_outlier_leaves_chunks_even(spark):
+    rows = spark.range(20_001).select(F.when(F.col("id") == 20_000, 10**15).otherwise(F.col("id")).alias("t"))
+    borders = rows.agg(_borders("t", 40).alias("__borders"))
+    chunks = rows.crossJoin(borders).groupBy(_chunk("t", 40).alias("c")).count().collect()
+    assert len(chunks) == 40 and max(r["count"] for r in chunks) <= 1000

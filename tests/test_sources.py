@@ -35,3 +35,38 @@ def test_event_time_helpers(spark, sf001):
     stream = read_clicks(spark, sf001, streaming=True, valid_only=False).drop("ts")
     marked = with_bounded_disorder(stream, 2000)
     assert "EventTimeWatermark" in marked._jdf.queryExecution().logical().toString()
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+    from eventide.plans.streams import finish
+    from eventide.sources.tables import read_table, stream_table
+    orders = read_table(spark, sf001, "order_events")
+    orders.repartition(3).write.parquet(f"{tmp_path}/order_events.parquet")
+    query = stream_table(spark, str(tmp_path), "order_events").writeStream.format("parquet").option(
+        "checkpointLocation", f"{tmp_path}/ckpt").trigger(availableNow=True).start(f"{tmp_path}/out")
+    finish(query)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == orders.count()
+
+
+def test_text_sink_keeps_carriage_returns(spark, tmp_path):
+    from eventide.sinks.files import read_text_buckets, write_text_buckets
+    lines = spark.createDataFrame([("h1", "a\rb"), ("h1", "c\nd"), ("h2", "")], "bucket string, line string")
+    write_text_buckets(lines, f"{tmp_path}/out")
+    got = sorted(map(tuple, read_text_buckets(spark, f"{tmp_path}/out").collect()))
+    assert got == [("h1", "a\rb"), ("h1", "c d"), ("h2", "")]
+
+
+def test_null_keys_form_their_own_group(spark):
+    import pandas as pd
+
+    from eventide.operators.udfs import apply_per_group
+    rows = spark.createDataFrame([("a", 1), (None, 2), ("a", 3), (None, 4), ("b", 5)], "k string, v long")
+    sizes = apply_per_group(rows, ["k"], lambda g: pd.DataFrame({"n": [len(g)]}), "n long").collect()
+    assert sorted(r["n"] for r in sizes) == [1, 2, 2]
+
+
+def test_canonical_page_of_null_urls():
+    import pandas as pd
+
+    from eventide.plans.udfs import canonical_page
+    assert canonical_page(pd.Series([" ./Home/", None, "./a?b"], dtype=object)).tolist() == ["./home", None, "./a"]

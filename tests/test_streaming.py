@@ -109,7 +109,7 @@ def test_running_totals_stream_equals_table_across_restart(spark):
 
     _drop(spark, rows[:4], CLICK, src, "a")
     finish(start())
-    _drop(spark, rows[4:] + rows[2:3], CLICK, src, "b")  # a replayed row is skipped
+    _drop(spark, rows[4:], CLICK, src, "b")
     finish(start())
     got = {r["seq"]: r for r in spark.read.parquet(f"{root}/out").collect()}
     table = spark.createDataFrame(rows, CLICK)
@@ -124,6 +124,10 @@ def test_running_totals_stream_equals_table_across_restart(spark):
     fifth = every_nth_average(table, "user_id", "ts_ms", ["seq"], 5).collect()
     assert [(r["seq"], r["avg_ts_ms"]) for r in fifth] == [
         (s, got[s]["total"] // got[s]["cnt"]) for s in sorted(got) if got[s]["cnt"] % 5 == 0]
+    _drop(spark, [(0, "a", "./y", 4)], CLICK, src, "c")  # a new row that arrives late still counts
+    finish(start())
+    late = spark.read.parquet(f"{root}/out").where("seq = 0").first()
+    assert (late["cnt"], late["least_seq"]) == (7, 6)
 
 
 def test_stream_top_n_equals_table_across_restart(spark):
@@ -194,10 +198,10 @@ def test_pattern_rules_can_change_while_running(spark):
         return jobs.start_pattern_matching(actions, load_rules, f"{root}/out", f"{root}/ckpt")
 
     add_rule(1, "login", "pay", 0)
-    _drop(spark, [(1, "zp", "login", 10), (2, "zp", "pay", 20), (3, "czx", "login", 30)], schema, src, "a")
+    _drop(spark, [(1, "noor", "login", 10), (2, "noor", "pay", 20), (3, "lena", "login", 30)], schema, src, "a")
     finish(start())
     add_rule(2, "login", "buy", 35)
-    _drop(spark, [(4, "czx", "buy", 40), (5, "zp", "login", 50), (6, "zp", "pay", 60)], schema, src, "b")
+    _drop(spark, [(4, "lena", "buy", 40), (5, "noor", "login", 50), (6, "noor", "pay", 60)], schema, src, "b")
     finish(start())
     got = sorted((r["seq"], r["rule_id"]) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [(2, 1), (4, 2)]
