@@ -145,17 +145,19 @@ def find_secrets(
     found = materialize(
         docs.select(F.col(id_col).alias("doc_id"), spans(text_col).alias("spans")), "spans"
     )
-    limits = structured_limits(found, alpha)
-    limit = limits.agg(F.map_from_entries(F.collect_list(F.struct("size", "limit"))).alias("limits"))
+    # at most one limit per length class, and lengths have at most 31 bits
+    limits = F.create_map(
+        *(F.lit(x) for row in structured_limits(found, alpha).collect() for x in row)
+    ).cast("map<int,int>")
     kinds = F.array(*map(F.lit, KINDS))
 
     def is_secret(s: Column) -> Column:
-        return s["step"] < F.coalesce(F.try_element_at("limits", s["size"]), F.lit(P_FLOOR + 1))
+        return s["step"] < F.coalesce(F.try_element_at(limits, s["size"]), F.lit(P_FLOOR + 1))
 
     def named(s: Column) -> Column:
         kind = F.element_at(kinds, s["kind"] + 1)
         return F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
 
-    return found.crossJoin(F.broadcast(limit)).select(  # one row: a limit per length class
+    return found.select(
         "doc_id", F.transform(F.filter("spans", is_secret), named).alias("spans")
     )
