@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_bytes_per_trigger: str = "1g"
+    spark: SparkSession, folder: str, name: str, max_bytes_per_trigger: int = 1 << 30
 ) -> DataFrame:
     """Read one stored table as a stream of arriving Parquet files.
 
