@@ -81,11 +81,20 @@ def blank_split(text: str) -> list[str]:
     return text.split()
 
 
+def gathered(ids: np.ndarray, starts: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id runs that ``code`` names, one after the other, and where each begins and ends."""
+    count = starts[code + 1] - starts[code]
+    ends = np.r_[0, np.cumsum(count)]
+    return ids[np.repeat(starts[code] - ends[:-1], count) + np.arange(ends[-1])], ends
+
+
 class Tokenizer:
     """One vocabulary, with the stretches of text merged so far."""
 
     #: Stretches kept between batches; the cache starts afresh beyond it.
-    MAX_KNOWN = 1_000_000
+    MAX_KNOWN = 500_000
+    #: Characters encoded at once; bounds the arrays of a merge.
+    CHARS_AT_ONCE = 1 << 21
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -135,25 +144,25 @@ class Tokenizer:
 
     def learn(self, chunks: list[str]) -> None:
         """Merge new stretches and append their ids to those known."""
-        owner, words, fixed = [], [], []
-        for i, chunk in enumerate(chunks):
+        numbers: dict[str, int] = {}
+        codes, n_words = [], []
+        special = {token: -i for i, token in enumerate(self.special, 1)}  # from the end
+        for chunk in chunks:
+            before = len(codes)
             for k, part in enumerate(self.split(chunk) if "<" in chunk else [chunk]):
-                found = [part] if k % 2 else self.words(part)
-                fixed += [self.special[part] if k % 2 else -1] * len(found)
-                words += found
-                owner += [i] * len(found)
-        if words:
-            own, special = np.array(owner), np.array(fixed)
-            ids, count = self.merge(words)
-            word = np.repeat(np.arange(len(words)), count)
-            first = np.r_[True, word[1:] != word[:-1]]
-            keep = first | (special[word] < 0)  # a special token is one id, however it is spelt
-            ids = np.where(special[word] < 0, ids, special[word])[keep]
-            per_chunk = np.bincount(own[word[keep]], minlength=len(chunks))
-            self.ids = np.r_[self.ids, ids]
-        else:
-            per_chunk = np.zeros(len(chunks), np.int64)
-        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(per_chunk)]
+                if k % 2:
+                    codes.append(special[part])
+                else:
+                    codes += [numbers.setdefault(w, len(numbers)) for w in self.words(part)]
+            n_words.append(len(codes) - before)
+        ids, count = self.merge(list(numbers)) if numbers else (self.ids[:0], self.starts[:0])
+        ids = np.r_[ids, [*self.special.values()][::-1]]
+        starts = np.cumsum(np.r_[0, count, np.ones(len(self.special), np.int64)])
+        code = np.array(codes, np.int64)
+        code[code < 0] += len(starts) - 1
+        flat, ends = gathered(ids, starts, code)
+        self.ids = np.r_[self.ids, flat]
+        self.starts = np.r_[self.starts, self.starts[-1] + ends[np.cumsum(n_words)]]
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one flat array, and each word's token count."""
@@ -205,11 +214,24 @@ class Tokenizer:
             self.known.new = []
         n_words = np.fromiter(map(len, codes), np.int64, len(codes))
         code = np.concatenate([*codes, np.zeros(0, np.int64)])
-        start, count = self.starts[code], self.starts[code + 1] - self.starts[code]
-        ends = np.r_[0, np.cumsum(count)]
-        ids = self.ids[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])]
+        ids, ends = gathered(self.ids, self.starts, code)
         return ids, ends[np.r_[0, np.cumsum(n_words)]]
 
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """Token ids of each text as a list array, a stretch of texts at a time."""
+        ids, counts, waiting, size = [], [], [], 0
+        for i, text in enumerate(texts, 1):
+            waiting.append(text.as_py())
+            size += len(waiting[-1] or "")
+            if size >= self.CHARS_AT_ONCE or i == len(texts):
+                flat, offsets = self.encode(waiting)
+                ids.append(flat.astype(np.int32))
+                counts.append(np.diff(offsets))
+                waiting, size = [], 0
+        offsets = np.cumsum(np.concatenate([[0], *counts]))
+        flat = np.concatenate([np.zeros(0, np.int32), *ids])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+
 
 def load_tokenizer(path: str) -> Tokenizer:
     """Read a ``tokenizer.json`` on the machine that plans the job."""
@@ -233,10 +255,7 @@ class Codec:
         @F.arrow_udf("array<int>")
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                flat, offsets = shared.value.encode(batch.to_pylist())
-                yield pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.array(flat, pa.int32())
-                )
+                yield shared.value.encode_array(batch)
 
         return ids(text)
 
