@@ -19,16 +19,18 @@ def boilerplate(
 ) -> DataFrame:
     """Per host, the digests of the lines on more than ``max_ratio`` of its pages.
 
-    Lines on fewer than ``min_pages`` pages are never boilerplate.  A host has at most
-    its mean lines per page divided by ``max_ratio`` such lines, however many pages
-    it has.  Blank lines are not counted.
+    Pages with equal texts count as one, so a page that was copied many times does not turn
+    its own lines into boilerplate.  Lines on fewer than ``min_pages`` pages are never
+    boilerplate.  A host has at most its mean lines per page divided by ``max_ratio`` such
+    lines, however many pages it has.  Blank lines are not counted.
     """
-    host = F.col(host_col).alias("host")
-    lines = F.array_distinct(F.split(text_col, "\n"))
-    total = docs.groupBy(host).agg(F.count("*").alias("total"))
+    host, page = F.col(host_col).alias("host"), _digest(F.col(text_col)).alias("page")
+    lines = F.filter(F.array_distinct(F.split(text_col, "\n")), lambda x: x.rlike("[^ \\t-\\r]"))
+    total = docs.select(host, page).distinct().groupBy("host").agg(F.count("*").alias("total"))
     pages = (
-        docs.select(host, F.explode(lines).alias("line")).where("line RLIKE '[^ \\\\t-\\\\r]'")
-        .groupBy("host", _digest(F.col("line")).alias("line")).agg(F.count("*").alias("pages"))
+        docs.select(host, page, F.transform(lines, _digest).alias("lines")).dropDuplicates(["host", "page"])
+        .select("host", F.explode("lines").alias("line"))
+        .groupBy("host", "line").agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     often = pages.join(total.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h")))
