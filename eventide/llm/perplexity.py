@@ -264,13 +264,14 @@ BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 def judge(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", keep_text: bool = True,
-    fence: float = 3.0, least_margin: float = 0.15,
+    fence: float = 3.0, least_margin: float = 0.7,
 ) -> DataFrame:
     """Add the rule counts, ``log_perplexity``, ``base_failed`` and ``kept`` to all rows.
 
     Short and repetitive texts fail the base rules.  Of the others, those are kept
-    whose log-perplexity lies within ``fence`` interquartile ranges, and at least within
-    ``least_margin``, of their language's middle half.  Rows without a language form
+    whose log-perplexity lies within ``fence`` interquartile ranges, or within
+    ``least_margin`` (0.7 is a factor of two), of their language's middle half.  Texts with
+    passages in another language, names or codes lie well inside.  Rows without a language form
     one of their own.  Columns of the same names are replaced.  The judged rows
     are written once to the checkpoint folder, without the text if ``keep_text`` is
     false.

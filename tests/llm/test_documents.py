@@ -113,8 +113,10 @@ def test_rule_counts():
 def test_perplexity_rejects_only_outliers(spark, odd_docs):
     rows = [(i, sentence(i, 120), "en", "s", 0) for i in range(200)]
     rows += [(900, " ".join("".join(random.Random(i).choices("qzxjvkwQZ", k=6)) for i in range(90)), "en", "s", 0)]
+    # an ordinary text with some foreign words and codes in it
+    rows += [(200, sentence(200, 90) + " Übergröße für Äpfel 7f3a9c0e Žluťoučký kůň 4417-0032", "en", "s", 0)]
     judged = {r["doc_id"]: r for r in perplexity.judge(spark.createDataFrame(rows, DOCS)).collect()}
-    assert sum(judged[i]["kept"] for i in range(200)) >= 198 and not judged[900]["kept"]
+    assert all(judged[i]["kept"] for i in range(201)) and not judged[900]["kept"]
     odd = perplexity.judge(odd_docs)
     assert odd.count() == odd_docs.count() and odd.where("kept AND n_words < 50").count() == 0
     assert perplexity.judge(odd_docs.limit(0)).count() == 0
@@ -137,6 +139,13 @@ def test_boilerplate_lines(spark):
     assert out[100]["text"] == menu and out[101]["text"] is None and out[102]["text"] == ""
 
 
+def test_copied_pages_keep_their_lines(spark):
+    copied = "first line\nsecond line\nthird line"
+    rows = [(i, copied if i % 2 else f"Home | About\nstory {i}", "en", "a", 0) for i in range(40)]
+    out = lines.drop_boilerplate(spark.createDataFrame(rows, DOCS), max_ratio=0.5).collect()
+    assert all(r["text"] == (copied if r["doc_id"] % 2 else f"story {r['doc_id']}") for r in out)
+
+
 def test_secret_forms_and_random_strings(spark):
     # invented credentials
     key = "".join(random.Random(3).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
