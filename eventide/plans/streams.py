@@ -22,6 +22,7 @@ from eventide.streaming import jobs
 from eventide.streaming.late import late_counts_handler, read_late_counts
 
 BEFORE_MS, AFTER_MS, LONG_DELAY_MS = -5_000, 10_000, 3 * 86_400_000
+TTL_MS = 10_000
 
 
 def finish(query) -> None:
@@ -117,3 +118,37 @@ def stream_running_visit_count(spark: SparkSession, folder: str) -> DataFrame:
     totals = jobs.running_totals_stream(log, "user_id", "ts_ms")
     finish(jobs.start_append(totals, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out").select("seq", F.col("key").alias("user_id"), "cnt")
+
+
+def stream_count_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """At every second click of a user, the count over the user's last ten clicks."""
+    run = run_folder(spark, "stream_count_window_counts")
+    log = stream_table(spark, folder, "click_log").where(F.col("user_id").isNotNull())
+    totals = jobs.running_totals_stream(log, "user_id", "ts_ms").where("cnt % 2 = 0")
+    windows = totals.select("seq", F.col("key").alias("user_id"), F.col("cnt").alias("k"),
+                            F.least("cnt", F.lit(10)).cast("long").alias("cnt"))
+    finish(jobs.start_append(windows, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_latest_event_with_ttl(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed click with its user's latest earlier click, if that arrived
+    less than 10 s before."""
+    run = run_folder(spark, "stream_latest_event_with_ttl")
+    log = stream_table(spark, folder, "click_log").where(F.col("user_id").isNotNull())
+    found = jobs.latest_with_expiry_stream(log, TTL_MS, LONG_DELAY_MS)
+    finish(jobs.start_append(found, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out")
+
+
+# --- Reference SQL (DuckDB dialect) -------------------------------------------
+
+LIVE_EVENT_BEFORE_EACH_CLICK_SQL = """
+SELECT seq, user_id, CASE WHEN live THEN before.seq END AS live_seq,
+       CASE WHEN live THEN before.url END AS live_url, CASE WHEN live THEN before.ts_ms END AS live_ts_ms
+FROM (SELECT *, arrival_ts < before.arrival_ts + INTERVAL 10 SECOND AS live
+      FROM (SELECT seq, user_id, arrival_ts,
+                   lag({'seq': seq, 'url': url, 'ts_ms': ts_ms, 'arrival_ts': arrival_ts})
+                       OVER (PARTITION BY user_id ORDER BY seq) AS before
+            FROM click_log WHERE user_id IS NOT NULL))
+"""

@@ -305,6 +305,69 @@ def running_totals_stream(stream: DataFrame, key: str, value: str, seq: str = "s
         "append", "None")
 
 
+class LatestWithExpiry(StatefulProcessor):
+    """Per key: look up the latest row before each row in ``seq`` order, unless it has
+    expired, then store the row in its place.
+
+    An entry expires ``ttl_us`` after its own arrival, to the microsecond.  The look-up checks
+    this itself; an event-time timer drops entries of keys that do not return.
+    """
+
+    FIELDS = ["seq", "url", "ts_ms", "arrival_us"]
+
+    def __init__(self, ttl_us: int):
+        self.ttl = ttl_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.latest = handle.getValueState(
+            "latest", "seq bigint, url string, ts_ms bigint, arrival_us bigint")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", ignore_index=True)
+        batch = batch.astype({"seq": "Int64", "url": object, "ts_ms": "Int64", "arrival_us": "Int64"})
+        found = batch[self.FIELDS].shift(1)
+        if self.latest.exists():
+            for field, value in zip(self.FIELDS, self.latest.get()):
+                found.loc[0, field] = value
+        live = (batch["arrival_us"] < found["arrival_us"] + self.ttl).fillna(False).astype(bool)
+        found = found.where(live)
+        last = tuple(None if pd.isna(v) else v for v in batch[self.FIELDS].iloc[-1].tolist())
+        self.latest.update(last)
+        if last[3] is not None:
+            self.handle.registerTimer((last[3] + self.ttl) // 1000 + 1)
+        yield pd.DataFrame({
+            "seq": batch["seq"], "user_id": key[0], "live_seq": found["seq"],
+            "live_url": found["url"].where(live, None), "live_ts_ms": found["ts_ms"]})
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.latest.exists():
+            arrival_us = self.latest.get()[3]
+            if arrival_us is not None and arrival_us + self.ttl <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
+                self.latest.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def latest_with_expiry_stream(clicks: DataFrame, ttl_ms: int, delay_ms: int) -> DataFrame:
+    """Each click with its user's latest earlier click that had not expired on its arrival.
+
+    ``seq`` should grow from batch to batch.  Clicks that arrive over ``delay_ms`` behind
+    the newest one are dropped, and expired entries leave the store after as long.
+    """
+    use_rocksdb_state(clicks.sparkSession)
+    rows = clicks.select("user_id", "seq", "url", "ts_ms", "arrival_ts",
+                         F.unix_micros("arrival_ts").alias("arrival_us"))
+    return rows.withWatermark("arrival_ts", f"{delay_ms} milliseconds").groupBy("user_id") \
+        .transformWithStateInPandas(
+            LatestWithExpiry(ttl_ms * 1000),
+            "seq bigint, user_id string, live_seq bigint, live_url string, live_ts_ms bigint",
+            "append", "EventTime")
+
+
 class FollowUps(StatefulProcessor):
     """Echo every row as an ``arrival`` and arm an event-time timer
     ``after_ms`` past the watermark in force when the row's batch ran; when

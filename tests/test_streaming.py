@@ -6,13 +6,16 @@ The clicks, text lines and payments here are made up for the tests.
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import reconcile
 from eventide.operators.state import periodic_count
 from eventide.operators.words import word_count
+from eventide.plans import streams, windows
 from eventide.plans.streams import finish
 from eventide.streaming import jobs
+from tests.oracle import assert_same
 
 CLICK = "seq long, user_id string, url string, ts_ms long"
 END = 4_102_444_800_000
@@ -352,3 +355,31 @@ def test_followup_timers_fire_after_the_watermark(spark):
     assert arrivals == [1, 2, 3, 4, 5]
     # The second batch ran under watermark 12000 - 2000; both users armed one merged timer.
     assert followups == [("u1", 15_000), ("u2", 15_000)]
+
+
+def test_entries_expire_by_arrival_across_restart(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    src, schema = os.path.join(root, "in"), "seq long, user_id string, url string, ts_ms long, at double"
+    rows = [(1, "a", "./x", 5, 0.0), (2, "a", None, None, 9.999999), (3, "b", "./y", 1, 10.0), (4, "a", "./z", 7, 19.999999),
+            (5, "b", "./y", 1, 19.5), (6, "a", "./x", 8, 20.0), (7, "b", "./w", 3, 400_000.0), (8, "b", "./w", 3, 400_001.0)]
+
+    def start():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        clicks = stream.withColumn("arrival_ts", F.timestamp_micros((F.round(F.col("at") * 1e6) + F.lit(10**15)).cast("long")))
+        found = jobs.latest_with_expiry_stream(clicks, 10_000, 60_000)
+        return jobs.start_append(found, f"{root}/out", f"{root}/ckpt")
+
+    for name, part in (("a", rows[:3]), ("b", rows[3:6]), ("c", rows[6:7]), ("d", rows[7:])):
+        _drop(spark, part, schema, src, name)
+        finish(start())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [(1, "a", None, None, None), (2, "a", 1, "./x", 5), (3, "b", None, None, None), (4, "a", None, None, None),
+                   (5, "b", 3, "./y", 1), (6, "a", 4, "./z", 7), (7, "b", None, None, None), (8, "b", 7, "./w", 3)]
+
+
+@pytest.mark.parametrize("job, sql", [
+    (streams.stream_count_window_counts, windows.COUNT_WINDOW_COUNTS_SQL),
+    (streams.stream_latest_event_with_ttl, streams.LIVE_EVENT_BEFORE_EACH_CLICK_SQL),
+])
+def test_click_streams_match_sql(spark, odd, job, sql):
+    assert assert_same(job(spark, odd), odd, sql) > 0
