@@ -1,10 +1,9 @@
 """Quality rules: counts of a text's parts, and bands of n-gram perplexity per language.
 
 Spark counts the character 4-grams of every document and turns the counts into a
-modified Kneser-Ney model per language.  Executors score texts against two sorted
-arrays, n-gram hashes and log-probabilities.  A hash has 22 bits, so the arrays hold at
-most four million entries whatever the corpus; n-grams that share a hash share the mean of
-their probabilities, weighted by their counts.
+modified Kneser-Ney model per language.  The model keeps every n-gram of the corpus, so it
+grows with it.  Executors score texts against two sorted arrays, n-gram hashes and
+log-probabilities; a model too large for memory is taken in blocks.
 
 A document is rejected if its log-perplexity lies far outside the middle half of its
 language: the bands follow each language's own texts and leave ordinary ones alone.
@@ -12,13 +11,13 @@ language: the bands follow each language's own texts and leave ordinary ones alo
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,6 @@ from eventide.session import materialize
 ORDER = 4
 #: Bits of one character in a packed n-gram; later code points are folded into them.
 SYMBOL_BITS = 15
-HASH_BITS = 22
 SYMBOLS_AT_ONCE = 1 << 21
 
 RULE_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -138,7 +136,7 @@ def discounts(counts: DataFrame) -> list[float]:
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
-    """``lang``, ``gram``, ``n`` and the smoothed probability ``p`` of each n-gram's end.
+    """``lang``, ``gram`` and the smoothed probability ``p`` of each n-gram's end.
 
     Below the highest order an n-gram counts as often as different characters precede
     it.  The lowest order is mixed with an even distribution over characters.
@@ -155,7 +153,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         # as many rows as one context has next characters
         context = "lang, shiftright(gram, {})".format(SYMBOL_BITS)
         model = table.withColumn("off", off).selectExpr(
-            "lang", "gram", "n",
+            "lang", "gram",
             f"(n - off) / sum(n) OVER (PARTITION BY {context}) AS own",
             f"sum(off) OVER (PARTITION BY {context}) / sum(n) OVER (PARTITION BY {context}) AS rest",
         )
@@ -166,105 +164,122 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
             below = lower.select(F.col("lang").alias("l"), F.col("gram").alias("g"), F.col("p").alias("q"))
             same = F.col("lang").eqNullSafe(F.col("l")) & (F.expr(f"gram & {mask}L") == F.col("g"))
             model = model.join(below, same).withColumn("p", F.expr("own + rest * q"))
-        lower = model.select("lang", "gram", "n", "p")
+        lower = model.select("lang", "gram", "p")
     return lower
 
 
 def hashed(lang: str | None, grams: np.ndarray) -> np.ndarray:
-    """The 22-bit hash of packed n-grams of one language."""
-    seed = np.uint64(zlib.crc32((lang or "").encode()) << 20)
-    mixed = (grams.view(np.uint64) ^ seed) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+    """A 64-bit hash of packed n-grams of one language, evenly spread over all longs."""
+    mixed = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) + np.uint64(xxhash.xxh64_intdigest("\0" if lang is None else lang))
+    mixed = mixed * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+
+
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The model of all documents as a stored table, sorted by ``key``: n-gram hash and ``log_p``."""
+
+    @F.arrow_udf("long")
+    def key(lang: pa.Array, gram: pa.Array) -> pa.Array:
+        names, grams = np.array(lang.to_pylist(), object), gram.to_numpy()
+        out = np.zeros(len(grams), np.int64)
+        for name in set(names):
+            own = names == name
+            out[own] = hashed(name, grams[own])
+        return pa.array(out)
+
+    probabilities = kneser_ney(materialize(count_ngrams(docs, text_col, lang_col), "ngrams"))
+    log_p = F.log("p").cast("float").alias("log_p")
+    return materialize(probabilities.select(key("lang", "gram").alias("key"), log_p).sort("key"), "model")
 
 
 @dataclass
-class Model:
-    """Sorted n-gram hashes and the log-probability of each."""
+class Block:
+    """The model's entries with hashes from ``first`` to ``last``, as sorted arrays."""
 
+    first: int
+    last: int
     keys: np.ndarray
     log_p: np.ndarray
+    unknown: float
 
-    def score(self, lang: str | None, texts: list[str]) -> np.ndarray:
-        """The mean negative log-probability of each text's characters.
+    def nats(self, lang: str | None, texts: list[str]) -> np.ndarray:
+        """The negative log-probability of each text's n-grams in this block.
 
         N-grams that the model lacks count with its smallest probability.
         """
         grams, lengths = packed_ngrams(texts)
         keys = hashed(lang, grams)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        log_p = np.where(self.keys[at] == keys, self.log_p[at], self.log_p.min())
-        starts = np.r_[0, np.cumsum(lengths)[:-1]]
-        return -np.add.reduceat(log_p, starts, dtype=np.float64) / lengths
-
-
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Count all documents and fold the model into its sorted arrays."""
-
-    @F.arrow_udf("int")
-    def slot(lang: pa.Array, gram: pa.Array) -> pa.Array:
-        names, grams = np.array(lang.to_pylist(), object), gram.to_numpy()
-        out = np.zeros(len(grams), np.int32)
-        for name in set(names):
-            own = names == name
-            out[own] = hashed(name, grams[own])
-        return pa.array(out)
+        log_p = np.full(len(keys), self.unknown, np.float32)
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            log_p = np.where(self.keys[at] == keys, self.log_p[at], log_p)
+        log_p[(keys < self.first) | (keys > self.last)] = 0
+        return -np.add.reduceat(log_p, np.r_[0, np.cumsum(lengths)[:-1]], dtype=np.float64)
 
-    probabilities = kneser_ney(materialize(count_ngrams(docs, text_col, lang_col), "ngrams"))
-    folded = probabilities.groupBy(slot("lang", "gram").alias("slot")).agg(
-        F.log(F.sum(F.col("n") * F.col("p")) / F.sum("n")).cast("float").alias("log_p")
-    )
-    arrays = folded.toArrow().sort_by("slot")
-    if not len(arrays):  # no text at all: nothing will be scored
-        return Model(np.array([-1], np.int32), np.array([-1.0], np.float32))
-    return Model(arrays["slot"].to_numpy(), arrays["log_p"].to_numpy())
 
+def blocks(model: DataFrame, entries_at_once: int) -> Iterator[Block]:
+    """Read a stored model in ranges of hashes that hold about ``entries_at_once`` each."""
+    entries, unknown = model.agg(F.count("*"), F.min("log_p")).first()
+    n = max(1, -(-entries // entries_at_once))
+    edges = [(i << 64) // n - (1 << 63) for i in range(n + 1)]
+    for first, end in zip(edges, edges[1:]):
+        own = model.where(F.col("key").between(first, end - 1)).toArrow().sort_by("key")
+        yield Block(first, end - 1, own["key"].to_numpy(), own["log_p"].to_numpy(), unknown or 0.0)
 
-def log_perplexity(model: Model, docs: DataFrame, text: str = "text", lang: str = "lang") -> Column:
-    """The log-perplexity per character of each text; null for null and empty texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def parts(text: str) -> list[str]:
-        return [text[i : i + SYMBOLS_AT_ONCE] for i in range(0, len(text), SYMBOLS_AT_ONCE)]
+def nats(block: Block, docs: DataFrame, text: str = "text", lang: str = "lang") -> Column:
+    """``Block.nats`` of each text, a few megabytes at a time; zero for null and empty texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(block)
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, langs in batches:
-            out, waiting, size = np.full(len(texts), np.nan), defaultdict(list), defaultdict(int)
+            out, waiting, size = np.zeros(len(texts)), defaultdict(list), defaultdict(int)
 
             def settle(lang: str | None) -> None:
-                rows, values = zip(*waiting.pop(lang))
+                rows, parts = zip(*waiting.pop(lang))
                 size[lang] = 0
-                if len(rows) == 1:  # a very long text is scored in parts
-                    pieces = parts(values[0])
-                    scores = [shared.value.score(lang, [p])[0] for p in pieces]
-                    out[rows[0]] = np.average(scores, weights=[len(p) for p in pieces])
-                else:
-                    out[list(rows)] = shared.value.score(lang, list(values))
+                np.add.at(out, list(rows), shared.value.nats(lang, list(parts)))
 
             for i, (value, name) in enumerate(zip(texts, langs.to_pylist())):
-                value = value.as_py()
-                if not value:
-                    continue
-                if len(value) > SYMBOLS_AT_ONCE and waiting[name]:
-                    settle(name)
-                waiting[name].append((i, value))
-                size[name] += len(value)
-                if size[name] >= SYMBOLS_AT_ONCE:
-                    settle(name)
-            for name in [k for k, v in waiting.items() if v]:
+                value = value.as_py() or ""
+                for begin in range(0, len(value), SYMBOLS_AT_ONCE):
+                    waiting[name].append((i, value[begin : begin + SYMBOLS_AT_ONCE]))
+                    size[name] += len(waiting[name][-1][1])
+                    if size[name] >= SYMBOLS_AT_ONCE:
+                        settle(name)
+            for name in list(waiting):
                 settle(name)
-            yield pa.array(out, from_pandas=True)
+            yield pa.array(out)
 
     return scored(text, lang)
 
 
+def with_log_perplexity(
+    docs: DataFrame, model: DataFrame, text_col: str = "text", lang_col: str = "lang",
+    entries_at_once: int = 1 << 24,
+) -> DataFrame:
+    """Add ``log_perplexity`` per character; null for null and empty texts.
+
+    A model above ``entries_at_once`` n-grams (12 bytes each) takes several passes over the
+    texts, each with one block of it in memory and its sums stored for the next.
+    """
+    total = F.lit(0.0)
+    for i, block in enumerate(blocks(model, entries_at_once)):
+        if i:
+            docs, total = materialize(docs.withColumn("_nats", total), "scored"), F.col("_nats")
+        total = total + nats(block, docs, text_col, lang_col)
+    length = F.length(text_col)
+    return docs.withColumn("log_perplexity", F.when(length > 0, total / length)).drop("_nats")
+
+
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 
 def judge(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", keep_text: bool = True,
-    fence: float = 3.0, least_margin: float = 0.7,
+    fence: float = 3.0, least_margin: float = 0.7, entries_at_once: int = 1 << 24,
 ) -> DataFrame:
     """Add the rule counts, ``log_perplexity``, ``base_failed`` and ``kept`` to all rows.
 
@@ -277,10 +292,8 @@ def judge(
     false.
     """
     model = train(docs, text_col, lang_col)
-    rows = docs.withColumns(
-        {"_counts": with_rule_counts(text_col),
-         "log_perplexity": log_perplexity(model, docs, text_col, lang_col)}
-    )
+    rows = with_log_perplexity(docs, model, text_col, lang_col, entries_at_once)
+    rows = rows.withColumn("_counts", with_rule_counts(text_col))
     names = [f.split()[0] for f in RULE_FIELDS.split(", ")]
     rows = rows.withColumns({n: F.col(f"_counts.{n}") for n in names}).drop("_counts")
     rows = rows.withColumn("base_failed", F.expr(BASE_FAILED))

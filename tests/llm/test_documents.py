@@ -122,6 +122,18 @@ def test_perplexity_rejects_only_outliers(spark, odd_docs):
     assert perplexity.judge(odd_docs.limit(0)).count() == 0
 
 
+def test_a_model_in_blocks_scores_like_a_whole_one(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(perplexity, "SYMBOLS_AT_ONCE", 5000)
+    model = perplexity.train(odd_docs)
+    whole, parts = (
+        sorted((r["doc_id"] or 0, r["text"] or "", r["log_perplexity"] or 0.0)
+               for r in perplexity.with_log_perplexity(odd_docs, model, entries_at_once=n).collect())
+        for n in (1 << 24, max(1, model.count() // 3))
+    )
+    assert [w[:2] for w in whole] == [p[:2] for p in parts]
+    assert [w[2] for w in whole] == pytest.approx([p[2] for p in parts]) and max(w[2] for w in whole) > 0
+
+
 def test_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([(sentence(i, 50), "en") for i in range(20)], "text string, lang string")
     model = perplexity.kneser_ney(perplexity.count_ngrams(docs))
