@@ -140,6 +140,12 @@ FROM (SELECT * FROM t WHERE tier = 'late') l
 LEFT JOIN ot ON ot.url = l.url AND ot.window_start = l.window_start
 """
 
+CORRECTED_COUNTS_SQL = f"""
+SELECT url, window_start, w_end AS window_end, count(*) FILTER (WHERE tier = 'on_time') AS close_cnt,
+       count(*) AS cnt, max(seq) FILTER (WHERE tier = 'late') AS last_late_seq
+FROM ({_TRACE}) WHERE tier <> 'too_late' GROUP BY ALL
+"""
+
 EVENT_TIME_FOLLOWUPS_SQL = f"""
 SELECT 'arrival' AS kind, user_id, ts_ms AS at_ms, seq FROM ({_TRACE})
 UNION ALL

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from eventide.functions.text import event_record
 from eventide.functions.time import ms_to_ts, utc_hour_folder
 from eventide.session import run_folder
+from eventide.plans.common import VALID_CLICK
 from eventide.sinks.files import one_line, read_text_buckets
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import jobs
-from eventide.streaming.late import late_counts_handler, read_late_counts
+from eventide.streaming.late import (
+    corrected_counts_handler, late_counts_handler, read_corrected_counts, read_late_counts,
+)
 
 BEFORE_MS, AFTER_MS, LONG_DELAY_MS = -5_000, 10_000, 3 * 86_400_000
 TTL_MS = 10_000
@@ -141,8 +144,30 @@ def stream_latest_event_with_ttl(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+def stream_count_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per URL and 10 s window, corrected for late clicks; too-late ones go to a side table."""
+    run = run_folder(spark, "stream_count_with_lateness")
+    log = stream_table(spark, folder, "click_log").where(VALID_CLICK).select("seq", "user_id", "url", "ts_ms")
+    handler = corrected_counts_handler(f"{run}/tables", "url", 10_000, 2_000, 60_000)
+    finish(jobs.start_batches(log, f"{run}/checkpoint", handler, mode="append"))
+    return read_corrected_counts(spark, f"{run}/tables", "url", 10_000)
+
+
+def stream_deduplicated_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """A table that holds every click of the at-least-once log once."""
+    run = run_folder(spark, "stream_deduplicated_clicks")
+    log = stream_table(spark, folder, "click_log").where(VALID_CLICK)
+    finish(jobs.start_deduplicated_clicks(log, f"{run}/clicks", f"{run}/checkpoint"))
+    table = spark.read.schema(jobs.CLICK_TABLE).parquet(f"{run}/clicks")
+    return table.select("seq", "user_id", "url", "ts_ms")
+
+
 # --- Reference SQL (DuckDB dialect) -------------------------------------------
 
+DEDUPLICATED_CLICKS_SQL = f"""
+SELECT min(seq) AS seq, user_id, url, ts_ms FROM click_log WHERE {VALID_CLICK} GROUP BY ALL
+"""
+
 LIVE_EVENT_BEFORE_EACH_CLICK_SQL = """
 SELECT seq, user_id, CASE WHEN live THEN before.seq END AS live_seq,
        CASE WHEN live THEN before.url END AS live_url, CASE WHEN live THEN before.ts_ms END AS live_ts_ms

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 
 from eventide.functions.text import parse_click_line, space_tokens
-from eventide.functions.time import floor_to, ms_to_ts
+from eventide.functions.time import DAY_MS, floor_to, ms_to_ts
 from eventide.operators.joins import rules_in_force
 from eventide.operators.ranking import top_n_from_counts
 from eventide.operators.windows import duration, session_window_count
@@ -409,6 +409,22 @@ def followups_stream(clicks: DataFrame, after_ms: int) -> DataFrame:
         "EventTime")
 
 
+def clock_followups_stream(clicks: DataFrame, after_ms: int, slack_ms: int = 0) -> DataFrame:
+    """Each click as an ``arrival``, and one ``followup`` per user and time ``after_ms`` after it.
+
+    ``arrival_ts`` is the clock.  A follow-up waits in a streaming aggregation, which merges equal
+    ones and releases them once the clock has passed their time by ``slack_ms``; clicks
+    that arrive out of order by more than that ask for none.
+    """
+    at = clicks.select("user_id", "seq", F.unix_millis("arrival_ts").alias("at_ms"))
+    due = at.select("user_id", ms_to_ts(F.col("at_ms") + after_ms).alias("due"))
+    waiting = due.withWatermark("due", duration(after_ms + slack_ms)).groupBy("user_id", "due")
+    followups = waiting.agg(F.count(F.lit(1)).alias("requests")).select(
+        F.lit("followup").alias("kind"), "user_id", F.unix_millis("due").alias("at_ms"),
+        F.lit(None).cast("long").alias("seq"))
+    return at.select(F.lit("arrival").alias("kind"), "user_id", "at_ms", "seq").unionByName(followups)
+
+
 class PreviousAction(StatefulProcessor):
     """Per user: each action with the action just before it in ``seq`` order.
     Only the last action is kept in state, however long the history.  An action that
@@ -531,6 +547,34 @@ def start_line_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint:
     return start_batches(parsed, checkpoint, merge, mode="append", trigger=trigger)
 
 
+CLICK_TABLE = "seq long, user_id string, url string, ts_ms long, batch_id int, day long"
+
+
+def start_deduplicated_clicks(clicks: DataFrame, path: str, checkpoint: str,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Append every click once to the table at ``path``, however often it is delivered.
+
+    Deliveries agree in user, URL and time; the one with the least ``seq`` of the first batch
+    stays.  The table is its own memory: a batch is compared with earlier ones on the days
+    that it touches, so no state grows beside it.
+    """
+    click = ["user_id", "url", "ts_ms", "day"]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("day", floor_to("ts_ms", DAY_MS)).persist()
+        fresh = batch.groupBy(*click).agg(F.min("seq").alias("seq"))
+        if batch_id:
+            first, last = batch.agg(F.min("day"), F.max("day")).first()
+            earlier = batch.sparkSession.read.schema(CLICK_TABLE).parquet(path).where(
+                (F.col("batch_id") < batch_id) & F.col("day").between(F.lit(first), F.lit(last)))
+            fresh = fresh.join(earlier.select(click), click, "left_anti")
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    return start_batches(clicks.select("seq", "user_id", "url", "ts_ms"), checkpoint, append,
+                         mode="append", trigger=trigger)
+
+
 # -- Sinks with checkpoints ------------------------------------------------------
 
 def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
@@ -558,10 +602,10 @@ def start_batches(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, i
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
-                order: Sequence[str] = ("batch_id",)) -> DataFrame:
+                order: Sequence[str] = ("batch_id",), schema: str | None = None) -> DataFrame:
     """The upserted table: per key, the row from the latest batch (and latest
     ``order`` within it) written by :func:`write_batch_partition`."""
-    rows = spark.read.parquet(path)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     cols = [c for c in rows.columns if c not in keys]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("__row"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import reconcile
 from eventide.operators.state import periodic_count
 from eventide.operators.words import word_count
-from eventide.plans import streams, windows
+from eventide.plans import lateness, streams, windows
+from eventide.plans.common import VALID_CLICK
 from eventide.plans.streams import finish
 from eventide.streaming import jobs
 from tests.oracle import assert_same
@@ -377,7 +378,47 @@ def test_entries_expire_by_arrival_across_restart(spark):
                    (5, "b", 3, "./y", 1), (6, "a", 4, "./z", 7), (7, "b", None, None, None), (8, "b", 7, "./w", 3)]
 
 
+@pytest.mark.parametrize("cuts", [[], [8_000, 9_000, 20_000]])
+def test_click_batches_change_no_count_and_repeat_no_click(spark, odd, tmp_path, cuts):
+    """The stored clicks in one or several micro-batches, the query restarted for each."""
+    from eventide.streaming.late import corrected_counts_handler, read_corrected_counts
+    log = spark.read.parquet(f"{odd}/click_log.parquet").select("seq", "user_id", "url", "ts_ms").where(VALID_CLICK)
+    ranks = [r["seq"] for r in log.select("seq").orderBy("seq").collect()]
+    bounds = [ranks[0], *(ranks[c] for c in cuts), ranks[-1] + 1]
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    handler = corrected_counts_handler(f"{out}/late", "url", 10_000, 2_000, 60_000)
+    for i, (first, end) in enumerate(zip(bounds, bounds[1:])):
+        log.where(F.col("seq").between(first, end - 1)).coalesce(1).write.parquet(f"{src}/b{i}")
+        stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(src)
+        finish(jobs.start_batches(stream, f"{out}/ckpt-late", handler, mode="append"))
+        finish(jobs.start_deduplicated_clicks(stream, f"{out}/clicks", f"{out}/ckpt-clicks"))
+    assert assert_same(read_corrected_counts(spark, f"{out}/late", "url", 10_000), odd, lateness.CORRECTED_COUNTS_SQL) > 0
+    once = spark.read.schema(jobs.CLICK_TABLE).parquet(f"{out}/clicks").select("seq", "user_id", "url", "ts_ms")
+    assert assert_same(once, odd, streams.DEDUPLICATED_CLICKS_SQL) > 0
+    late = spark.read.parquet(f"{out}/late/too_late").select("seq", "user_id", "url", "ts_ms")
+    assert assert_same(late, odd, lateness.LATE_ROWS_SIDE_OUTPUT_SQL) > 0
+
+
+def test_followups_wait_for_the_clock(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    schema = "seq long, user_id string, at long"
+    # Made-up arrivals in ms; users ask twice for the same time within and across batches.
+    batches = [[(1, "a", 1000), (2, "a", 1000), (3, "b", 3000)], [(4, "b", 3000), (5, "a", 7000)], [(6, "c", 9000)]]
+    sent = []
+    for i, rows in enumerate(batches):
+        _drop(spark, rows, schema, src, f"b{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        clicks = stream.withColumn("arrival_ts", F.timestamp_millis("at"))
+        finish(jobs.start_append(jobs.clock_followups_stream(clicks, 5_000), f"{out}/rows", f"{out}/ckpt"))
+        got = spark.read.parquet(f"{out}/rows").where("kind = 'followup'").collect()
+        sent.append(sorted((r["user_id"], r["at_ms"]) for r in got))
+    assert sent == [[], [("a", 6000)], [("a", 6000), ("b", 8000)]]
+    assert spark.read.parquet(f"{out}/rows").where("kind = 'arrival'").count() == 6
+
+
 @pytest.mark.parametrize("job, sql", [
+    (streams.stream_count_with_lateness, lateness.CORRECTED_COUNTS_SQL),
+    (streams.stream_deduplicated_clicks, streams.DEDUPLICATED_CLICKS_SQL),
     (streams.stream_count_window_counts, windows.COUNT_WINDOW_COUNTS_SQL),
     (streams.stream_latest_event_with_ttl, streams.LIVE_EVENT_BEFORE_EACH_CLICK_SQL),
 ])
