@@ -10,6 +10,7 @@ resumes where the last run stopped.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from eventide.plans.common import VALID_CLICK
 from eventide.sinks.files import one_line, read_text_buckets
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import jobs
+from eventide.streaming.fired import WINDOW_COLUMNS, FiredWindows
 from eventide.streaming.late import (
     corrected_counts_handler, late_counts_handler, read_corrected_counts, read_late_counts,
 )
@@ -162,6 +164,24 @@ def stream_deduplicated_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("seq", "user_id", "url", "ts_ms")
 
 
+VISIT_SCHEMA = "seq long, user_id string, ts_ms long"
+ACTIVITY_SCHEMA = "user_id string, window_start long, window_end long, cnt long, fired_wm long"
+
+
+def count_window(clicks: pd.DataFrame) -> pd.DataFrame:
+    """One row with the number of a user's clicks in a window."""
+    return clicks[["user_id", *WINDOW_COLUMNS]].iloc[:1].assign(cnt=len(clicks))
+
+
+def stream_watermark_window_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per user and 10 s window, reported when it fires, with the watermark at that moment."""
+    run = run_folder(spark, "stream_watermark_window_activity")
+    log = stream_table(spark, folder, "click_log").where(VALID_CLICK).select("seq", "user_id", "ts_ms")
+    windows = FiredWindows(f"{run}/tables", ["user_id"], 10_000, 2_000, count_window, ACTIVITY_SCHEMA)
+    finish(jobs.start_batches(log, f"{run}/checkpoint", windows.handle, mode="append"))
+    return windows.read(spark, VISIT_SCHEMA)
+
+
 # --- Reference SQL (DuckDB dialect) -------------------------------------------
 
 DEDUPLICATED_CLICKS_SQL = f"""

@@ -27,7 +27,7 @@ from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE, tier, with_wate
 from eventide.streaming.jobs import read_latest, write_batch_partition
 
 
-def _previous_watermark(spark: SparkSession, path: str, batch_id: int):
+def previous_watermark(spark: SparkSession, path: str, batch_id: int):
     if batch_id == 0:
         return None
     return spark.read.parquet(f"{path}/watermark/batch_id={batch_id - 1}").first()["wm"]
@@ -38,7 +38,7 @@ def late_counts_handler(path: str, size_ms: int, delay_ms: int, lateness_ms: int
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        wm_prev = _previous_watermark(spark, path, batch_id)
+        wm_prev = previous_watermark(spark, path, batch_id)
         parsed = batch.select("line_id", "line", parse_click_line("line").alias("p")).select(
             "line_id", "line", "p.*").persist()
         try:
@@ -96,7 +96,7 @@ def corrected_counts_handler(path: str, key: str, size_ms: int, delay_ms: int, l
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _previous_watermark(spark, path, batch_id)
+        before = previous_watermark(spark, path, batch_id)
         batch = batch.persist()
         start = floor_to("ts_ms", size_ms)
         wm = F.greatest("wm", F.lit(before).cast("long"))

@@ -16,6 +16,7 @@ from eventide.plans import lateness, streams, windows
 from eventide.plans.common import VALID_CLICK
 from eventide.plans.streams import finish
 from eventide.streaming import jobs
+from eventide.streaming.fired import FiredWindows
 from tests.oracle import assert_same
 
 CLICK = "seq long, user_id string, url string, ts_ms long"
@@ -387,12 +388,17 @@ def test_click_batches_change_no_count_and_repeat_no_click(spark, odd, tmp_path,
     bounds = [ranks[0], *(ranks[c] for c in cuts), ranks[-1] + 1]
     src, out = str(tmp_path / "in"), str(tmp_path / "out")
     handler = corrected_counts_handler(f"{out}/late", "url", 10_000, 2_000, 60_000)
+    fired = FiredWindows(f"{out}/fired", ["user_id"], 10_000, 2_000, streams.count_window, streams.ACTIVITY_SCHEMA)
     for i, (first, end) in enumerate(zip(bounds, bounds[1:])):
         log.where(F.col("seq").between(first, end - 1)).coalesce(1).write.parquet(f"{src}/b{i}")
         stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(src)
         finish(jobs.start_batches(stream, f"{out}/ckpt-late", handler, mode="append"))
+        visits = stream.select("seq", "user_id", "ts_ms")
+        finish(jobs.start_batches(visits, f"{out}/ckpt-fired", fired.handle, mode="append"))
         finish(jobs.start_deduplicated_clicks(stream, f"{out}/clicks", f"{out}/ckpt-clicks"))
     assert assert_same(read_corrected_counts(spark, f"{out}/late", "url", 10_000), odd, lateness.CORRECTED_COUNTS_SQL) > 0
+    activity = fired.read(spark, streams.VISIT_SCHEMA)
+    assert assert_same(activity, odd, lateness.WATERMARK_WINDOW_ACTIVITY_SQL) > 0
     once = spark.read.schema(jobs.CLICK_TABLE).parquet(f"{out}/clicks").select("seq", "user_id", "url", "ts_ms")
     assert assert_same(once, odd, streams.DEDUPLICATED_CLICKS_SQL) > 0
     late = spark.read.parquet(f"{out}/late/too_late").select("seq", "user_id", "url", "ts_ms")
