@@ -125,7 +125,9 @@ def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFra
         if held:
             yield fn(pd.concat(held, ignore_index=True))
 
-    placed = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    # a stated number keeps small inputs spread out, since the function costs more than the bytes
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartition(tasks, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     return placed.mapInPandas(run, schema)
 
 
