@@ -5,8 +5,9 @@ modified Kneser-Ney model per language.  The model keeps every n-gram of the cor
 grows with it.  Executors score texts against two sorted arrays, n-gram hashes and
 log-probabilities; a model too large for memory is taken in blocks.
 
-A document is rejected if its log-perplexity lies far outside the middle half of its
-language: the bands follow each language's own texts and leave ordinary ones alone.
+A text is scored by the lower quartile of its stretches, so a passage in another language
+does not move it, while symbols all over the text do.  It is rejected if its score lies far
+outside the middle half of its language: the bands follow each language's own texts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ ORDER = 4
 #: Bits of one character in a packed n-gram; later code points are folded into them.
 SYMBOL_BITS = 15
 SYMBOLS_AT_ONCE = 1 << 21
+#: Characters of a text that are scored together, about.
+STRETCH = 150
 
 RULE_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -203,10 +206,11 @@ class Block:
     log_p: np.ndarray
     unknown: float
 
-    def nats(self, lang: str | None, texts: list[str]) -> np.ndarray:
-        """The negative log-probability of each text's n-grams in this block.
+    def nats(self, lang: str | None, texts: list[str]) -> list[np.ndarray]:
+        """Per text and stretch, the negative log-probability a character of this block's n-grams.
 
-        N-grams that the model lacks count with its smallest probability.
+        N-grams that the model lacks count with its smallest probability.  The stretches
+        of a text are equally long, but for one character.
         """
         grams, lengths = packed_ngrams(texts)
         keys = hashed(lang, grams)
@@ -215,7 +219,11 @@ class Block:
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             log_p = np.where(self.keys[at] == keys, self.log_p[at], log_p)
         log_p[(keys < self.first) | (keys > self.last)] = 0
-        return -np.add.reduceat(log_p, np.r_[0, np.cumsum(lengths)[:-1]], dtype=np.float64)
+        parts = np.maximum(1, np.rint(lengths / STRETCH).astype(np.int64))
+        begins = np.cumsum(lengths) - lengths
+        starts = np.concatenate([b + np.arange(n) * size // n for b, n, size in zip(begins, parts, lengths)])
+        sums = np.add.reduceat(log_p, starts, dtype=np.float64)
+        return np.split(-sums / np.diff(starts, append=len(log_p)), np.cumsum(parts)[:-1])
 
 
 def blocks(model: DataFrame, entries_at_once: int) -> Iterator[Block]:
@@ -229,18 +237,20 @@ def blocks(model: DataFrame, entries_at_once: int) -> Iterator[Block]:
 
 
 def nats(block: Block, docs: DataFrame, text: str = "text", lang: str = "lang") -> Column:
-    """``Block.nats`` of each text, a few megabytes at a time; zero for null and empty texts."""
+    """``Block.nats`` of each text, a few megabytes at a time; no stretches for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, langs in batches:
-            out, waiting, size = np.zeros(len(texts)), defaultdict(list), defaultdict(int)
+            out: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
+            waiting, size = defaultdict(list), defaultdict(int)
 
             def settle(lang: str | None) -> None:
                 rows, parts = zip(*waiting.pop(lang))
                 size[lang] = 0
-                np.add.at(out, list(rows), shared.value.nats(lang, list(parts)))
+                for row, stretches in zip(rows, shared.value.nats(lang, list(parts))):
+                    out[row].append(stretches)
 
             for i, (value, name) in enumerate(zip(texts, langs.to_pylist())):
                 value = value.as_py() or ""
@@ -251,27 +261,37 @@ def nats(block: Block, docs: DataFrame, text: str = "text", lang: str = "lang")
                         settle(name)
             for name in list(waiting):
                 settle(name)
-            yield pa.array(out)
+            offsets = np.cumsum([0] + [sum(map(len, row)) for row in out])
+            values = np.concatenate([np.zeros(0), *(stretches for row in out for stretches in row)])
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
     return scored(text, lang)
 
 
+def lower_quartile(values: str) -> Column:
+    """The lower quartile of an array column, between its neighbours; null for an empty array."""
+    at, ordered = (F.size(values) - 1) / 4, F.sort_array(values)
+    low, high = (F.get(ordered, i.cast("int")) for i in (F.floor(at), F.ceil(at)))
+    return low + (high - low) * (at - F.floor(at))
+
+
 def with_log_perplexity(
     docs: DataFrame, model: DataFrame, text_col: str = "text", lang_col: str = "lang",
     entries_at_once: int = 1 << 24,
 ) -> DataFrame:
-    """Add ``log_perplexity`` per character; null for null and empty texts.
+    """Add ``log_perplexity`` per character, the lower quartile over a text's stretches.
 
-    A model above ``entries_at_once`` n-grams (12 bytes each) takes several passes over the
-    texts, each with one block of it in memory and its sums stored for the next.
+    It is null for null and empty texts.  A model above ``entries_at_once`` n-grams (12 bytes
+    each) takes several passes over the texts, each with one block of it in memory and its
+    sums stored for the next.
     """
-    total = F.lit(0.0)
     for i, block in enumerate(blocks(model, entries_at_once)):
+        total = nats(block, docs, text_col, lang_col)
         if i:
-            docs, total = materialize(docs.withColumn("_nats", total), "scored"), F.col("_nats")
-        total = total + nats(block, docs, text_col, lang_col)
-    length = F.length(text_col)
-    return docs.withColumn("log_perplexity", F.when(length > 0, total / length)).drop("_nats")
+            docs = materialize(docs, "scored")
+            total = F.zip_with("_nats", total, lambda before, own: before + own)
+        docs = docs.withColumn("_nats", total)
+    return docs.withColumn("log_perplexity", lower_quartile("_nats")).drop("_nats")
 
 
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
@@ -279,17 +299,16 @@ BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 def judge(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", keep_text: bool = True,
-    fence: float = 3.0, least_margin: float = 0.7, entries_at_once: int = 1 << 24,
+    fence: float = 3.0, least_margin: float = 0.1, entries_at_once: int = 1 << 24,
 ) -> DataFrame:
     """Add the rule counts, ``log_perplexity``, ``base_failed`` and ``kept`` to all rows.
 
     Short and repetitive texts fail the base rules.  Of the others, those are kept
     whose log-perplexity lies within ``fence`` interquartile ranges, or within
-    ``least_margin`` (0.7 is a factor of two), of their language's middle half.  Texts with
-    passages in another language, names or codes lie well inside.  Rows without a language form
-    one of their own.  Columns of the same names are replaced.  The judged rows
-    are written once to the checkpoint folder, without the text if ``keep_text`` is
-    false.
+    ``least_margin`` (for languages whose texts are all alike), of their language's middle half.
+    Rows without a language form one of their own.  Columns of the same names are replaced.
+    The judged rows are written once to the checkpoint folder, without the text if
+    ``keep_text`` is false.
     """
     model = train(docs, text_col, lang_col)
     rows = with_log_perplexity(docs, model, text_col, lang_col, entries_at_once)

@@ -122,6 +122,17 @@ def test_perplexity_rejects_only_outliers(spark, odd_docs):
     assert perplexity.judge(odd_docs.limit(0)).count() == 0
 
 
+def test_perplexity_rejects_symbols_throughout_but_not_foreign_passages(spark):
+    other = "Straße grün über Käse Jäger zwölf Öl schön Füße Mädchen Brücke Nächte kühl Möwe Gemüse früh Schnee Weg Zug".split()
+    # made-up texts: ordinary ones in two languages, tables torn apart, and one that is half a quotation
+    rows = [(i, sentence(i, 400), "en", "s", 0) for i in range(200)]
+    rows += [(300 + i, " ".join(random.Random(i).choices(other, k=400)), "de", "s", 0) for i in range(50)]
+    rows += [(400 + i, re.sub(r"(\w+ \w+ \w+) ", r"\1| ", sentence(400 + i, 400)), "en", "s", 0) for i in range(5)]
+    rows += [(500, sentence(500, 200) + " " + " ".join(random.Random(5).choices(other, k=220)), "en", "s", 0)]
+    rejected = perplexity.judge(spark.createDataFrame(rows, DOCS)).where("NOT kept").select("doc_id", "base_failed").collect()
+    assert sorted(tuple(r) for r in rejected) == [(400 + i, False) for i in range(5)]
+
+
 def test_a_model_in_blocks_scores_like_a_whole_one(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(perplexity, "SYMBOLS_AT_ONCE", 5000)
     model = perplexity.train(odd_docs)
