@@ -1,13 +1,15 @@
 """Secrets in texts: known forms, and strings that pass a battery of randomness tests.
 
-Long strings that mix letters and digits are tested for what random keys look like:
-an even use of the alphabet (chi-squared), runs above and below its middle, and no
-correlation between neighbours.  The alphabet is that of the encoding the string
-seems to have.  The null hypothesis is a random key, so a small p-value means structure.
+Long strings that mix letters and digits, or capital and small letters, are tested for
+what random keys look like: an even use of the alphabet (chi-squared), runs above and
+below its middle, and no correlation between neighbours.  Without digits, both cases must
+also be about equally common, which sets keys apart from names of several words.  The
+alphabet is that of the encoding the string seems to have.  The null hypothesis is a
+random key, so a small p-value means structure.
 
 Every string is one test, and a corpus holds very many.  The Benjamini-Hochberg rule is
 applied over the whole corpus, apart for each length class since longer strings show
-structure more clearly: of the strings set aside as structured, at most a share
+structure more clearly, and apart for strings without digits, most of which are words: of the strings set aside as structured, at most a share
 ``alpha`` are expected to be random keys.  All others are reported as secrets.
 """
 
@@ -34,6 +36,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: A capital after a small letter of the same word; a capital at its start says nothing.
+MIXED_CASE = re.compile(r"[a-z][A-Z]")
 #: Encodings from the narrowest alphabet to the widest.
 ALPHABETS = [
     "0123456789abcdef",
@@ -41,6 +45,7 @@ ALPHABETS = [
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "0123456789abcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
@@ -80,13 +85,18 @@ def structure_p(value: str) -> float:
     power = (centred**2).sum()
     serial = (centred[1:] * centred[:-1]).sum() / power if power else 1.0
     serial_p = _tail((serial + 1 / n) * math.sqrt(n))
-    return min(1.0, 3 * min(uneven, runs_p, serial_p))
+    tests = [uneven, runs_p, serial_p]
+    if not any(c.isdigit() for c in body):
+        capitals, small = sum(map(str.isupper, body)), sum(map(str.islower, body))
+        tests.append(_tail((capitals - small) / math.sqrt(capitals + small)))
+    return min(1.0, len(tests) * min(tests))
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int, int, int]]:
     """Kind number, start, end, length class and p-value step of each match, by start.
 
-    Known forms have no p-value step (-1).  Positions count code points.
+    The length class is negative for strings without digits.  Known forms have no p-value
+    step (-1).  Positions count code points.
     """
     if not text:
         return []
@@ -95,10 +105,12 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, int, int]]:
     found += [(2, *m.span(), 0, -1) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
         value = m[0]
-        if any(c.isdigit() for c in value) and any(c.isalpha() for c in value):
+        digits = any(c.isdigit() for c in value)
+        if any(c.isalpha() for c in value) if digits else MIXED_CASE.search(value):
             p = structure_p(value)
             step = P_FLOOR if p <= 0 else min(P_FLOOR, int(-math.log10(p) * P_STEPS))
-            found.append((3, *m.span(), len(value).bit_length(), step))
+            size = len(value).bit_length()
+            found.append((3, *m.span(), size if digits else -size, step))
     return sorted(found, key=lambda x: (x[1], x[0]))
 
 
@@ -145,7 +157,7 @@ def find_secrets(
     found = materialize(
         docs.select(F.col(id_col).alias("doc_id"), spans(text_col).alias("spans")), "spans"
     )
-    # at most one limit per length class, and lengths have at most 31 bits
+    # at most two limits per length, and lengths have at most 31 bits
     limits = F.create_map(
         *(F.lit(x) for row in structured_limits(found, alpha).collect() for x in row)
     ).cast("map<int,int>")

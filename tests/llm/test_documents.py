@@ -182,6 +182,15 @@ def test_secret_forms_and_random_strings(spark):
     assert found[2] == found[3] == found[4] == []
 
 
+def test_random_keys_without_digits_are_secrets(spark):
+    # invented keys
+    keys = ["".join(random.Random(i).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=24)) for i in range(5)]
+    names = ["getUserAccountSettings", "AbstractSingletonProxyFactoryBean", "src/main/java/MyClassName", "Incomprehensibilities"]
+    docs = spark.createDataFrame([(i, f"see {v} now") for i, v in enumerate(keys + names)], "doc_id long, text string")
+    found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [("random", 4, 28)] if i < 5 else [] for i in range(9)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # invented personal data
     values = ["4111 1111 1111 1111", "4111111111111111", "4111111111111112", "10.0.0.255", "+1 (212) 555-0100",
