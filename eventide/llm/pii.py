@@ -1,7 +1,9 @@
 """Pseudonyms for personal data that keep the format of the value they replace.
 
 Valid numbers and dates are permuted among the values of their own format by a keyed
-Feistel network: card and account numbers, phone numbers, IPv4 addresses and dates.  One
+Feistel network: card and account numbers of 13 to 19 digits, IBANs, US social security
+numbers in groups, IPv4 addresses, dates, and phone numbers with a country code or in the
+national form of North America, France or Germany.  One
 value has one pseudonym in every document and every way of writing it, so records stay linked,
 and no two values share one.  E-mail addresses become keyed names at a reserved domain.
 
@@ -23,8 +25,15 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![/-]?\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+#: (212) 555-0100, 01 23 45 67 89 and 030/1234567, not within longer numbers.
+NATIONAL = (
+    r"(?<!\d)(?<!\d[ .-])(?:(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}"
+    r"|0[1-9](?:[ .-]\d{2}){4}|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{5,8})(?![ .-]?\d)"
+)
+SOCIAL = r"(?<!\d)(?<!\d[ .-])(?!000|666|9)\d{3}[ -](?!00)\d{2}[ -](?!0000)\d{4}(?![ .-]?\d)"
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join([EMAIL, IPV4, DATE, PHONE, NUMBER])
+ANY = "|".join([EMAIL, IPV4, DATE, IBAN, PHONE, NATIONAL, SOCIAL, NUMBER])
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -111,12 +120,63 @@ def _number(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the national number is permuted."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """The country code or the 0 in its place stays; the national number is permuted."""
+    code = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|\(?0)", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _laid_out(rest, _permuted_digits(_only_digits(rest), f"{key}|phone|")))
 
 
+def _social(value: Column, key: str) -> Column:
+    """Permute the valid numbers: no part is all zeros, and the first is neither 666 nor above 899."""
+
+    def permuted(digits: Column) -> Column:
+        area, group, serial = (F.substring(digits, *at).cast("int") for at in ((1, 3), (4, 2), (6, 4)))
+        first = area - F.when(area > 666, 2).otherwise(1)
+        rest = (group - 1) * 9999 + serial - 1
+        return _let(
+            feistel(first, rest, F.lit(898), F.lit(99 * 9999), f"{key}|social"),
+            lambda out: F.format_string(
+                "%03d%02d%04d", out["a"] + F.when(out["a"] > 664, 2).otherwise(1),
+                F.floor(out["b"] / 9999) + 1, out["b"] % 9999 + 1,
+            ),
+        )
+
+    return _laid_out(value, _let(_only_digits(value), permuted))
+
+
+def _iban_check(value: Column) -> Column:
+    """The check digits, as a number, that make an IBAN valid."""
+    plain = F.regexp_replace(value, " ", "")
+    moved = F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 2), F.lit("00"))
+    codes = F.transform(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), lambda c: F.conv(c, 36, 10).cast("int"))
+    return 98 - F.aggregate(
+        codes, F.lit(0), lambda rest, c: (rest * F.when(c > 9, 100).otherwise(10) + c) % 97
+    )
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Permute the account's digits; the check digits keep their distance from the right ones.
+
+    Country and letters stay.  Codes that only look like an IBAN stay if they have fewer
+    digits than account numbers.
+    """
+    check = F.substring(value, 3, 2).cast("int")
+    body = F.substring(value, F.lit(5), F.length(value))
+
+    def moved(right: Column) -> Column:
+        new = F.concat(
+            F.substring(value, 1, 4), _laid_out(body, _permuted_digits(_only_digits(body), f"{key}|iban"))
+        )
+        written = _let(new, lambda x: F.concat(
+            F.substring(x, 1, 2), F.lpad(((check - right + _iban_check(x) + 100) % 100).cast("string"), 2, "0"),
+            F.substring(x, F.lit(5), F.length(x)),
+        ))
+        personal = (F.length(_only_digits(body)) > 1) & ((check == right) | (F.length(_only_digits(value)) > 12))
+        return F.when(personal, written).otherwise(value)
+
+    return _let(_iban_check(value), moved)
+
+
 def _ipv4(value: Column, key: str) -> Column:
     def permuted(part: Column) -> Column:
         half = F.lit(65536)
@@ -162,7 +222,9 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), F.concat(F.lit("person-"), name, F.lit("@example.invalid")))
         .when(value.rlike(f"^{IPV4}$"), _ipv4(value, key))
         .when(value.rlike(f"^{DATE}$"), _date(value, key))
-        .when(value.startswith("+"), _phone(value, key))
+        .when(value.rlike(f"^{IBAN}$"), _iban(value, key))
+        .when(value.startswith("+") | value.rlike(f"^(?:{NATIONAL})$"), _phone(value, key))
+        .when(value.rlike(f"^{SOCIAL}$"), _social(value, key))
         .otherwise(_number(value, key))
     )
 

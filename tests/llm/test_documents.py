@@ -208,6 +208,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[98]["text"] is None and out[99]["text"] == "no data 12" and out[99]["n_pseudonyms"] == 0
 
 
+def test_national_numbers_get_pseudonyms(spark):
+    # invented or published example numbers
+    values = ["(212) 555-0100", "+1 212 555 0100", "030/1234567", "+49 30 1234567", "01 23 45 67 89", "123-45-6789",
+              "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "AB12CDEFGHIJ", "000-12-3456"]
+    docs = spark.createDataFrame([(i, f"see {v}, ok") for i, v in enumerate(values)], "doc_id long, text string")
+    new = [r["text"][4:-4] for r in pii.pseudonymize(docs, "key").orderBy("doc_id").collect()]
+    assert [re.sub(r"\d", "0", v) for v in new] == [re.sub(r"\d", "0", v) for v in values]
+    assert not set(new[:9]) & set(values) and new[9:] == values[9:]
+    digits = [re.sub(r"\D", "", v) for v in new]
+    assert "1" + digits[0] == digits[1] and "49" + digits[2][1:] == digits[3] and digits[6] == digits[7]
+    assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", new[5])
+    assert all(int("".join(str(int(c, 36)) for c in v[4:] + v[:4])) % 97 == 1 for v in (new[6], new[8]))
+
+
 def test_pseudonyms_are_a_permutation(spark):
     pairs = spark.range(35).select((F.col("id") / 7).cast("long").alias("a"), (F.col("id") % 7).alias("b"))
     moved = pairs.select(pii.feistel(F.col("a"), F.col("b"), F.lit(5), F.lit(7), "k").alias("x"))
