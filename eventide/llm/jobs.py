@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventide.llm import (
-    bpe, chat, decontaminate, lines, perplexity, pii, quality, secrets, simhash, warc,
+    bpe, chat, decontaminate, filter_audit, lines, nearest, perplexity, pii, quality, secrets, simhash, warc,
 )
 from eventide.session import materialize, run_folder
 
@@ -146,3 +146,42 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(_read(spark, folder, "pages"), path, file_bytes=1 << 24, shard_bytes=1 << 25)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return warc.read_archives(spark, path).select(columns)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order in which they can run.
+
+    A: under 200 words; B: under half of the words are distinct; C: over 2% capital letters;
+    D: one of ``# $ % & * |``; E: the same text as a smaller id.  Documents without a source
+    form the part with an empty name.
+    """
+    flags = _read(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"))
+    words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"))
+    docs = docs.withColumn("n_words", F.size(words)).withColumn("n_distinct", F.size(F.array_distinct(words)))
+    failures = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"),
+        "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    labelled = docs.join(flags, "doc_id", "left").withColumns(
+        {flag: F.coalesce(flag, F.lit(False)) for flag in ("good", "toxic")})
+    cells = filter_audit.failure_cells(labelled, failures, copy_letter="E")
+    return filter_audit.audit_orders(cells, "ABCDE")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others.
+
+    Components are scaled by 1024 and rounded down, so scores are exact whole numbers.  Vectors
+    with components that are null or not finite take no part.
+    """
+    finite = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long"))
+    vectors = materialize(_read(spark, folder, "embeddings").where(finite).select(
+        F.col("vec_id").alias("id"), scaled.alias("vector")), "vectors")
+    return nearest.top_k(vectors, vectors.where("id % 100 = 0"), k=10)
