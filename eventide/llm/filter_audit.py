@@ -34,8 +34,8 @@ WITH RECURSIVE prefixes(part, filter_order, applied, steps) AS (
       'good_lost', a.good_lost + if(x.mask & f.bit <> 0 AND x.mask & p.applied = 0, x.good, 0L),
       'toxic_lost', a.toxic_lost + if(x.mask & f.bit <> 0 AND x.mask & p.applied = 0, x.toxic, 0L)))))
   FROM prefixes p
-  JOIN {filters} f ON p.applied & f.bit = 0
   JOIN {cells} c ON c.part = p.part
+  LATERAL VIEW explode(filter({filters}, x -> p.applied & x.bit = 0)) unused AS f
 )
 SELECT part, filter_order, posexplode(steps) AS (step, metrics)
 FROM prefixes WHERE length(filter_order) = {n_filters}
@@ -54,41 +54,38 @@ def _unlimited_recursion(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(ROW_LIMIT, before) if before else spark.conf.unset(ROW_LIMIT)
 
 
-def failure_cells(
-    docs: DataFrame, failures: Mapping[str, Column], copy_letter: str | None = None,
-    text: str = "text", doc_id: str = "doc_id", part: str = "part",
-    good: str = "good", toxic: str = "toxic",
+def failed_filters(
+    docs: DataFrame, failures: Mapping[str, Column], doc_id: str = "doc_id", part: str = "part", text: str = "text",
 ) -> DataFrame:
-    """Documents counted by ``part`` and the set of filters that they fail (``mask``).
-
-    ``failures`` maps a filter's letter to its condition; a null condition counts as passed.
-    The filter ``copy_letter``, if given, fails every document whose text equals that of a
-    smaller id in the whole table.  Copies are counted before they are shuffled, so a text
-    that fills a third of the table is one row per task.  Null texts equal empty ones, and of
-    rows that repeat both id and text only one counts as the first.  ``good`` and ``toxic``
-    are boolean columns.
+    """``doc_id``, ``part``, ``digest`` of the text and ``mask``, the bits of the filters that each document fails.
+
+    ``failures`` maps a filter's letter to its condition, from the lowest bit up; a null condition
+    counts as passed.  A null text equals an empty one.
     """
-    letters = [*failures, *([copy_letter] if copy_letter else [])]
-    bits = {letter: 1 << i for i, letter in enumerate(letters)}
     mask = F.lit(0).cast("long")
-    for letter, fails in failures.items():
-        mask = mask.bitwiseOR(F.when(fails, F.lit(bits[letter])).otherwise(F.lit(0)).cast("long"))
-    kind = [F.col(f"`{part}`").alias("part"), mask.alias("mask"), F.col(f"`{good}`").alias("good"),
-            F.col(f"`{toxic}`").alias("toxic")]
-    if copy_letter:
-        digest = F.unhex(F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"), 256))
-        rows = docs.select(*kind, digest.alias("digest"), F.col(f"`{doc_id}`").alias("id"))
-        groups = rows.groupBy("digest", "part", "mask", "good", "toxic").agg(
-            F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
-        order = Window.partitionBy("digest").orderBy(F.col("id").asc_nulls_last(), "part", "mask", "good", "toxic")
-        firsts = F.when(F.row_number().over(order) == 1, 1).otherwise(0)
-        counted = groups.withColumn("firsts", firsts)
-        rows = counted.select("part", "good", "toxic", F.explode(F.array(
-            F.struct("mask", F.col("firsts").cast("long").alias("n")),
-            F.struct(F.col("mask").bitwiseOR(F.lit(bits[copy_letter])).alias("mask"), (F.col("n") - F.col("firsts")).alias("n")),
-        )).alias("cell")).select("part", "cell.mask", "cell.n", "good", "toxic").where("n > 0")
-    else:
-        rows = docs.select(*kind, F.lit(1).cast("long").alias("n"))
+    for i, fails in enumerate(failures.values()):
+        mask = mask.bitwiseOR(F.when(fails, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    digest = F.unhex(F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"), 256))
+    return docs.select(
+        F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{part}`").alias("part"), digest.alias("digest"), mask.alias("mask"))
+
+
+def count_cells(marked: DataFrame, copy_bit: int) -> DataFrame:
+    """Documents counted by ``part`` and ``mask``: ``n``, and the ``good`` and ``toxic`` ones of them.
+
+    ``marked`` comes from :func:`failed_filters`, with the boolean columns ``good`` and ``toxic``.
+    Here documents also fail the filter ``copy_bit`` if a smaller id in the whole table has the same
+    text.  Copies are counted before they are shuffled, so a text that fills a third of the table
+    is one row per task.  Of rows that repeat both id and text, one counts as the first.
+    """
+    groups = marked.groupBy("digest", "part", "mask", "good", "toxic").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("id"))
+    order = Window.partitionBy("digest").orderBy(F.col("id").asc_nulls_last(), "part", "mask", "good", "toxic")
+    firsts = F.when(F.row_number().over(order) == 1, 1).otherwise(0).cast("long")
+    split = F.array(
+        F.struct("mask", F.col("firsts").alias("n")),
+        F.struct(F.col("mask").bitwiseOR(F.lit(copy_bit)).alias("mask"), (F.col("n") - F.col("firsts")).alias("n")))
+    rows = groups.withColumn("firsts", firsts).select("part", "good", "toxic", F.inline(split)).where("n > 0")
 
     def total(flag: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col(flag), F.col("n"))), F.lit(0)).cast("long").alias(flag)
@@ -99,7 +96,7 @@ def failure_cells(
 def audit_orders(cells: DataFrame, letters: str) -> DataFrame:
     """The metrics of every step of every order of the filters, per part.
 
-    ``cells`` comes from :func:`failure_cells`, with one bit per entry of ``letters``.  One row
+    ``cells`` comes from :func:`count_cells`, with one bit per entry of ``letters``.  One row
     per ``part``, ``filter_order`` (all permutations) and ``step`` (from 1), zeros included;
     counts within the part:
 
@@ -115,14 +112,14 @@ def audit_orders(cells: DataFrame, letters: str) -> DataFrame:
     per_part = materialize(
         cells.groupBy("part").agg(F.collect_list(F.struct("mask", "n", "good", "toxic")).alias("cells")),
         "mask-cells")
-    filters = spark.createDataFrame([(c, 1 << i) for i, c in enumerate(letters)], "letter string, bit long")
+    filters = ", ".join(f"named_struct('letter', '{c}', 'bit', {1 << i}L)" for i, c in enumerate(letters))
     fields = ", ".join(f"{m}: bigint" for m in METRICS)
     query = ORDERS_SQL.format(
-        cells="{cells}", filters="{filters}", n_filters=len(letters),
+        cells="{cells}", filters=f"array({filters})", n_filters=len(letters),
         no_steps=f"CAST(array() AS array<struct<filter: string, {fields}>>)",
         zeros=", ".join(f"'{m}', 0L" for m in METRICS))
     with _unlimited_recursion(spark):
-        steps = materialize(spark.sql(query, cells=per_part, filters=filters), "filter-orders")
+        steps = materialize(spark.sql(query, cells=per_part), "filter-orders")
     over_orders = F.sum("metrics.removed").over(Window.partitionBy("part", "metrics.filter"))
     return steps.select(
         "part", "filter_order", (F.col("step") + 1).alias("step"),

@@ -168,10 +168,10 @@ def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
         "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text"),
         "D": F.col("text").rlike("[#$%&*|]"),
     }
-    labelled = docs.join(flags, "doc_id", "left").withColumns(
+    marked = filter_audit.failed_filters(docs, failures)
+    labelled = marked.join(flags, "doc_id", "left").withColumns(
         {flag: F.coalesce(flag, F.lit(False)) for flag in ("good", "toxic")})
-    cells = filter_audit.failure_cells(labelled, failures, copy_letter="E")
-    return filter_audit.audit_orders(cells, "ABCDE")
+    return filter_audit.audit_orders(filter_audit.count_cells(labelled, copy_bit=16), "ABCDE")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,8 @@ def test_filter_orders_equal_a_count_by_document(spark):
     rows = [(i, rng.choice(texts), rng.choice("pq"), rng.random() < 0.4, rng.random() < 0.3,
              rng.random() < 0.5, rng.random() < 0.2, "mine") for i in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part string, a boolean, b boolean, good boolean, toxic boolean, n string")
-    cells = filter_audit.failure_cells(docs, {"A": F.col("a"), "B": F.col("b")}, copy_letter="C")
+    marked = filter_audit.failed_filters(docs, {"A": F.col("a"), "B": F.col("b")})
+    cells = filter_audit.count_cells(marked.join(docs.select("doc_id", "good", "toxic"), "doc_id"), copy_bit=4)
     found = filter_audit.audit_orders(cells, "ABC").collect()
     seen, plain = set(), []
     for _, text, part, a, b, good, toxic, _ in rows:
