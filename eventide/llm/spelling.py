@@ -3,9 +3,11 @@
 Every word has a prefix, its three rarest bigrams, and two pivots, the rarest pair of bigrams
 in the prefix that do not overlap.  One edit changes bigrams that overlap, so it leaves one
 pivot of each word whole.  For two words one edit apart, the word whose prefix ends with the
-rarer bigram then has a pivot in the other's prefix.  The pivot has moved by the difference in
-length or not at all, so pivots are joined to prefixes by bigram, position and length, and the
-edit distance of each candidate is checked in the join.
+rarer bigram then has a pivot in the other's prefix.  The edit lies on one side of that pivot:
+if it lies behind, the pivot has not moved and the words agree up to it; if it lies before, the
+pivot has moved by the difference in length and they agree from it on.  So pivots are joined to
+prefix bigrams by length and by the text on one side, and each candidate's edit distance is
+checked in the join.
 """
 
 from __future__ import annotations
@@ -19,9 +21,6 @@ from pyspark.sql import functions as F
 from eventide.session import materialize
 
 LETTERS = "a-zÀ-ÿ"
-#: Where a pivot can be in a word one edit away: (change of position, change of length).
-MOVES = [(0, 0), (0, 1), (1, 1), (0, -1), (-1, -1)]
-GRAM = "array<struct<gram: string, at: int>>"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -62,23 +61,25 @@ def prefix_and_pivots(word: str, counts: Mapping[str, int]) -> tuple[list[int],
     return [i for n, g, i in ranked if (n, g) <= last], pivots
 
 
-def _grams(word: Column, counts: Mapping[str, int]) -> Column:
-    kind = pa.struct([("gram", pa.string()), ("at", pa.int32())])
-    both = pa.struct([("prefix", pa.list_(kind)), ("pivots", pa.list_(kind))])
+def _places(word: Column, counts: Mapping[str, int]) -> Column:
+    numbers = pa.list_(pa.int32())
 
-    @F.arrow_udf(f"struct<prefix: {GRAM}, pivots: {GRAM}>")
+    @F.arrow_udf("struct<prefix: array<int>, pivots: array<int>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = []
-            for word in batch.to_pylist():
-                prefix, pivots = (
-                    [{"gram": word[i : i + 2], "at": i} for i in part] for part in prefix_and_pivots(word, counts))
-                rows.append({"prefix": prefix, "pivots": pivots})
-            yield pa.array(rows, both)
+            rows = [prefix_and_pivots(word, counts) for word in batch.to_pylist()]
+            yield pa.StructArray.from_arrays(
+                [pa.array([r[i] for r in rows], numbers) for i in (0, 1)], ["prefix", "pivots"])
 
     return found(word)
 
 
+def _sides(at: str, size: Column) -> list[Column]:
+    """Keys for the text up to the bigram at ``at`` and from it on, in a word of length ``size``."""
+    ends = {"start": F.expr(f"left(word, {at} + 2)"), "end": F.expr(f"substring(word, {at} + 1)")}
+    return [F.xxhash64(F.lit(side), text, size) for side, text in ends.items()]
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words that differ by one inserted, deleted or replaced character.
 
@@ -88,12 +89,14 @@ def near_words(words: DataFrame) -> DataFrame:
     bigram = F.expr("explode(transform(sequence(1, length(word) - 1), i -> substring(word, i, 2)))")
     # the letters allow 8100 bigrams at most
     counts = {r["gram"]: r["count"] for r in words.select(bigram.alias("gram")).groupBy("gram").count().collect()}
-    keyed = materialize(words.select("word", "n", F.length("word").alias("size"), _grams(F.col("word"), counts).alias("g")), "grams")
-    index = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "size", F.inline("g.prefix"))
-    places = F.array(*(F.struct(F.lit(at).alias("moved"), F.lit(size).alias("longer")) for at, size in MOVES))
-    pivots = keyed.select("word", "n", "size", F.inline("g.pivots")).select("*", F.inline(places)).select(
-        "word", "n", "gram", (F.col("at") + F.col("moved")).alias("at"), (F.col("size") + F.col("longer")).alias("size"))
-    pairs = pivots.join(index, ["gram", "at", "size"]).where(F.levenshtein("word", "near", 1) == 1)
+    placed = materialize(words.select("word", "n", _places(F.col("word"), counts).alias("at")), "grams")
+    size = F.length("word")
+    index = placed.select("word", "n", F.explode("at.prefix").alias("place")).select(
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(*_sides("place", size))).alias("key"))
+    sides = [key for longer in (-1, 0, 1) for key in _sides("place", size + longer)]
+    pivots = placed.select("word", "n", F.explode("at.pivots").alias("place")).select(
+        "word", "n", F.explode(F.array(*sides)).alias("key"))
+    pairs = pivots.join(index, "key").where(F.levenshtein("word", "near", 1) == 1)
     there = pairs.select("word", "near", "near_n")
     back = pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return there.union(back).distinct()
