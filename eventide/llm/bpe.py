@@ -92,9 +92,9 @@ class Tokenizer:
     """One vocabulary, with the stretches of text merged so far."""
 
     #: Stretches kept between batches; the cache starts afresh beyond it.
-    MAX_KNOWN = 500_000
+    MAX_KNOWN = 100_000
     #: Characters encoded at once; bounds the arrays of a merge.
-    CHARS_AT_ONCE = 1 << 21
+    CHARS_AT_ONCE = 1 << 18
 
     def __init__(self, definition: str):
         spec = json.loads(definition)

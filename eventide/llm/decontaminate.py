@@ -4,13 +4,15 @@ A passage of m characters that occurs in a text with at most e edits shares at l
 m + 1 - q(e + 1) of its q-grams with it, all within a band of e + 1 diagonals (text
 position less passage position).  Bands of twice that width overlap by half, so one of
 them holds the whole region.  Bands with enough shared q-grams are retained and verified
-by a banded alignment of the whole passage.
+by a banded alignment of the whole passage.  Passages too short to keep a run of 8 bytes
+under their edits are searched by shorter runs, and those under 8 bytes as whole words.
 
 Texts are compared in lower case with every run of ASCII white space as one blank.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 from eventide.session import materialize
 
 Q = 8
+#: Lengths of q-grams; a passage is searched by the longest that its edits leave whole.
+SIZES = (8, 5, 3, 2, 1)
 FILTER_BITS = 20
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 18
 CELLS_AT_ONCE = 1 << 16
 SEPARATOR = b"\0" * Q
 MATCH_SCHEMA = "doc_id long, item_id long, start long, end long, edits int"
@@ -33,12 +37,21 @@ def normalized(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode().split())
 
 
-def qgrams(data: bytes) -> np.ndarray:
-    """Every run of 8 bytes as one number."""
-    grams = np.frombuffer(data, np.uint8).astype(np.uint64)
+def qgrams(data: bytes, q: int = Q) -> np.ndarray:
+    """Every run of ``q`` bytes, up to 8, as one number."""
+    grams = np.frombuffer(data + SEPARATOR[: Q - q], np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         grams = grams[:-step] | grams[step:] << np.uint64(8 * step)
-    return grams
+    return grams & np.uint64((1 << 8 * q) - 1)
+
+
+def edit_budget(length: int, max_edit_rate: float) -> int:
+    return int(length * max_edit_rate)
+
+
+def gram_size(length: int, max_edit_rate: float) -> int:
+    """The longest q-gram that a passage of this length shares with any text within its edits."""
+    return next(q for q in (*SIZES, 0) if length >= q * (edit_budget(length, max_edit_rate) + 1))
 
 
 def _folded(grams: np.ndarray) -> np.ndarray:
@@ -47,18 +60,23 @@ def _folded(grams: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """A block of benchmark passages with an index of their q-grams."""
+    """A block of benchmark passages with an index of their q-grams.
+
+    Passages of ``whole_words`` stand between blanks and allow no edits.
+    """
 
     ids: np.ndarray
     texts: list[bytes]
     max_edit_rate: float
+    q: int = Q
+    whole_words: bool = False
 
     def __post_init__(self) -> None:
         lengths = np.array([len(t) for t in self.texts], np.int64)
-        # the budget leaves at least one shared q-gram to look for
-        self.edits = np.minimum(lengths * self.max_edit_rate, (lengths - Q) / Q).astype(np.int64)
-        self.needed = lengths + 1 - Q * (self.edits + 1)
-        grams = [qgrams(t) for t in self.texts]
+        rate = 0 if self.whole_words else self.max_edit_rate
+        self.edits = np.array([edit_budget(n, rate) for n in lengths.tolist()], np.int64)
+        self.needed = lengths + 1 - self.q * (self.edits + 1)
+        grams = [qgrams(t, self.q) for t in self.texts]
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
         flat = np.concatenate(grams)
@@ -71,7 +89,7 @@ class Passages:
 
     def shared(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Item, passage position and text position of each shared q-gram."""
-        grams = qgrams(data)
+        grams = qgrams(data, self.q)
         at = np.flatnonzero(self.seen[_folded(grams)])
         slot = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[slot] == grams[at]
@@ -167,15 +185,15 @@ def align(
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
-    max_edit_rate: float = 0.1, items_at_once: int = 20_000,
+    max_edit_rate: float = 0.1, items_at_once: int = 20_000, least_bytes: int = 1,
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``end`` and ``edits`` of each passage found.
 
     One row per document row and item, for its closest occurrence; positions count bytes of
     the normalized text.  A passage may differ by ``max_edit_rate`` of its bytes.
     Items are taken in blocks of ``items_at_once``, each compared with all documents,
-    so what executors hold stays bounded.  Null, empty and very short items (fewer
-    than 8 bytes) match nothing, nor do null and empty texts.
+    so what executors hold stays bounded.  Items under 8 bytes are found as whole words, without
+    edits; items under ``least_bytes`` match nothing, nor do null and empty items and texts.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -185,10 +203,11 @@ def contaminated(
         .where("text IS NOT NULL")
     )
     found = spark.createDataFrame([], MATCH_SCHEMA)
-    block: list[tuple[int, bytes]] = []
+    blocks: dict[tuple[int, bool], list[tuple[int, bytes]]] = defaultdict(list)
 
-    def search(rows: list[tuple[int, bytes]]) -> DataFrame:
-        passages = Passages(np.array([i for i, _ in rows], object), [t for _, t in rows], max_edit_rate)
+    def search(q: int, whole_words: bool) -> DataFrame:
+        rows = blocks.pop((q, whole_words))
+        passages = Passages(np.array([i for i, _ in rows], object), [t for _, t in rows], max_edit_rate, q, whole_words)
         shared = spark.sparkContext.broadcast(passages)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,11 +228,15 @@ def contaminated(
 
     for row in items.toLocalIterator():
         text = normalized(row["text"])
-        if len(text) >= Q:
-            block.append((row["item"], text))
-        if len(block) == items_at_once:
-            found, block = found.union(search(block)), []
-    return found.union(search(block)) if block else found
+        if not text or len(text) < least_bytes:
+            continue
+        kind = (3, True) if len(text) < Q else (gram_size(len(text), max_edit_rate), False)
+        blocks[kind].append((row["item"], b" %b " % text if kind[1] else text))
+        if len(blocks[kind]) == items_at_once:
+            found = found.union(search(*kind))
+    for kind in list(blocks):
+        found = found.union(search(*kind))
+    return found
 
 
 def search_texts(index: Passages, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
@@ -227,6 +250,8 @@ def search_texts(index: Passages, texts: pa.Array) -> Iterator[tuple[int, int, i
     size = 0
     for row, text in enumerate(texts):
         data = normalized(text.as_py())
+        if index.whole_words:
+            data = b" %b " % data
         for begin in range(0, len(data), BYTES_AT_ONCE):
             waiting.append((row, begin, data[begin : begin + BYTES_AT_ONCE + overlap]))
             size += len(waiting[-1][2])
@@ -237,10 +262,14 @@ def search_texts(index: Passages, texts: pa.Array) -> Iterator[tuple[int, int, i
             if edits < best.get((owner, item), (0, 0, edits + 1))[2]:
                 best[owner, item] = begin + start, begin + end, edits
         waiting, size = [], 0
-    return ((row, item, *match) for (row, item), match in sorted(best.items()))
+    blanks = 2 if index.whole_words else 0  # around the text and the passage
+    return ((row, item, start, end - blanks, edits) for (row, item), (start, end, edits) in sorted(best.items()))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold a benchmark passage; rows without an id stay."""
-    found = materialize(contaminated(docs, benchmark).select("doc_id").distinct(), "leaks")
+    """Drop the documents that hold a benchmark passage of 8 bytes or more; rows without an id stay.
+
+    Shorter passages are single words or numbers, which ordinary documents hold as well.
+    """
+    found = materialize(contaminated(docs, benchmark, least_bytes=Q).select("doc_id").distinct(), "leaks")
     return docs.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left_anti")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from eventide.session import materialize
 ORDER = 4
 #: Bits of one character in a packed n-gram; later code points are folded into them.
 SYMBOL_BITS = 15
-SYMBOLS_AT_ONCE = 1 << 21
+#: Characters counted and scored at once; they bound what a Python worker holds.
+COUNTED_AT_ONCE = 1 << 20
+SYMBOLS_AT_ONCE = 1 << 18
 #: Characters of a text that are scored together, about.
 STRETCH = 150
 
@@ -116,10 +119,10 @@ def count_ngrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 value = text.as_py()
-                for i in range(0, len(value), SYMBOLS_AT_ONCE):
-                    waiting[lang].append(value[i : i + SYMBOLS_AT_ONCE])
+                for i in range(0, len(value), COUNTED_AT_ONCE):
+                    waiting[lang].append(value[i : i + COUNTED_AT_ONCE])
                     size[lang] += len(waiting[lang][-1])
-                    if size[lang] >= SYMBOLS_AT_ONCE:
+                    if size[lang] >= COUNTED_AT_ONCE:
                         yield counted(lang)
         for lang in list(waiting):
             yield counted(lang)
@@ -282,16 +285,27 @@ def with_log_perplexity(
     """Add ``log_perplexity`` per character, the lower quartile over a text's stretches.
 
     It is null for null and empty texts.  A model above ``entries_at_once`` n-grams (12 bytes
-    each) takes several passes over the texts, each with one block of it in memory and its
-    sums stored for the next.
+    each) takes several passes over the texts, each with one block of it in memory.  The rows
+    are then stored once with a number; a pass writes only numbers and sums.
     """
-    for i, block in enumerate(blocks(model, entries_at_once)):
-        total = nats(block, docs, text_col, lang_col)
-        if i:
-            docs = materialize(docs, "scored")
-            total = F.zip_with("_nats", total, lambda before, own: before + own)
-        docs = docs.withColumn("_nats", total)
-    return docs.withColumn("log_perplexity", lower_quartile("_nats")).drop("_nats")
+    several = model.count() > entries_at_once
+    if several:
+        docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    passes = []
+    for block in blocks(model, entries_at_once):
+        own = nats(block, docs, text_col, lang_col).alias("_nats")
+        if not several:
+            scored = docs.select("*", own)
+            return scored.withColumn("log_perplexity", lower_quartile("_nats")).drop("_nats")
+        passes.append(materialize(docs.select("_row", own), "sums"))
+
+    def added(total: Column, own: Column) -> Column:
+        return F.when(F.size(total) == 0, own).otherwise(F.zip_with(total, own, lambda a, b: a + b))
+
+    nothing = F.array().cast("array<double>")
+    total = F.aggregate(F.collect_list("_nats"), nothing, added)
+    sums = reduce(DataFrame.union, passes).groupBy("_row").agg(total.alias("_nats"))
+    return docs.join(sums.select("_row", lower_quartile("_nats").alias("log_perplexity")), "_row").drop("_row")
 
 
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
@@ -311,8 +325,8 @@ def judge(
     ``keep_text`` is false.
     """
     model = train(docs, text_col, lang_col)
-    rows = with_log_perplexity(docs, model, text_col, lang_col, entries_at_once)
-    rows = rows.withColumn("_counts", with_rule_counts(text_col))
+    counted = docs.withColumn("_counts", with_rule_counts(text_col))
+    rows = with_log_perplexity(counted, model, text_col, lang_col, entries_at_once)
     names = [f.split()[0] for f in RULE_FIELDS.split(", ")]
     rows = rows.withColumns({n: F.col(f"_counts.{n}") for n in names}).drop("_counts")
     rows = rows.withColumn("base_failed", F.expr(BASE_FAILED))

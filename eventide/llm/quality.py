@@ -109,11 +109,24 @@ def flatten(model: GBTClassificationModel) -> Trees:
     return Trees(np.array(roots), feature, threshold, left, right, value, max(depths))
 
 
+def constant(share: float) -> Trees:
+    """A single leaf that gives every row the score ``share``."""
+    none = np.zeros(1, int)
+    margin = np.array([np.log(share / (1 - share)) / 2])
+    return Trees(none, none, np.zeros(1), none, none, margin, 0)
+
+
 def fit(labelled: DataFrame, trees: int = 20, depth: int = 4, bins: int = 64) -> Trees:
     """Train on ``statistics`` (array) and ``label`` (0 or 1), one row per document.
 
-    All labelled rows are used; Spark bins them and gathers only histograms.
+    All rows with both are used; Spark bins them and gathers only histograms.  If one of the
+    labels does not occur, every score is the share of label 1, counted with one more row of
+    each: one half without any rows.
     """
+    labelled = labelled.where("statistics IS NOT NULL AND label IS NOT NULL")
+    n, ones = labelled.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
+    if ones in (0, n):
+        return constant((ones + 1) / (n + 2))
     rows = labelled.select(
         array_to_vector("statistics").alias("features"), F.col("label").cast("double").alias("label")
     )
@@ -122,7 +135,7 @@ def fit(labelled: DataFrame, trees: int = 20, depth: int = 4, bins: int = 64) ->
 
 
 def score(trees: Trees, rows: DataFrame, statistics: str = "statistics") -> Column:
-    """The score of each row's statistics, from 0 to 1."""
+    """The score of each row's statistics, from 0 to 1; null statistics count as those of an empty text."""
     shared = rows.sparkSession.sparkContext.broadcast(trees)
 
     @F.arrow_udf("double")
@@ -131,4 +144,4 @@ def score(trees: Trees, rows: DataFrame, statistics: str = "statistics") -> Colu
             table = batch.flatten().to_numpy().reshape(len(batch), len(STATISTICS))
             yield pa.array(shared.value.score(table))
 
-    return scored(statistics)
+    return scored(F.coalesce(statistics, F.array_repeat(F.lit(0.0), len(STATISTICS))))
