@@ -11,30 +11,30 @@ and last are min and max of ``struct(order..., value)``) and runs them in two
 levels:
 
 1. Keys with more than ``hot_rows`` rows are found with one partial-aggregated
-   pass over the keys.  Their rows are cut at approximate percentiles of the leading
-   order column into chunks of at most about ``chunk_rows`` rows each.  Other
-   keys form a single chunk.  Without keys the whole input is chunked.
-2. The window runs per ``(key, chunk)``; per-chunk totals are rolled up over
-   earlier chunks on the small chunk table and added back with a join that
-   keeps the window's partitioning.
+   pass over the keys.  Their rows are range-partitioned by key and order and
+   stored with the number of their range.  Other keys are windowed as they are.
+   Without keys the whole input is cut into ranges.
+2. The window runs per ``(key, range)``.  Each range has one total per key; those
+   are rolled up over earlier ranges and added back.
 
+Spark samples the ranges, so they are even however the order values are spread.
 The result has one row per input row, equal to the plain window result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import materialize
+
 HOT_ROWS_CONF = "eventide.hotKeyRows"
 DEFAULT_HOT_ROWS = 1_000_000
 # Hot-key tables up to this many keys are broadcast; the count is checked first.
 BROADCAST_KEYS = 100_000
-MIN_CHUNK_ROWS = 10_000
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -79,27 +79,6 @@ def _combine(kind: str, before: Column, within: Column) -> Column:
     return F.least(before, within) if kind == "min" else F.greatest(before, within)
 
 
-def _borders(lead: str, chunks: int) -> Column:
-    """Values of the order column that cut a key's rows into chunks of about equal size."""
-    shares = [i / chunks for i in range(1, chunks)] or [1.0]
-    return F.percentile_approx(F.col(lead).cast("long"), shares, max(10_000, 20 * chunks))
-
-
-def _chunk(lead: str, chunks: int) -> Column:
-    """How many borders lie below the row: every k-th is compared first, then k of them."""
-    step = max(1, math.isqrt(chunks))
-
-    def below(borders: str) -> str:
-        return f"size(filter({borders}, b -> b < `{lead}`))"
-
-    coarse = below(f"filter(__borders, (b, i) -> i % {step} = 0)")
-    fine = below(f"slice(__borders, ({coarse} - 1) * {step} + 1, {step})")
-    return F.expr(
-        f"CASE WHEN __borders IS NULL THEN 0 WHEN `{lead}` IS NULL THEN -1 "
-        f"WHEN {coarse} = 0 THEN 0 ELSE ({coarse} - 1) * {step} + {fine} END"
-    ).cast("long")
-
-
 def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -108,18 +87,13 @@ def running_aggregate(
     *,
     exclusive: bool = False,
     hot_rows: int | None = None,
-    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: its aggregate over the key's rows
     up to this row in ``order`` (or strictly before it when ``exclusive``).
 
-    ``order`` must identify rows uniquely within a key and its first column
-    must be integral (it defines the chunks).
+    ``order`` must identify rows uniquely within a key.
     """
     keys, order = list(keys), list(order)
-    lead = order[0]
-    hot = hot_key_rows(df, hot_rows)
-    chunk_rows = chunk_rows or max(1, hot // 2)
     values = {name: f"__v{i}" for i, name in enumerate(aggs)}
     out_cols = [F.col(f"`{c}`") for c in df.columns]
     base = df.select(*out_cols, *[a.expr.alias(values[n]) for n, a in aggs.items()])
@@ -131,43 +105,30 @@ def running_aggregate(
         )
         return [_AGG[a.kind](F.col(values[n])).over(w).alias(f"__in_{n}") for n, a in aggs.items()]
 
-    if keys:
-        sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot)
-        n_hot, largest = sizes.agg(F.count(F.lit(1)), F.max("__n")).first()
-        if n_hot == 0:
-            return base.select(*out_cols, *[c.alias(n) for c, n in zip(within(keys), aggs)])
-        large = F.broadcast(sizes) if n_hot <= BROADCAST_KEYS else sizes
-        chunks = math.ceil(largest / chunk_rows)
-        borders = base.join(large, keys).groupBy(*keys).agg(_borders(lead, chunks).alias("__borders"))
-        borders = F.broadcast(borders) if n_hot * chunks <= BROADCAST_KEYS else borders
-        tagged = base.join(borders, keys, "left").withColumn("__chunk", _chunk(lead, chunks))
-        chunked = tagged.where(F.col("__borders").isNotNull())
-    else:
-        # Without keys the chunks are the only parallelism: aim for four
-        # chunks per core, but keep chunks of at least MIN_CHUNK_ROWS rows.
-        n, cores = base.count(), df.sparkSession.sparkContext.defaultParallelism
-        per_chunk = min(chunk_rows, max(MIN_CHUNK_ROWS, math.ceil(n / (4 * cores))))
-        chunks = max(1, math.ceil(n / per_chunk))
-        borders = base.agg(_borders(lead, chunks)).first()[0] or []
-        literal = F.array(*map(F.lit, borders)).cast("array<long>")
-        tagged = base.withColumn("__borders", literal).withColumn("__chunk", _chunk(lead, chunks))
-        chunked = tagged
-
-    inner = tagged.select(*out_cols, "__chunk", *within(keys + ["__chunk"]))
-    totals = chunked.groupBy(*keys, "__chunk").agg(
-        *[_AGG[a.kind](F.col(values[n])).alias(f"__t_{n}") for n, a in aggs.items()]
-    )
-    wc = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(
-        *keys,
-        "__chunk",
-        *[_AGG[a.kind](F.col(f"__t_{n}")).over(wc).alias(f"__p_{n}") for n, a in aggs.items()],
-    )
-    joined = inner.join(before, keys + ["__chunk"], "left")
-    return joined.select(
-        *out_cols,
-        *[
-            _combine(a.kind, F.col(f"__p_{n}"), F.col(f"__in_{n}")).alias(n)
-            for n, a in aggs.items()
-        ],
-    )
+    def by_range(rows: DataFrame) -> DataFrame:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = materialize(  # both uses below must see the same ranges
+            rows.repartitionByRange(tasks, *keys, *order).withColumn("__range", F.spark_partition_id()), "ranges")
+        totals = ranged.groupBy(*keys, "__range").agg(
+            *[_AGG[a.kind](F.col(values[n])).alias(f"__t_{n}") for n, a in aggs.items()])
+        earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+        before = totals.select(
+            *keys, "__range",
+            *[_AGG[a.kind](F.col(f"__t_{n}")).over(earlier).alias(f"__p_{n}") for n, a in aggs.items()])
+        inner = ranged.select(*out_cols, "__range", *within([*keys, "__range"]))
+        return inner.join(before, [*keys, "__range"]).select(
+            *out_cols,
+            *[_combine(a.kind, F.col(f"__p_{n}"), F.col(f"__in_{n}")).alias(n) for n, a in aggs.items()])
+
+    if not keys:
+        return by_range(base)
+    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = sizes.where(F.col("__n") > hot_key_rows(df, hot_rows)).select(*keys)
+    n_hot = hot.dropna().count()
+    if not n_hot:
+        return base.select(*out_cols, *[c.alias(n) for c, n in zip(within(keys), aggs)])
+    hot = materialize(hot, "hot-keys")
+    hot = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
+    cold = base.join(hot, keys, "left_anti")
+    return cold.select(*out_cols, *[c.alias(n) for c, n in zip(within(keys), aggs)]).union(
+        by_range(base.join(hot, keys, "left_semi")))
