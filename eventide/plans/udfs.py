@@ -12,11 +12,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import HOUR_MS, floor_to
 from eventide.operators import udfs
+from eventide.operators.carts import Visits
+from eventide.operators.keyed import process_ordered
 from eventide.plans.common import clicks
 from eventide.sources.tables import read_table
 
+VISIT_GAP_MS = 30 * 60_000
+
 
 def canonical_page(urls: pd.Series) -> pd.Series:
     """The page a URL names: blanks stripped, lower case, query and trailing
@@ -98,28 +101,12 @@ def process_window(spark: SparkSession, folder: str) -> DataFrame:
                                "window_start bigint, window_end bigint, pv bigint, uv bigint")
 
 
-def _clicks_before_orders(click_rows: pd.DataFrame, order_rows: pd.DataFrame) -> pd.DataFrame:
-    cols = ["order_id", "user_id", "clicks_before"]
-    if order_rows.empty:
-        return pd.DataFrame(columns=cols)
-    times = click_rows["ts_ms"].sort_values().to_numpy()
-    out = order_rows[["order_id", "user_id"]].copy()
-    out["clicks_before"] = times.searchsorted(order_rows["ts_ms"].to_numpy(), side="left")
-    return out[cols]
-
-
 def process_keyed(spark: SparkSession, folder: str) -> DataFrame:
-    """Per user and UTC hour, a keyed function over clicks and orders together:
-    for each order, the user's clicks earlier in that hour."""
-    c = clicks(spark, folder, with_ts=False).select("user_id", "ts_ms")
-    o = read_table(spark, folder, "order_events").select("order_id", "user_id", "ts_ms")
-    c = c.withColumn("hour", floor_to("ts_ms", HOUR_MS))
-    o = o.withColumn("hour", floor_to("ts_ms", HOUR_MS))
-    # Only keys with orders produce rows, so clicks of other keys are dropped
-    # by a semi-join before any Python runs.
-    c = c.join(o.select("user_id", "hour").distinct(), ["user_id", "hour"], "left_semi")
-    return udfs.process_keyed(c, o, ["user_id", "hour"], _clicks_before_orders,
-                              "order_id string, user_id string, clicks_before bigint")
+    """Visits of each user over clicks and orders together, by a function that keeps the open visit
+    as its state and reports it from a timer, once 30 minutes pass without either."""
+    c = clicks(spark, folder, with_ts=False).select("user_id", "ts_ms", F.lit(0).alias("is_order"))
+    o = read_table(spark, folder, "order_events").select("user_id", "ts_ms", F.lit(1).alias("is_order"))
+    return process_ordered(c.union(o), ["user_id"], ["ts_ms", "is_order"], Visits(VISIT_GAP_MS))
 
 
 APPLY_TABLE_FUNCTION_SQL = """
@@ -137,9 +124,13 @@ FROM click_log WHERE user_id IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NU
 """
 
 PROCESS_KEYED_SQL = """
-SELECT o.order_id, o.user_id,
-       (SELECT count(*) FROM click_log c
-        WHERE c.user_id = o.user_id AND c.url IS NOT NULL AND c.ts_ms < o.ts_ms
-          AND c.ts_ms >= o.ts_ms - ((o.ts_ms % 3600000) + 3600000) % 3600000) AS clicks_before
-FROM order_events o
+SELECT user_id, min(ts_ms) AS started_ms, max(ts_ms) AS last_ms,
+       count(*) FILTER (NOT is_order) AS clicks, count(*) FILTER (is_order) AS orders
+FROM (SELECT *, sum(CASE WHEN ts_ms - before <= 1800000 THEN 0 ELSE 1 END) OVER (
+                  PARTITION BY user_id ORDER BY ts_ms, is_order ROWS UNBOUNDED PRECEDING) AS visit
+      FROM (SELECT *, lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, is_order) AS before
+            FROM (SELECT user_id, ts_ms, false AS is_order FROM click_log
+                  WHERE user_id IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL
+                  UNION ALL SELECT user_id, ts_ms, true FROM order_events)))
+GROUP BY user_id, visit
 """
