@@ -8,9 +8,9 @@ its first column must be integral.  All of them go through
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.prefix import (
@@ -97,3 +97,21 @@ def count_window(df: DataFrame, key: str, order: Sequence[str], size: int, slide
     return res.where(F.col("k") % slide == 0).select(
         *df.columns, "k", F.least(F.col("k"), F.lit(size)).cast("long").alias("cnt")
     )
+
+
+def aggregate_last(df: DataFrame, key: str, order: Sequence[str], size: int, slide: int,
+                   aggs: Mapping[str, Column], hot_rows: int | None = None, block_rows: int = 100_000) -> DataFrame:
+    """At every ``slide``-th row of a key, its position ``k`` and any aggregates over its last ``size`` rows.
+
+    ``aggs`` maps names to aggregate columns, such as ``F.avg("amount")``.  Positions cut a key's rows
+    into blocks of ``block_rows``; the last ``size - 1`` rows of a block are also part of the
+    next, so that each block is a window of its own and no key needs one task.
+    """
+    block_rows = max(block_rows, size)
+    counted = running_aggregate(df, [key], order, {"k": count_so_far()}, hot_rows=hot_rows)
+    own = F.expr(f"(k - 1) div {block_rows}")
+    carried = (F.col("k") - 1) % block_rows > block_rows - size
+    blocks = F.when(carried, F.array(own, own + 1)).otherwise(F.array(own))
+    last = Window.partitionBy(key, "__block").orderBy("k").rowsBetween(1 - size, Window.currentRow)
+    res = counted.withColumn("__block", F.explode(blocks)).withColumns({n: a.over(last) for n, a in aggs.items()})
+    return res.where((F.col("__block") == own) & (F.col("k") % slide == 0)).drop("__block")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.running import (
+    aggregate_last,
     every_nth_average,
     running_count,
     running_extreme,
@@ -121,6 +122,14 @@ def periodic_user_pv(spark: SparkSession, folder: str) -> DataFrame:
     return periodic_count(log, "user_id", PERIOD_MS)
 
 
+def recent_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """At every second order of a buyer: total, mean and largest amount of their last ten orders."""
+    amount = F.col("amount_cents")
+    recent = aggregate_last(_orders(spark, folder), "user_id", ORDER_ORDER, 10, 2, {
+        "total_cents": F.sum(amount), "mean_cents": F.avg(amount), "max_cents": F.max(amount)})
+    return recent.select("order_id", "user_id", "k", "total_cents", "mean_cents", "max_cents")
+
+
 # --- Reference SQL (DuckDB dialect) -------------------------------------------
 
 _BY_ORDER = "PARTITION BY user_id ORDER BY ts_ms, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -214,3 +223,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS k
       FROM click_log WHERE user_id IS NOT NULL)
 GROUP BY user_id, page
 """
+
+RECENT_ORDER_AMOUNTS_SQL = """
+SELECT order_id, user_id, k, total_cents, mean_cents, max_cents
+FROM (SELECT order_id, user_id, row_number() OVER (PARTITION BY user_id ORDER BY ts_ms, order_id) AS k,
+             (sum(amount_cents) OVER recent)::BIGINT AS total_cents, avg(amount_cents) OVER recent AS mean_cents,
+             max(amount_cents) OVER recent AS max_cents
+      FROM order_events
+      WINDOW recent AS (PARTITION BY user_id ORDER BY ts_ms, order_id ROWS 9 PRECEDING))
+WHERE k % 2 = 0
+"""

@@ -22,8 +22,9 @@ from eventide.sinks.files import one_line, read_text_buckets
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import jobs
 from eventide.streaming.fired import WINDOW_COLUMNS, FiredWindows
+from eventide.streaming.carried import FullBatches, HistoryPages
 from eventide.streaming.late import (
-    corrected_counts_handler, late_counts_handler, read_corrected_counts, read_late_counts,
+    corrected_counts_handler, feed_counts_handler, read_corrected_counts, read_feed_counts, watermark_trace_handler,
 )
 
 BEFORE_MS, AFTER_MS, LONG_DELAY_MS = -5_000, 10_000, 3 * 86_400_000
@@ -106,13 +107,56 @@ def ingest_click_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_data_url_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Late-data URL counts on the streamed line feed, with too-late lines
-    and malformed lines written to side tables."""
+    """Views per URL and 10 s window from the streamed line feed, corrected for lines up to 1 min
+    late; later lines and malformed ones go to side tables."""
     run = run_folder(spark, "stream_late_data_url_counts")
     lines = stream_table(spark, folder, "click_lines").select("line_id", "line")
-    handler = late_counts_handler(f"{run}/tables", 10_000, 2_000, 60_000)
+    handler = feed_counts_handler(f"{run}/tables", 10_000, 2_000, 60_000)
     finish(jobs.start_batches(lines, f"{run}/checkpoint", handler, mode="append"))
-    return read_late_counts(spark, f"{run}/tables", 10_000)
+    return read_feed_counts(spark, f"{run}/tables", 10_000)
+
+
+def stream_watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed click with the watermark it saw, and whether it was on time, late or too late."""
+    run = run_folder(spark, "stream_watermark_trace")
+    log = stream_table(spark, folder, "click_log").where(VALID_CLICK).select("seq", "ts_ms")
+    handler = watermark_trace_handler(f"{run}/tables", 10_000, 2_000, 60_000)
+    finish(jobs.start_batches(log, f"{run}/checkpoint", handler, mode="append"))
+    return spark.read.parquet(f"{run}/tables/trace").drop("batch_id")
+
+
+def stream_history_join_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """App and provider payments of the same order, however far apart they stream in."""
+    run = run_folder(spark, "stream_history_join_payments")
+    pairs = jobs.history_join_stream(
+        stream_table(spark, folder, "app_payments").withColumnRenamed("ts_ms", "app_ts_ms"),
+        stream_table(spark, folder, "provider_payments").withColumnRenamed("ts_ms", "provider_ts_ms"), "order_id")
+    finish(jobs.start_append(pairs, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out").select(
+        "order_id", "channel", "app_ts_ms", "provider", "status", "provider_ts_ms")
+
+
+def _discard():
+    """Stands in for a store: takes each batch and keeps nothing."""
+    return lambda number, rows: None
+
+
+def stream_buffered_click_sink(spark: SparkSession, folder: str, writer_factory=_discard) -> DataFrame:
+    """Clicks written to an external store in full batches of ten, whatever the micro-batches hold."""
+    run = run_folder(spark, "stream_buffered_click_sink")
+    log = stream_table(spark, folder, "click_log").select("seq", "user_id", "url", "ts_ms")
+    batches = FullBatches(f"{run}/tables", 10, writer_factory)
+    finish(jobs.start_batches(log, f"{run}/checkpoint", batches.handle, mode="append"))
+    return batches.flush(spark, log.schema)
+
+
+def stream_user_event_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's full click history in pages of 10,000, built while clicks stream in."""
+    run = run_folder(spark, "stream_user_event_history")
+    log = stream_table(spark, folder, "click_log").where(F.col("user_id").isNotNull())
+    pages = HistoryPages(f"{run}/tables")
+    finish(jobs.start_batches(log, f"{run}/checkpoint", pages.handle, mode="append"))
+    return pages.read(spark)
 
 
 def stream_running_visit_count(spark: SparkSession, folder: str) -> DataFrame:

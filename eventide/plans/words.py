@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.operators.words import running_word_count as running_words
 from eventide.operators.words import tokenize, word_count
 from eventide.sources.tables import read_table
+from eventide.sources.text import read_lines
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +19,12 @@ def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return word_count(_lines(spark, folder))
 
 
+def count_words_of_files(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """Read text files line by line and write the total per word to the new folder ``out``."""
+    word_count(read_lines(spark, files), "value").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per token in line order, how often its word has been seen so far."""
     return running_words(_lines(spark, folder))

@@ -128,6 +128,15 @@ def interval_join_stream(orders: DataFrame, clicks: DataFrame, lower_ms: int,
         "order_id", F.col("o_user").alias("user_id"), "order_ts_ms", "click_seq", "url", "click_ts_ms")
 
 
+def history_join_stream(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """All pairs of rows with an equal ``key``, each emitted when the later of the two arrives.
+
+    There is no time limit, so both sides' whole history stays in RocksDB state.
+    """
+    use_rocksdb_state(left.sparkSession)
+    return left.join(right, key)
+
+
 def reconcile_stream(app: DataFrame, provider: DataFrame, tolerance_ms: int) -> DataFrame:
     """App and provider payments matched within ``tolerance_ms``; a row with no
     partner is emitted (status ``missing_right`` / ``missing_left``) once the

@@ -1,19 +1,9 @@
-"""Late-data URL counting on a stream of raw click lines, with a side output.
-
-Spark drops rows behind the watermark without telling anyone, and has no side
-output.  This job therefore tags rows itself in ``foreachBatch``: the
-watermark in force during micro-batch ``n`` is the greatest event time of
-batches ``< n`` minus the delay (and 1 ms), kept in a one-row table per batch.
-Each batch then writes
-
-* malformed lines to ``quarantine/batch_id=n``,
-* too-late rows to ``too_late/batch_id=n`` (the side output),
-* count increments per URL and window to ``counts/batch_id=n``: one
-  correction per micro-batch that touched a window,
-* its watermark to ``watermark/batch_id=n``.
-
-Every write replaces the batch's own folder, so a replayed batch leaves the
-same tables.  The final count of a window is the sum of its increments.
+"""Counting events on a stream by how late they arrive, with side outputs.
+
+Spark drops rows behind the watermark without telling anyone, and has no side output.  These
+jobs therefore judge every row in ``foreachBatch`` by the watermark of the rows before it,
+carried from batch to batch in a one-row table.  Every write replaces the batch's own folder, so
+a replayed batch leaves the same tables.
 """
 
 from __future__ import annotations
@@ -33,51 +23,6 @@ def previous_watermark(spark: SparkSession, path: str, batch_id: int):
     return spark.read.parquet(f"{path}/watermark/batch_id={batch_id - 1}").first()["wm"]
 
 
-def late_counts_handler(path: str, size_ms: int, delay_ms: int, lateness_ms: int):
-    """The ``foreachBatch`` function writing the tables described above."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        wm_prev = previous_watermark(spark, path, batch_id)
-        parsed = batch.select("line_id", "line", parse_click_line("line").alias("p")).select(
-            "line_id", "line", "p.*").persist()
-        try:
-            parsed.where(~F.col("ok")).select("line_id", "line").write.mode("overwrite").parquet(
-                f"{path}/quarantine/batch_id={batch_id}")
-            good = parsed.where(F.col("ok"))
-            wm = F.lit(wm_prev).cast("long")
-            start = floor_to("ts_ms", size_ms)
-            tagged = good.select(
-                "line_id", "user_id", "url", "ts_ms", start.alias("window_start"),
-                tier(wm, start + size_ms, lateness_ms).alias("tier"))
-            tagged.where(F.col("tier") == TOO_LATE).drop("tier").write.mode("overwrite").parquet(
-                f"{path}/too_late/batch_id={batch_id}")
-            counted = tagged.where(F.col("tier") != TOO_LATE).groupBy("url", "window_start").agg(
-                F.count(F.lit(1)).alias("cnt"),
-                F.count(F.when(F.col("tier") == LATE, F.lit(1))).alias("late_cnt"))
-            counted.write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
-            top = good.agg(F.max("ts_ms").alias("m")).first()["m"]
-            new_wm = wm_prev
-            if top is not None:
-                cand = top - delay_ms - 1
-                new_wm = cand if wm_prev is None else max(wm_prev, cand)
-            spark.createDataFrame([(new_wm,)], "wm bigint").write.mode("overwrite").parquet(
-                f"{path}/watermark/batch_id={batch_id}")
-        finally:
-            parsed.unpersist()
-
-    return handle
-
-
-def read_late_counts(spark: SparkSession, path: str, size_ms: int) -> DataFrame:
-    """Final counts per URL and window: the sum of every batch's increments."""
-    inc = spark.read.parquet(f"{path}/counts")
-    return inc.groupBy("url", "window_start").agg(
-        F.sum("cnt").alias("cnt"), F.sum("late_cnt").alias("late_cnt")
-    ).select("url", "window_start", (F.col("window_start") + size_ms).alias("window_end"), "cnt",
-             "late_cnt")
-
-
 COUNTS = "{key} string, window_start long, close_cnt long, cnt long, last_late_seq long"
 
 
@@ -142,3 +87,43 @@ def read_corrected_counts(spark: SparkSession, path: str, key: str, size_ms: int
     return closed.unionByName(still_open.drop("batch_id")).select(
         key, "window_start", (F.col("window_start") + size_ms).alias("window_end"), "close_cnt", "cnt",
         "last_late_seq")
+
+
+def feed_counts_handler(path: str, size_ms: int, delay_ms: int, lateness_ms: int):
+    """The ``foreachBatch`` function that counts raw feed lines (``line_id``, ``line``) per URL and window.
+
+    Malformed lines go to ``quarantine``; the others are counted in the order of their ids as by
+    :func:`corrected_counts_handler`, which writes the too-late ones to ``too_late``.
+    """
+    count = corrected_counts_handler(path, "url", size_ms, delay_ms, lateness_ms)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.select("line_id", "line", parse_click_line("line").alias("p")).persist()
+        write_batch_partition(parsed.where("NOT p.ok").select("line_id", "line"), f"{path}/quarantine", batch_id)
+        count(parsed.where("p.ok").select(F.col("line_id").alias("seq"), "p.user_id", "p.url", "p.ts_ms"), batch_id)
+        parsed.unpersist()
+
+    return handle
+
+
+def read_feed_counts(spark: SparkSession, path: str, size_ms: int) -> DataFrame:
+    """Views per URL and window: ``cnt`` with late lines, and ``late_cnt``, those alone."""
+    counts = read_corrected_counts(spark, path, "url", size_ms)
+    return counts.select("url", "window_start", "window_end", "cnt", (F.col("cnt") - F.col("close_cnt")).alias("late_cnt"))
+
+
+def watermark_trace_handler(path: str, size_ms: int, delay_ms: int, lateness_ms: int):
+    """The ``foreachBatch`` function that writes every row to ``trace`` with the watermark it saw and its tier."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, columns = batch.sparkSession, batch.columns
+        before = previous_watermark(spark, path, batch_id)
+        wm = F.greatest("wm", F.lit(before).cast("long"))
+        traced = with_watermark_trace(batch, delay_ms=delay_ms).select(*columns, wm.alias("wm"))
+        end = floor_to("ts_ms", size_ms) + size_ms
+        write_batch_partition(traced.withColumn("tier", tier(F.col("wm"), end, lateness_ms)), f"{path}/trace", batch_id)
+        newest = batch.agg(F.max("ts_ms") - (delay_ms + 1)).first()[0]
+        after = max((w for w in (before, newest) if w is not None), default=None)
+        write_batch_partition(spark.createDataFrame([(after,)], "wm bigint"), f"{path}/watermark", batch_id)
+
+    return handle

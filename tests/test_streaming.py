@@ -281,7 +281,7 @@ def test_text_file_stream_writes_each_line_once_across_restart(spark):
 
 
 def test_late_line_counts_over_several_batches(spark):
-    from eventide.streaming.late import late_counts_handler, read_late_counts
+    from eventide.streaming.late import feed_counts_handler, read_feed_counts
     root = tempfile.mkdtemp(prefix="run-")
     src = os.path.join(root, "in")
     schema = "line_id long, line string"
@@ -291,16 +291,16 @@ def test_late_line_counts_over_several_batches(spark):
         [(4, "u3,./a,72000"), (5, "u1,./b,15000")],
         [(6, "u2,./a,8000"), (7, "u3,./b,15500")],
     ]
-    handler = late_counts_handler(f"{root}/t", 10_000, 2_000, 60_000)
+    handler = feed_counts_handler(f"{root}/t", 10_000, 2_000, 60_000)
     for i, rows in enumerate(batches):
         _drop(spark, rows, schema, src, f"b{i}")
         lines = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
         finish(jobs.start_batches(lines, f"{root}/ckpt", handler, mode="append"))
-    counts = sorted(tuple(r) for r in read_late_counts(spark, f"{root}/t", 10_000).collect())
-    # Batch 3 sees watermark 72000 - 2001: window [0, 10000) is past its lateness, so line 6 is
-    # too late; window [10000, 20000) still accepts line 7 as late.
-    assert counts == [("./a", 0, 10000, 2, 0), ("./a", 70000, 80000, 1, 0), ("./b", 10000, 20000, 2, 1)]
-    too_late = [r["line_id"] for r in spark.read.parquet(f"{root}/t/too_late").collect()]
+    counts = sorted(tuple(r) for r in read_feed_counts(spark, f"{root}/t", 10_000).collect())
+    # After line 4 the watermark is 72000 - 2001: window [0, 10000) is past its lateness, so line 6 is
+    # too late; window [10000, 20000) still accepts lines 5 and 7 as late.
+    assert counts == [("./a", 0, 10000, 2, 0), ("./a", 70000, 80000, 1, 0), ("./b", 10000, 20000, 2, 2)]
+    too_late = [r["seq"] for r in spark.read.parquet(f"{root}/t/too_late").collect()]
     assert too_late == [6]
     assert [r["line_id"] for r in spark.read.parquet(f"{root}/t/quarantine").collect()] == [3]
 
