@@ -23,9 +23,10 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.prefix import Prefix, running_aggregate
 from eventide.session import materialize
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -115,10 +116,10 @@ def with_references(pages: DataFrame, least_bytes: int) -> DataFrame:
 def shard_borders(pages: DataFrame, shard_bytes: int) -> np.ndarray:
     """Page ids that divide the pages into shards of about equal size.
 
-    They come from a sample by hash, about a hundred pages for each shard, and so
-    are the same in every run.
+    They come from a sample by hash, about a hundred pages for each shard, and so are the same in
+    every run.  Spark adds up the sample; only the borders are gathered.
     """
-    size = F.octet_length(F.coalesce("html", F.lit("")))
+    size = F.octet_length(F.coalesce("html", F.lit(""))).cast("long")
     sized = pages.select("page_id", size.alias("size"))
     rows, total = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = -(-total // shard_bytes)
@@ -126,12 +127,16 @@ def shard_borders(pages: DataFrame, shard_bytes: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     every = max(1, rows // (100 * shards))
     sample = sized.where(F.col("page_id").isNotNull() & (F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0))
-    table = sample.toArrow().sort_by([("page_id", "ascending"), ("size", "ascending")])
-    ids, done = table["page_id"].to_numpy(), np.cumsum(table["size"].to_numpy())
-    if not len(ids):
+    sampled = sample.agg(F.sum("size")).first()[0]
+    if not sampled:
         return np.zeros(0, np.int64)
-    cuts = np.searchsorted(done, done[-1] * np.arange(1, shards) / shards)
-    return np.unique(ids[cuts])
+    summed = running_aggregate(sample, [], ["page_id", "size"], {"done": Prefix("sum", F.col("size"))})
+
+    def shard(done: Column) -> Column:
+        return F.least(F.floor(done * shards / sampled), F.lit(shards - 1))
+
+    cuts = summed.where(shard(F.col("done") - F.col("size")) < shard(F.col("done"))).select("page_id").distinct()
+    return np.sort(cuts.toArrow()["page_id"].to_numpy())
 
 
 def write_archives(
