@@ -96,7 +96,10 @@ def near_words(words: DataFrame) -> DataFrame:
     sides = [key for longer in (-1, 0, 1) for key in _sides("place", size + longer)]
     pivots = placed.select("word", "n", F.explode("at.pivots").alias("place")).select(
         "word", "n", F.explode(F.array(*sides)).alias("key"))
-    pairs = pivots.join(index, "key").where(F.levenshtein("word", "near", 1) == 1)
+    # one edit leaves half of the shorter word whole at its start or its end, which is quick to see
+    half = F.expr("least(length(word), length(near)) div 2")
+    alike = F.startswith("near", F.left("word", half)) | F.endswith("near", F.right("word", half))
+    pairs = pivots.join(index, "key").where(alike & (F.levenshtein("word", "near", 1) == 1))
     there = pairs.select("word", "near", "near_n")
     back = pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return there.union(back).distinct()
