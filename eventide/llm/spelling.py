@@ -6,8 +6,8 @@ pivot of each word whole.  For two words one edit apart, the word whose prefix e
 rarer bigram then has a pivot in the other's prefix.  The edit lies on one side of that pivot:
 if it lies behind, the pivot has not moved and the words agree up to it; if it lies before, the
 pivot has moved by the difference in length and they agree from it on.  So pivots are joined to
-prefix bigrams by length and by the text on one side, and each candidate's edit distance is
-checked in the join.
+prefix bigrams by length and by the text that such an edit leaves whole, and each candidate's edit
+distance is checked in the join.
 """
 
 from __future__ import annotations
@@ -74,10 +74,25 @@ def _places(word: Column, counts: Mapping[str, int]) -> Column:
     return found(word)
 
 
-def _sides(at: str, size: Column) -> list[Column]:
-    """Keys for the text up to the bigram at ``at`` and from it on, in a word of length ``size``."""
-    ends = {"start": F.expr(f"left(word, {at} + 2)"), "end": F.expr(f"substring(word, {at} + 1)")}
-    return [F.xxhash64(F.lit(side), text, size) for side, text in ends.items()]
+def _shared_texts(at: Column, longer: int = 0) -> list[Column]:
+    """Keys for the texts that a word shares with one ``longer`` by so many letters and one edit away.
+
+    ``at`` is the place of a bigram that the edit spares.  Each side of it is cut in the middle.  An
+    edit behind the bigram leaves either all text up to the cut, or the bigram with all before it
+    and the text from the cut on; likewise for an edit before it, which may move the bigram.
+    """
+    word, length = F.col("word"), F.length("word")
+    size = length + longer
+
+    def key(place: Column, head: Column, tail: Column) -> Column:
+        """Of the first ``head`` letters and those behind ``tail``, counted in the other word."""
+        back = size - tail
+        return F.xxhash64(place, size, head, tail, word.substr(F.lit(1), head), word.substr(length - back + 1, back))
+
+    end, moved = at + 2, at + longer
+    behind, before = F.floor((end + size) / 2).cast("int"), F.ceil(moved / 2).cast("int")
+    return [key(at, behind, size), F.when(behind > end, key(at, end, behind)),
+            key(moved, F.lit(0), before), F.when(before < moved, key(moved, before, moved))]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -90,16 +105,13 @@ def near_words(words: DataFrame) -> DataFrame:
     # the letters allow 8100 bigrams at most
     counts = {r["gram"]: r["count"] for r in words.select(bigram.alias("gram")).groupBy("gram").count().collect()}
     placed = materialize(words.select("word", "n", _places(F.col("word"), counts).alias("at")), "grams")
-    size = F.length("word")
+    place = F.col("place")
     index = placed.select("word", "n", F.explode("at.prefix").alias("place")).select(
-        F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(*_sides("place", size))).alias("key"))
-    sides = [key for longer in (-1, 0, 1) for key in _sides("place", size + longer)]
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(*_shared_texts(place))).alias("key"))
+    texts = [key for longer in (-1, 0, 1) for key in _shared_texts(place, longer)]
     pivots = placed.select("word", "n", F.explode("at.pivots").alias("place")).select(
-        "word", "n", F.explode(F.array(*sides)).alias("key"))
-    # one edit leaves half of the shorter word whole at its start or its end, which is quick to see
-    half = F.expr("least(length(word), length(near)) div 2")
-    alike = F.startswith("near", F.left("word", half)) | F.endswith("near", F.right("word", half))
-    pairs = pivots.join(index, "key").where(alike & (F.levenshtein("word", "near", 1) == 1))
+        "word", "n", F.explode(F.array(*texts)).alias("key"))
+    pairs = pivots.join(index, "key").where(F.levenshtein("word", "near", 1) == 1)
     there = pairs.select("word", "near", "near_n")
     back = pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return there.union(back).distinct()
@@ -140,14 +152,18 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def word_runs(docs: DataFrame, text: str = "text") -> DataFrame:
+def word_runs(docs: DataFrame, text: str = "text", least_letters: int = 1) -> DataFrame:
     """One row per run of letters in whole texts: ``word``, A to Z in lower case, in place of the text.
 
-    Null texts have no words.  A column named ``word`` is replaced.
+    Runs of fewer than ``least_letters`` are left out.  Null texts have no words.  A column named
+    ``word`` is replaced.
     """
-    runs = F.regexp_extract_all(lower_ascii(F.col(f"`{text}`")), F.lit(f"[{LETTERS}]+"), F.lit(0))
+    runs = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(f"[A-Z{LETTERS}]{{{least_letters},}}"), F.lit(0))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "word")]
-    return docs.select(*others, F.explode(runs).alias("word"))
+    word = F.col("word")
+    # most words have no capitals and need no letter-by-letter change
+    lowered = F.when(F.lower(word) == word, word).otherwise(lower_ascii(word))
+    return docs.select(*others, F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
 def count_words(runs: DataFrame, least_letters: int = 5, least_count: int = 3) -> DataFrame:
