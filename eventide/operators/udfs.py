@@ -10,9 +10,12 @@ Python runs in Arrow batches (``pandas_udf``, ``mapInPandas``,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
+from pandas.core.groupby import DataFrameGroupBy
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +31,25 @@ def apply_scalar(df: DataFrame, fn: Callable[..., pd.Series], cols: Sequence[str
     return df.withColumn(out, udf(*[F.col(c) for c in cols]))
 
 
-def apply_table_function(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str,
-                         keep: Sequence[str] = ()) -> DataFrame:
-    """Call ``fn(row_as_dict)`` for every row; it yields any number of output
-    tuples matching ``schema`` (after the ``keep`` columns, which are copied
-    from the input row)."""
-    out_names = [f.split()[0] for f in schema.split(",")]
-    keep = list(keep)
+def apply_table_function(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str,
+                         args: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Join every row with the rows that ``fn(*args)`` yields for it: any number of tuples of ``schema``.
+
+    ``keep`` names the columns copied from the input row; they are repeated a batch at a time.
+    (Spark's own table functions in a lateral join exchange one Arrow batch per row.)
+    """
+    args, keep = list(args), list(keep)
+    names = [f.split()[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                for produced in fn(rec):
-                    rows.append([rec[k] for k in keep] + list(produced))
-            yield pd.DataFrame(rows, columns=keep + out_names)
+        for rows in batches:
+            made = [list(fn(*values)) for values in zip(*(rows[c] for c in args))]
+            kept = rows[keep].iloc[np.repeat(np.arange(len(rows)), [len(m) for m in made])]
+            new = pd.DataFrame(list(chain.from_iterable(made)), columns=names)
+            yield pd.concat([kept.reset_index(drop=True), new], axis=1)
 
-    kept_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema if f.name in keep)
-    full = ", ".join(x for x in (kept_schema, schema) if x)
-    return df.mapInPandas(run, full)
+    kept_schema = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep]
+    return df.select(*dict.fromkeys(keep + args)).mapInPandas(run, ", ".join([*kept_schema, schema]))
 
 
 def map_with_lifecycle(df: DataFrame, setup: Callable[[int], object],
@@ -89,6 +92,72 @@ def aggregate_window(df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms:
     )
 
 
+class Accumulator(Protocol):
+    """A caller's own aggregate over many groups at once, whose states can be merged.
+
+    ``state`` and ``result`` are the columns of the states and of the results, as DDL.
+    """
+
+    state: str
+    result: str
+
+    def start(self, rows: pd.DataFrame) -> pd.DataFrame:
+        """One state for each row."""
+
+    def merge(self, states: DataFrameGroupBy) -> pd.DataFrame:
+        """One state for each group of states, whatever their order and number."""
+
+    def finish(self, states: pd.DataFrame) -> pd.DataFrame:
+        """The result of each state."""
+
+
+def accumulate(df: DataFrame, keys: Sequence[str], function: Accumulator) -> DataFrame:
+    """Aggregate ``df`` per ``keys`` with a caller's accumulator.
+
+    Each Arrow batch is merged to one state per group before the shuffle.  Behind it, batches of
+    sorted states are merged in turn, with one open state carried on, so no group is ever held
+    as a whole.  Null keys form a group.
+    """
+    keys = list(keys)
+    key_schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keys)
+
+    def merged(states: pd.DataFrame) -> pd.DataFrame:
+        # numbers stand for the groups, so that null keys and their types stay as they are
+        group = states.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+        first = np.unique(group, return_index=True)[1]
+        own = states.drop(columns=keys).groupby(group, sort=True)
+        return pd.concat([states[keys].iloc[first].reset_index(drop=True), function.merge(own).reset_index(drop=True)], axis=1)
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield merged(pd.concat([rows[keys], function.start(rows)], axis=1))
+
+    def finished(states: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([states[keys], function.finish(states.drop(columns=keys))], axis=1)
+
+    def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carried = None
+        for states in batches:
+            if len(states):
+                states = merged(states if carried is None else pd.concat([carried, states], ignore_index=True))
+                carried = states.iloc[-1:]
+                yield finished(states.iloc[:-1])
+        if carried is not None:
+            yield finished(carried)
+
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partial = df.mapInPandas(begin, f"{key_schema}, {function.state}")
+    placed = partial.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return placed.mapInPandas(complete, f"{key_schema}, {function.result}")
+
+
+def accumulate_window(df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int | None,
+                      function: Accumulator, ts: str = "ts") -> DataFrame:
+    """:func:`accumulate` per key and window; adds ``window_start`` and ``window_end`` (epoch ms)."""
+    return accumulate(framed(df, size_ms, slide_ms, ts), [*keys, "window_start", "window_end"], function)
+
+
 def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                     schema: str) -> DataFrame:
     """Call ``fn`` once per group of ``keys`` with all of the group's rows.
@@ -131,19 +200,22 @@ def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFra
     return placed.mapInPandas(run, schema)
 
 
+def framed(df: DataFrame, size_ms: int, slide_ms: int | None, ts: str) -> DataFrame:
+    """Every row once per window that holds it, with the window's bounds (epoch ms)."""
+    return df.withColumn("__w", windowed(df, size_ms, slide_ms, ts)).select(
+        "*",
+        F.unix_millis(F.col("__w.start")).alias("window_start"),
+        F.unix_millis(F.col("__w.end")).alias("window_end"),
+    ).drop("__w")
+
+
 def process_window(df: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int | None,
                    fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                    ts: str = "ts") -> DataFrame:
     """Call ``fn`` once per key and window with all of its rows, plus
     ``window_start`` and ``window_end`` (epoch ms) columns.  One group is
     held in memory at a time, so windows must be sized to fit a task."""
-    w = windowed(df, size_ms, slide_ms, ts)
-    framed = df.withColumn("__w", w).select(
-        "*",
-        F.unix_millis(F.col("__w.start")).alias("window_start"),
-        F.unix_millis(F.col("__w.end")).alias("window_end"),
-    ).drop("__w")
-    return apply_per_group(framed, [*keys, "window_start", "window_end"], fn, schema)
+    return apply_per_group(framed(df, size_ms, slide_ms, ts), [*keys, "window_start", "window_end"], fn, schema)
 
 
 def _side(group: pd.DataFrame, tag: int, fields) -> pd.DataFrame:

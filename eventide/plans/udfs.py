@@ -37,20 +37,16 @@ def apply_scalar(spark: SparkSession, folder: str) -> DataFrame:
 _SEGMENT = re.compile(r"[^/?]+")
 
 
-def url_segments(row: dict):
-    """The path segments of a click's URL, one output row each."""
-    url = row.get("url")
-    if url is None:
-        return
-    path = url.split("?", 1)[0]
-    for i, seg in enumerate(_SEGMENT.findall(path)):
-        yield (i, seg)
+def url_segments(url: str | None):
+    """The path segments of a URL with their positions, one output row each."""
+    if url is not None:
+        yield from enumerate(_SEGMENT.findall(url.split("?", 1)[0]))
 
 
 def apply_table_function(spark: SparkSession, folder: str) -> DataFrame:
     """Every click expanded to one row per path segment of its URL."""
     log = read_table(spark, folder, "click_log").select("seq", "url")
-    return udfs.apply_table_function(log, url_segments, "pos int, segment string", keep=["seq"])
+    return udfs.apply_table_function(log, url_segments, "pos int, segment string", ["url"], keep=["seq"])
 
 
 def _open_task(index: int) -> dict:
@@ -84,6 +80,42 @@ def aggregate_window(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+class Rhythm:
+    """How evenly clicks are spread: their number, mean time and standard deviation.
+
+    States hold count, mean and summed squared distance from the mean, which merge without the
+    loss of digits that sums of squares would have.
+    """
+
+    state = "views bigint, mean double, apart double"
+    result = "views bigint, mean_ms double, spread_ms double"
+
+    def start(self, rows: pd.DataFrame) -> pd.DataFrame:
+        since = (rows["ts_ms"] - rows["window_start"]).astype("float64")
+        return pd.DataFrame({"views": 1, "mean": since, "apart": 0.0}, index=rows.index)
+
+    def merge(self, states) -> pd.DataFrame:
+        rows = states.obj
+        views = states["views"].sum()
+        mean = (rows["mean"] * rows["views"]).groupby(states.ngroup()).sum() / views
+        off = rows["mean"] - mean.reindex(states.ngroup()).to_numpy()
+        apart = (rows["apart"] + rows["views"] * off**2).groupby(states.ngroup()).sum()
+        return pd.DataFrame({"views": views, "mean": mean, "apart": apart})
+
+    def finish(self, states: pd.DataFrame) -> pd.DataFrame:
+        spread = (states["apart"] / states["views"]) ** 0.5
+        return pd.DataFrame({"views": states["views"], "mean_ms": states["mean"], "spread_ms": spread})
+
+
+def window_click_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+    """Per URL and sliding window of 10 s every 5 s, how evenly its clicks are spread.
+
+    ``mean_ms`` counts from the start of the window.  A busy URL's clicks are merged where they are read.
+    """
+    log = clicks(spark, folder).select("url", "ts", "ts_ms")
+    return udfs.accumulate_window(log, ["url"], 10_000, 5_000, Rhythm())
+
+
 def _window_visitors(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({
         "window_start": [int(pdf["window_start"].iloc[0])],
@@ -134,3 +166,11 @@ FROM (SELECT *, sum(CASE WHEN ts_ms - before <= 1800000 THEN 0 ELSE 1 END) OVER
                   UNION ALL SELECT user_id, ts_ms, true FROM order_events)))
 GROUP BY user_id, visit
 """
+
+WINDOW_CLICK_RHYTHM_SQL = """
+SELECT url, s AS window_start, s + 10000 AS window_end, count(*) AS views, avg(ts_ms - s) AS mean_ms,
+       stddev_pop(ts_ms - s) AS spread_ms
+FROM (SELECT url, ts_ms, unnest([b, b - 5000]) AS s
+      FROM (SELECT url, ts_ms, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS b FROM click_log
+            WHERE user_id IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL)) GROUP BY ALL
+"""

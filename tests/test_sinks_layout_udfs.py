@@ -1,8 +1,10 @@
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.udfs import accumulate
 from eventide.plans import layout as Y
 from eventide.plans import sinks as S
 from eventide.plans import udfs as U
@@ -67,3 +69,42 @@ def test_aggregate_window_views_match_counts(spark, sf001):
     agg = U.aggregate_window(spark, sf001).select("url", "window_start", F.col("views").alias("cnt"))
     base = W.url_view_counts_sliding(spark, sf001).select("url", "window_start", "cnt")
     assert agg.exceptAll(base).count() == 0 and base.exceptAll(agg).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_click_rhythm_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    cols, rows = duck(path, U.WINDOW_CLICK_RHYTHM_SQL)
+    want = {r[:4]: r[4:] for r in rows}
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in U.window_click_rhythm(spark, path).select(*cols).collect()}
+    assert got.keys() == want.keys() and want
+    assert all(got[k] == pytest.approx(want[k], abs=1e-3) for k in want)
+
+
+class Longest:
+    """The longest name of a group and its number of rows."""
+
+    state = result = "name string, rows bigint"
+
+    def start(self, rows):
+        return pd.DataFrame({"name": rows["name"], "rows": 1})
+
+    def merge(self, states):
+        rows = states.obj.assign(size=states.obj["name"].str.len(), group=states.ngroup())
+        longest = rows.sort_values(["size", "name"]).groupby("group")["name"].last()
+        return pd.DataFrame({"name": longest, "rows": states["rows"].sum()})
+
+    def finish(self, states):
+        return states
+
+
+def test_accumulators_merge_before_the_shuffle_and_across_batches(spark):
+    rows = spark.range(0, 5000, 1, 3).selectExpr("IF(id % 10 < 8, null, id % 10) AS k", "repeat('x', CAST(id % 97 AS INT)) AS name")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = {r["k"]: (len(r["name"]), r["rows"]) for r in accumulate(rows, ["k"], Longest()).collect()}
+        assert accumulate(rows.limit(0), ["k"], Longest()).count() == 0
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == {None: (96, 4000), 8: (96, 500), 9: (96, 500)}
