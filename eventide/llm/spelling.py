@@ -112,9 +112,9 @@ def near_words(words: DataFrame) -> DataFrame:
     pivots = placed.select("word", "n", F.explode("at.pivots").alias("place")).select(
         "word", "n", F.explode(F.array(*texts)).alias("key"))
     pairs = pivots.join(index, "key").where(F.levenshtein("word", "near", 1) == 1)
-    there = pairs.select("word", "near", "near_n")
-    back = pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return there.union(back).distinct()
+    there = F.struct("word", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(there, back))).distinct()
 
 
 def follow(forms: DataFrame) -> DataFrame:
