@@ -69,6 +69,22 @@ def hot_key_rows(df: DataFrame, hot_rows: int | None = None) -> int:
     return int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys to split: a stored table of ``count`` rows, or none."""
+
+    count: int
+    keys: DataFrame | None = None
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
+    """Keys with more than ``hot_rows`` rows, for several running aggregates over the same rows."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = sizes.where(F.col("__n") > hot_key_rows(df, hot_rows)).select(*keys)
+    count = hot.dropna().count()
+    return HotKeys(count, materialize(hot, "hot-keys") if count else None)
+
+
 def _combine(kind: str, before: Column, within: Column) -> Column:
     if kind == "sum":
         return (
@@ -87,11 +103,13 @@ def running_aggregate(
     *,
     exclusive: bool = False,
     hot_rows: int | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: its aggregate over the key's rows
     up to this row in ``order`` (or strictly before it when ``exclusive``).
 
-    ``order`` must identify rows uniquely within a key.
+    ``order`` must identify rows uniquely within a key.  ``hot_keys`` saves counting the keys again
+    if :func:`find_hot_keys` did so.
     """
     keys, order = list(keys), list(order)
     values = {name: f"__v{i}" for i, name in enumerate(aggs)}
@@ -122,13 +140,10 @@ def running_aggregate(
 
     if not keys:
         return by_range(base)
-    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = sizes.where(F.col("__n") > hot_key_rows(df, hot_rows)).select(*keys)
-    n_hot = hot.dropna().count()
-    if not n_hot:
+    found = hot_keys or find_hot_keys(df, keys, hot_rows)
+    if not found.count:
         return base.select(*out_cols, *[c.alias(n) for c, n in zip(within(keys), aggs)])
-    hot = materialize(hot, "hot-keys")
-    hot = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
+    hot = F.broadcast(found.keys) if found.count <= BROADCAST_KEYS else found.keys
     cold = base.join(hot, keys, "left_anti")
     return cold.select(*out_cols, *[c.alias(n) for c, n in zip(within(keys), aggs)]).union(
         by_range(base.join(hot, keys, "left_semi")))

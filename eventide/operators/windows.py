@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to, ms_to_ts
-from eventide.operators.prefix import Prefix, running_aggregate
+from eventide.operators.prefix import Prefix, find_hot_keys, running_aggregate
 
 
 def duration(ms: int) -> str:
@@ -143,8 +143,9 @@ def session_ids(df: DataFrame, key: str, gap_ms: int, ts_ms: str = "ts_ms",
     hot keys, instead of one window holding a key's whole history.
     """
     order = [ts_ms, tie]
+    hot_keys = find_hot_keys(df, [key], hot_rows)
     prev = running_aggregate(df, [key], order, {"__prev": Prefix("max", F.col(ts_ms))},
-                             exclusive=True, hot_rows=hot_rows)
+                             exclusive=True, hot_keys=hot_keys)
     starts = prev.withColumn(
         "__start",
         F.when(
@@ -153,7 +154,7 @@ def session_ids(df: DataFrame, key: str, gap_ms: int, ts_ms: str = "ts_ms",
     )
     tagged = running_aggregate(
         starts, [key], order, {"session_start": Prefix("max", F.col("__start"))},
-        hot_rows=hot_rows,
+        hot_keys=hot_keys,
     )
     return tagged.drop("__prev", "__start")
 
