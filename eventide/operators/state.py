@@ -132,10 +132,9 @@ def periodic_count(df: DataFrame, key: str, period_ms: int, ts_ms: str = "ts_ms"
     answered by aggregation alone.  Only longer stretches run the deadline
     chain: their rows are partitioned by (key, stretch), sorted by time and
     scanned once per partition in Arrow batches.  A stretch with more rows than
-    the hot-key threshold (a crawler that never pauses) is cut into time
-    chunks and solved in parallel by :func:`_split_chains`.  The count of the
-    key's rows before each stretch comes from a running sum over the stretch
-    table.
+    the hot-key threshold (a crawler that never pauses) is solved with joins by
+    :func:`_split_chains`.  The count of the key's rows before each stretch
+    comes from a running sum over the stretch table.
     """
     tagged = materialize(session_ids(df, key, period_ms, ts_ms, order, hot_rows=hot_rows)
                          .select(key, "session_start", ts_ms, order), "stretch-rows")
@@ -159,107 +158,41 @@ def periodic_count(df: DataFrame, key: str, period_ms: int, ts_ms: str = "ts_ms"
         .sortWithinPartitions(key, "session_start", ts_ms, order)
         .mapInPandas(_deadline_chains(period_ms, key, ts_ms), f"{key} string, deadline bigint, cnt bigint")
     )
-    split = _split_chains(rows.where(F.col("__rows") > hot), key, ts_ms, period_ms,
-                          max(1, hot // 2))
-    return short.unionByName(scanned).unionByName(split)
+    counted = short.unionByName(scanned)
+    if stretches.where(F.col("__rows") > hot).isEmpty():
+        return counted
+    return counted.unionByName(_split_chains(rows.where(F.col("__rows") > hot), key, ts_ms, period_ms, hot))
 
 
-def _split_chains(rows: DataFrame, key: str, ts_ms: str, period_ms: int,
-                  chunk_rows: int) -> DataFrame:
+def _split_chains(rows: DataFrame, key: str, ts_ms: str, period_ms: int, hot_rows: int) -> DataFrame:
     """The deadline chain of stretches too large for one task.
 
-    Each stretch is cut into time chunks of about ``chunk_rows`` rows.  The
-    deadline pending when a chunk is entered is below its first time plus the
-    period, so only the chunk's first rows can start its chain; for each of
-    these candidates the chunk's own pass records where the chain leaves it.
-    A pass over that small candidate table resolves, chunk after chunk, the
-    real entry, and a final per-chunk pass emits the deadlines from it.
+    Every distinct time gets the deadline it would arm, the count at that deadline and the first
+    time after it.  Two running aggregates backwards in time give the last two.  The times that do
+    arm a deadline are those reached from the stretch's first one.  Each round doubles the steps
+    that a link spans, so their number is the logarithm of the longest chain.
     """
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil((F.col("__last") - F.col("session_start") + 1) * F.lit(chunk_rows) / F.col("__rows")),
-    ).cast("long")
-    chunked = rows.withColumn("__w", width).withColumn(
-        "__chunk", F.expr(f"(`{ts_ms}` - session_start) div __w")).drop("__w")
-    group = [key, "session_start", "__chunk"]
-    cands = chunked.groupBy(*group).applyInPandas(
-        _chunk_exits(period_ms, key, ts_ms),
-        f"{key} string, session_start bigint, __chunk bigint, __n bigint, __j bigint, "
-        "__cand_ts bigint, __exit bigint, __before bigint")
-    entries = cands.groupBy(key, "session_start").applyInPandas(
-        _resolve_entries(key),
-        f"{key} string, session_start bigint, __chunk bigint, __d_in bigint, __j_in bigint, "
-        "__offset bigint")
-    finals = entries.where(F.col("__chunk") < 0).where(F.col("__d_in").isNotNull()).select(
-        key, F.col("__d_in").alias("deadline"), F.col("__offset").alias("cnt"))
-    starts = entries.where(F.col("__chunk") >= 0)
-    emitted = chunked.select(*group, ts_ms).join(starts, group, "inner").groupBy(*group).applyInPandas(
-        _chunk_deadlines(period_ms, key, ts_ms), f"{key} string, deadline bigint, cnt bigint")
-    return emitted.unionByName(finals)
-
-
-def _chunk_exits(period_ms: int, key: str, ts_ms: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ts = np.sort(pdf[ts_ms].to_numpy(dtype=np.int64))
-        n = len(ts)
-        nxt = np.searchsorted(ts, ts + period_ms, side="right")
-        exits = np.empty(n, dtype=np.int64)
-        for i in range(n - 1, -1, -1):
-            exits[i] = ts[i] + period_ms if nxt[i] >= n else exits[nxt[i]]
-        last = min(n - 1, int(np.searchsorted(ts, ts[0] + period_ms, side="right")))
-        j = np.arange(last + 1)
-        return pd.DataFrame({
-            key: pdf[key].iloc[0], "session_start": int(pdf["session_start"].iloc[0]),
-            "__chunk": int(pdf["__chunk"].iloc[0]), "__n": n, "__j": j, "__cand_ts": ts[j],
-            "__exit": exits[j], "__before": int(pdf["__before"].iloc[0]),
-        })
-    return run
-
-
-def _resolve_entries(key: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["__chunk", "__j"])
-        pending, offset = None, int(pdf["__before"].iloc[0])
-        out = []
-        for chunk, g in pdf.groupby("__chunk", sort=True):
-            n = int(g["__n"].iloc[0])
-            cand = g["__cand_ts"].to_numpy(dtype=np.int64)
-            j = 0 if pending is None else int(np.searchsorted(cand, pending, side="right"))
-            if j >= len(cand) and len(cand) == n:
-                j = n
-            out.append((int(chunk), pending, j, offset))
-            if j < n:
-                pending = int(g["__exit"].to_numpy(dtype=np.int64)[j])
-            offset += n
-        out.append((-1, pending, None, offset))
-        res = pd.DataFrame(out, columns=["__chunk", "__d_in", "__j_in", "__offset"])
-        res.insert(0, "session_start", int(pdf["session_start"].iloc[0]))
-        res.insert(0, key, pdf[key].iloc[0])
-        return res.astype({"__d_in": "Int64", "__j_in": "Int64"})
-    return run
-
-
-def _chunk_deadlines(period_ms: int, key: str, ts_ms: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ts = np.sort(pdf[ts_ms].to_numpy(dtype=np.int64))
-        n = len(ts)
-        d_in, j = pdf["__d_in"].iloc[0], int(pdf["__j_in"].iloc[0])
-        offset = int(pdf["__offset"].iloc[0])
-        deadlines, counts = [], []
-        if j < n:
-            if not pd.isna(d_in):
-                deadlines.append(int(d_in))
-                counts.append(offset + j)
-            s = j
-            while True:
-                d = int(ts[s]) + period_ms
-                k = int(np.searchsorted(ts, d, side="right"))
-                if k >= n:
-                    break
-                deadlines.append(d)
-                counts.append(offset + k)
-                s = k
-        return pd.DataFrame({key: pdf[key].iloc[0] if n else None,
-                             "deadline": np.asarray(deadlines, dtype=np.int64),
-                             "cnt": np.asarray(counts, dtype=np.int64)})
-    return run
+    stretch = [key, "session_start"]
+    times = rows.groupBy(*stretch, ts_ms).agg(
+        F.count(F.lit(1)).alias("__n"), F.first(F.col("__before") + F.col("__rows")).alias("__upto"))
+    here = F.struct((-F.col(ts_ms)).alias("__back"), F.lit(1).alias("__kind"), F.col("__n").alias("__at"))
+    armed = F.struct((-F.col(ts_ms) - period_ms).alias("__back"), F.lit(0).alias("__kind"), F.lit(0).cast("long").alias("__at"))
+    marks = times.select(*stretch, ts_ms, "__upto", F.inline(F.array(here, armed)))
+    # a deadline precedes a click of the same time here, so that the click does not lie after it
+    seen = running_aggregate(marks, stretch, ["__back", "__kind", ts_ms], {
+        "__later": Prefix("sum", F.col("__at")),
+        "__next": Prefix("min", F.when(F.col("__kind") == 1, F.col(ts_ms))),
+    }, hot_rows=hot_rows)
+    links = materialize(seen.where("__kind = 0").select(
+        *stretch, ts_ms, "__next", (F.col("__upto") - F.col("__later")).alias("cnt")), "deadline-links")
+
+    jumps = links.where("__next IS NOT NULL").select(*stretch, ts_ms, "__next")
+    reached = links.where(F.col(ts_ms) == F.col("session_start")).select(*stretch, ts_ms)
+    while not jumps.isEmpty():
+        further = reached.join(jumps, [*stretch, ts_ms]).select(*stretch, F.col("__next").alias(ts_ms))
+        reached = materialize(reached.union(further), "deadlines")
+        onward = jumps.select(*stretch, F.col(ts_ms).alias("__next"), F.col("__next").alias("__after"))
+        jumps = materialize(jumps.join(onward, [*stretch, "__next"]).select(
+            *stretch, ts_ms, F.col("__after").alias("__next")), "deadline-links")
+    return links.join(reached, [*stretch, ts_ms]).select(
+        key, (F.col(ts_ms) + period_ms).alias("deadline"), "cnt")
