@@ -219,7 +219,9 @@ class Block:
         keys = hashed(lang, grams)
         log_p = np.full(len(keys), self.unknown, np.float32)
         if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            order = np.argsort(keys)  # neighbouring searches then touch the same part of the model
+            at = np.empty(len(keys), np.int64)
+            at[order] = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)
             log_p = np.where(self.keys[at] == keys, self.log_p[at], log_p)
         log_p[(keys < self.first) | (keys > self.last)] = 0
         parts = np.maximum(1, np.rint(lengths / STRETCH).astype(np.int64))
