@@ -9,16 +9,20 @@ Python runs in Arrow batches (``pandas_udf``, ``mapInPandas``,
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pandas.core.groupby import DataFrameGroupBy
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventide.operators.windows import windowed
 
@@ -200,6 +204,39 @@ def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFra
     return placed.mapInPandas(run, schema)
 
 
+def call_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, list[tuple]], Iterable[tuple]],
+                   schema: str, rows_at_once: int = 10_000) -> DataFrame:
+    """Call ``fn(group, rows)`` once per group of ``keys``; it returns tuples of ``schema``.
+
+    ``group`` is a named tuple of the keys and ``rows`` the list of the group's rows, named tuples of the
+    other columns.  Use this for many small groups: a call costs microseconds, while
+    :func:`apply_per_group` makes data frames for each group.
+    """
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def made(out: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*out) if out else [()] * len(types)
+        return pa.record_batch([pa.array(c, t.type) for c, t in zip(columns, types)], schema=types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group_type, row_type = namedtuple("Group", keys), namedtuple("Row", others)
+        n, out = len(keys), []
+        lists = ([c.to_pylist() for c in b.columns] for b in batches)
+        rows = chain.from_iterable(zip(zip(*c[:n]), map(row_type._make, zip(*c[n:]))) for c in lists)
+        for key, group in groupby(rows, lambda r: r[0]):
+            out += fn(group_type._make(key), [r for _, r in group])
+            if len(out) >= rows_at_once:
+                yield made(out)
+                out = []
+        yield made(out)
+
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.select(*keys, *others).repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return placed.mapInArrow(run, schema)
+
+
 def framed(df: DataFrame, size_ms: int, slide_ms: int | None, ts: str) -> DataFrame:
     """Every row once per window that holds it, with the window's bounds (epoch ms)."""
     return df.withColumn("__w", windowed(df, size_ms, slide_ms, ts)).select(

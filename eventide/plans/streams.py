@@ -10,7 +10,6 @@ resumes where the last run stopped.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from eventide.plans.common import VALID_CLICK
 from eventide.sinks.files import one_line, read_text_buckets
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import jobs
-from eventide.streaming.fired import WINDOW_COLUMNS, FiredWindows
+from eventide.streaming.fired import FiredWindows
 from eventide.streaming.carried import FullBatches, HistoryPages
 from eventide.streaming.late import (
     corrected_counts_handler, feed_counts_handler, read_corrected_counts, read_feed_counts, watermark_trace_handler,
@@ -212,9 +211,9 @@ VISIT_SCHEMA = "seq long, user_id string, ts_ms long"
 ACTIVITY_SCHEMA = "user_id string, window_start long, window_end long, cnt long, fired_wm long"
 
 
-def count_window(clicks: pd.DataFrame) -> pd.DataFrame:
+def count_window(window, clicks: list[tuple]) -> list[tuple]:
     """One row with the number of a user's clicks in a window."""
-    return clicks[["user_id", *WINDOW_COLUMNS]].iloc[:1].assign(cnt=len(clicks))
+    return [(window.user_id, window.window_start, window.window_end, len(clicks), window.fired_wm)]
 
 
 def stream_watermark_window_activity(spark: SparkSession, folder: str) -> DataFrame:

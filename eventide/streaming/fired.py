@@ -7,15 +7,14 @@ the one before it and writes anew, so the bounds of batches change no result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to
 from eventide.operators.lateness import ON_TIME, tier, window_close_points, with_watermark_trace
-from eventide.operators.udfs import apply_per_group
+from eventide.operators.udfs import call_per_group
 from eventide.streaming.jobs import write_batch_partition
 from eventide.streaming.late import previous_watermark
 
@@ -25,18 +24,19 @@ WINDOW_COLUMNS = ["window_start", "window_end", "fired_wm"]
 class FiredWindows:
     """Windows of ``size_ms`` per ``keys``, each handed whole to ``fn`` once it fires.
 
-    ``fn`` gets a window's rows with ``window_start``, ``window_end`` and ``fired_wm``, the watermark
-    at that moment, and returns rows of ``schema``.  Rows behind the watermark are dropped.  The
-    tables lie below ``path``; :meth:`handle` is the ``foreachBatch`` function.
+    ``fn(window, rows)`` gets the keys, ``window_start``, ``window_end`` and ``fired_wm``, the watermark at
+    that moment, as fields of ``window``, and the window's rows as named tuples.  It returns tuples of
+    ``schema``.  Rows behind the watermark are dropped.  The tables lie below ``path``;
+    :meth:`handle` is the ``foreachBatch`` function.
     """
 
     def __init__(self, path: str, keys: Sequence[str], size_ms: int, delay_ms: int,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str):
+                 fn: Callable[[tuple, list[tuple]], Iterable[tuple]], schema: str):
         self.path, self.keys, self.size, self.delay = path, list(keys), size_ms, delay_ms
         self.fn, self.schema = fn, schema
 
     def _apply(self, rows: DataFrame) -> DataFrame:
-        return apply_per_group(rows, [*self.keys, *WINDOW_COLUMNS], self.fn, self.schema)
+        return call_per_group(rows, [*self.keys, *WINDOW_COLUMNS], self.fn, self.schema)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark, columns = batch.sparkSession, batch.columns

@@ -70,3 +70,12 @@ def test_canonical_page_of_null_urls():
 
     from eventide.plans.udfs import canonical_page
     assert canonical_page(pd.Series([" ./Home/", None, "./a?b"], dtype=object)).tolist() == ["./home", None, "./a"]
+
+
+def test_small_groups_are_handed_over_whole_and_once(spark):
+    from eventide.operators.udfs import call_per_group
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, null, id % 3) AS k", "id div 30000 AS w", "id AS v")
+    found = call_per_group(rows, ["k", "w"], lambda group, rows: [(group.k, group.w, len(rows), sum(r.v for r in rows), None)],
+                           "k long, w long, n long, total long, note string").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        ((k or None, w, 10_000, sum(range(30_000 * w + k, 30_000 * (w + 1), 3)), None) for k in range(3) for w in range(2)), key=str)
