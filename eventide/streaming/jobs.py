@@ -27,21 +27,13 @@ from pyspark.sql.streaming.stateful_processor import (
 from eventide.functions.text import parse_click_line, space_tokens
 from eventide.functions.time import DAY_MS, floor_to, ms_to_ts
 from eventide.operators.joins import rules_in_force
+from eventide.operators.keyed import KeyedFunction, Own
 from eventide.operators.ranking import top_n_from_counts
 from eventide.operators.windows import duration, session_window_count
 from eventide.plans.common import is_valid_click
 from eventide.sinks.external import write_hash
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state of ``transformWithState`` jobs lives in RocksDB (on disk,
-    checkpointed incrementally); set it before such a query starts."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB:
-        spark.conf.set(key, ROCKSDB)
-
+from eventide.streaming.groups import by_key_group, key_by_key, load, plain, save, use_rocksdb_state
+from eventide.streaming.keyed import ordered_rows
 
 def watermarked_clicks(stream: DataFrame, delay_ms: int) -> DataFrame:
     """Valid clicks with event time ``ts`` and a watermark ``delay_ms`` behind."""
