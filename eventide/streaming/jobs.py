@@ -152,99 +152,30 @@ def reconcile_stream(app: DataFrame, provider: DataFrame, tolerance_ms: int) ->
 
 # -- Keyed state -----------------------------------------------------------------
 
-class DeadlineReports(StatefulProcessor):
+class DeadlineReports(KeyedFunction):
     """Per user: a cumulative click count reported at deadlines armed by the
     user's own clicks (first click at ``t`` arms ``t + period``; the first click
-    after a deadline arms the next).
-
-    Rows can arrive out of order, so they wait until the watermark passes
-    them and are then replayed in time order.  Waiting rows are kept in map
-    state by time bucket (``bucket_ms`` wide), with the short list of pending
-    buckets beside it; a timer at each bucket's end replays that bucket once
-    the watermark has passed all of it, so only one bucket of one user is in
-    memory at a time.  A pending deadline is reported once it lies below both
-    the watermark and every still-waiting bucket, i.e. when all rows up to it
-    have been counted.
-    """
-
-    def __init__(self, period_ms: int, bucket_ms: int):
-        self.period = period_ms
-        self.bucket = bucket_ms
+    after a deadline arms the next)."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.count = handle.getValueState("count", "value bigint")
-        self.deadline = handle.getValueState("deadline", "value bigint")
-        self.buckets = handle.getListState("buckets", "b bigint")
-        self.waiting = handle.getMapState("waiting", "b bigint", "tss array<bigint>")
-
-    def _advance(self, key, watermark: int) -> list[tuple]:
-        buckets = sorted(b[0] for b in self.buckets.get()) if self.buckets.exists() else []
-        complete = [b for b in buckets if b + self.bucket - 1 <= watermark]
-        rest = [b for b in buckets if b + self.bucket - 1 > watermark]
-        count = self.count.get()[0] if self.count.exists() else 0
-        deadline = self.deadline.get()[0] if self.deadline.exists() else None
-        out = []
-        for b in complete:
-            for ts in sorted(self.waiting.getValue((b,))[0]):
-                if deadline is not None and ts > deadline:
-                    out.append((key[0], deadline, count))
-                    deadline = None
-                if deadline is None:
-                    deadline = ts + self.period
-                count += 1
-            self.waiting.removeKey((b,))
-        frontier = rest[0] if rest else watermark + 1
-        if deadline is not None and deadline <= watermark and deadline < frontier:
-            out.append((key[0], deadline, count))
-            deadline = None
-        self.count.update((count,))
-        if deadline is None:
-            self.deadline.clear()
-        else:
-            self.deadline.update((deadline,))
-            self.handle.registerTimer(deadline)
-        if complete:
-            if rest:
-                self.buckets.put([(b,) for b in rest])
-            else:
-                self.buckets.clear()
-        return out
-
-    def _frame(self, rows: list[tuple]) -> Iterator[pd.DataFrame]:
-        if rows:
-            yield pd.DataFrame(rows, columns=["user_id", "deadline", "cnt"])
+    state = "clicks bigint"
+    output = "user_id string, deadline bigint, cnt bigint"
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        fresh = pd.concat([pdf[["ts_ms"]] for pdf in rows], ignore_index=True)["ts_ms"].astype("int64")
-        if len(fresh):
-            known = {b[0] for b in self.buckets.get()} if self.buckets.exists() else set()
-            starts = fresh - fresh % self.bucket
-            for b, group in fresh.groupby(starts):
-                b = int(b)
-                held = self.waiting.getValue((b,))
-                values = (list(held[0]) if held is not None else []) + [int(t) for t in group]
-                self.waiting.updateValue((b,), (values,))
-                if b not in known:
-                    self.buckets.appendValue((b,))
-                    self.handle.registerTimer(b + self.bucket - 1)
-        yield from self._frame(self._advance(key, timerValues.getCurrentWatermarkInMs()))
+    def __init__(self, period_ms: int):
+        self.period = period_ms
 
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
-        yield from self._frame(self._advance(key, watermark))
+    def on_row(self, own: Own, row) -> tuple:
+        own.value = ((own.value[0] if own.value else 0) + 1,)
+        if not own.timers:
+            own.set_timer(row.ts_ms + self.period)
+        return ()
 
-    def close(self) -> None:
-        pass
+    def on_timer(self, own: Own, at_ms: int) -> list[tuple]:
+        return [(own.key[0], at_ms, own.value[0])]
 
 
-def periodic_count_stream(clicks: DataFrame, period_ms: int, bucket_ms: int = 3_600_000) -> DataFrame:
+def periodic_count_stream(clicks: DataFrame, period_ms: int, bucket_ms: int = 21_600_000) -> DataFrame:
     """Deadline reports per user from a watermarked click stream."""
-    use_rocksdb_state(clicks.sparkSession)
-    return clicks.select("user_id", "ts_ms", "ts").groupBy("user_id").transformWithStateInPandas(
-        DeadlineReports(period_ms, bucket_ms), "user_id string, deadline bigint, cnt bigint",
-        "append", "EventTime")
+    return ordered_rows(clicks, ["ts_ms"], ["user_id"], ["ts_ms"], DeadlineReports(period_ms), bucket_ms)
 
 
 class RunningTotals(StatefulProcessor):

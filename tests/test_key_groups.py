@@ -55,6 +55,12 @@ def _ordered(fn, schema, order, rows):
     return sorted(r for f in processor.handleExpiredTimer((0,), handle, handle) for r in f.itertuples(index=False, name=None))
 
 
+def test_users_of_one_call_have_their_own_deadlines(spark):
+    rows = pd.DataFrame({"user_id": ["a", "b", "a", "a"], "ts_ms": [5000, 900, 14_000, 16_000]})
+    found = _ordered(DeadlineReports(10_000), "user_id string, ts_ms long", ["ts_ms"], rows)
+    assert found == [("a", 15_000, 2), ("a", 26_000, 3), ("b", 10_900, 1)]
+
+
 def test_users_of_one_call_have_their_own_carts(spark):
     rows = pd.DataFrame({"user_id": ["a", "b", "a", "b"], "ts_ms": [1, 2, 3, 4], "is_order": [0, 0, 0, 1]})
     found = _ordered(AbandonedCarts(1000), "user_id string, ts_ms long, is_order int", ["ts_ms", "is_order"], rows)
