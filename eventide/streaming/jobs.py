@@ -183,7 +183,7 @@ class RunningTotals(StatefulProcessor):
     least and greatest value, its first value, and the ``seq`` of the rows
     holding the greatest and least value so far (earliest wins ties).
 
-    State per key is one row of fixed size, however long the history.  A row that
+    State per key has a fixed size, however long the history.  A row that
     arrives in a later batch than rows with a higher ``seq`` counts after them.
     """
 
@@ -191,34 +191,27 @@ class RunningTotals(StatefulProcessor):
                "greatest_seq", "least_seq"]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        fields = ["cnt", "total", "least", "greatest", "first_value", "greatest_seq", "least_seq"]
         self.state = handle.getValueState(
-            "totals",
-            "last_seq bigint, cnt bigint, total bigint, least bigint, greatest bigint, "
-            "first_value bigint, greatest_seq bigint, least_seq bigint")
+            "totals", "keys array<string>, " + ", ".join(f"{f} array<bigint>" for f in fields))
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        if self.state.exists():
-            last, cnt, total, least, greatest, first, g_seq, l_seq = self.state.get()
-        else:
-            last = cnt = total = least = greatest = first = g_seq = l_seq = None
-        out = []
-        for seq, value in zip(batch["seq"].tolist(), batch["value"].tolist()):
-            value = None if pd.isna(value) else int(value)
-            cnt = (cnt or 0) + 1
-            if value is not None:
-                total = value if total is None else total + value
-                if greatest is None or value > greatest:
-                    greatest, g_seq = value, seq
-                if least is None or value < least:
-                    least, l_seq = value, seq
-            if first is None and cnt == 1:
-                first = value
-            last = seq if last is None else max(last, seq)
-            out.append((key[0], seq, value, cnt, total, least, greatest, first, g_seq, l_seq))
-        if out:
-            self.state.update((last, cnt, total, least, greatest, first, g_seq, l_seq))
-            yield pd.DataFrame(out, columns=self.COLUMNS)
+        totals = load(self.state)
+        for part in key_by_key(rows, ["key", "seq", "value"], "seq"):
+            out = []
+            for k, seq, value in zip(*(plain(part[c]) for c in part)):
+                cnt, total, least, greatest, first, g_seq, l_seq = totals.get(k) or (0, None, None, None, value, None, None)
+                cnt += 1
+                if value is not None:
+                    total = value if total is None else total + value
+                    if greatest is None or value > greatest:
+                        greatest, g_seq = value, seq
+                    if least is None or value < least:
+                        least, l_seq = value, seq
+                totals[k] = cnt, total, least, greatest, first, g_seq, l_seq
+                out.append((k, seq, value, *totals[k]))
+            yield pd.DataFrame(out, columns=self.COLUMNS, dtype=object)
+        save(self.state, totals)
 
     def close(self) -> None:
         pass
@@ -227,10 +220,9 @@ class RunningTotals(StatefulProcessor):
 def running_totals_stream(stream: DataFrame, key: str, value: str, seq: str = "seq") -> DataFrame:
     """Running per-key totals of a stream whose ``seq`` grows from batch to
     batch (see :class:`RunningTotals`); one output row per input row."""
-    use_rocksdb_state(stream.sparkSession)
-    rows = stream.select(F.col(key).alias("key"), F.col(seq).alias("seq"),
+    rows = stream.select(F.col(key).cast("string").alias("key"), F.col(seq).alias("seq"),
                          F.col(value).cast("long").alias("value"))
-    return rows.groupBy("key").transformWithStateInPandas(
+    return by_key_group(rows, ["key"]).transformWithStateInPandas(
         RunningTotals(),
         "key string, seq bigint, value bigint, cnt bigint, total bigint, least bigint, "
         "greatest bigint, first_value bigint, greatest_seq bigint, least_seq bigint",

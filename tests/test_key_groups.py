@@ -48,6 +48,15 @@ def run(processor, rows, handle=None):
     return list(processor.handleInputRows((0,), iter([rows]), handle))
 
 
+def test_a_busy_users_totals_come_in_slices():
+    n = 120_000
+    rows = pd.DataFrame({"key": ["u"] * n + ["v"], "seq": [*range(n, 0, -1), 5], "value": 1})
+    frames = run(RunningTotals(), rows)
+    assert max(map(len, frames)) <= 50_000
+    out = pd.concat(frames)
+    assert out.loc[out["key"] == "u", "cnt"].tolist() == list(range(1, n + 1)) and out.loc[out["key"] == "v", "cnt"].tolist() == [1]
+
+
 def _ordered(fn, schema, order, rows):
     processor, handle = OrderedRows(fn, ["user_id"], order, StructType.fromDDL(schema), 1000), Handle()
     assert run(processor, rows, handle) == []
