@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql.types import StructType
 
 from eventide.operators.carts import AbandonedCarts
+from eventide.streaming.groups import key_by_key
 from eventide.streaming.jobs import DeadlineReports, LatestWithExpiry, RunningTotals
 from eventide.streaming.keyed import OrderedRows
 
@@ -74,3 +75,12 @@ def test_users_of_one_call_have_their_own_carts(spark):
     rows = pd.DataFrame({"user_id": ["a", "b", "a", "b"], "ts_ms": [1, 2, 3, 4], "is_order": [0, 0, 0, 1]})
     found = _ordered(AbandonedCarts(1000), "user_id string, ts_ms long, is_order int", ["ts_ms", "is_order"], rows)
     assert found == [("a", 1, 1001, 2)]
+
+
+def test_slices_leave_no_click_out_and_keep_each_users_order():
+    rows = pd.DataFrame({"key": ["u", "v"] * 60_000, "seq": range(120_000, 0, -1), "value": None})
+    parts = list(key_by_key(iter([rows[:70_000], rows[70_000:]]), ["key", "seq"], "seq"))
+    assert [len(p) for p in parts] == [50_000, 50_000, 20_000]
+    out = pd.concat(parts)
+    assert sorted(out["seq"]) == list(range(1, 120_001))
+    assert all(g.is_monotonic_increasing for _, g in out.groupby("key")["seq"])
