@@ -237,7 +237,7 @@ class LatestWithExpiry(StatefulProcessor):
     this itself; an event-time timer drops entries of keys that do not return.
     """
 
-    FIELDS = ["seq", "url", "ts_ms", "arrival_us"]
+    COLUMNS = ["seq", "user_id", "live_seq", "live_url", "live_ts_ms"]
 
     def __init__(self, ttl_us: int):
         self.ttl = ttl_us
@@ -245,31 +245,30 @@ class LatestWithExpiry(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.latest = handle.getValueState(
-            "latest", "seq bigint, url string, ts_ms bigint, arrival_us bigint")
+            "latest", "users array<string>, seq array<bigint>, url array<string>, ts_ms array<bigint>, arrival_us array<bigint>")
+
+    def _keep(self, entries: dict, watermark: int) -> None:
+        """Store the entries that a later row can still find, and wake up when the next one expires."""
+        live = {k: e for k, e in entries.items() if e[3] is not None and e[3] + self.ttl > watermark * 1000}
+        save(self.latest, live)
+        if live:
+            self.handle.registerTimer((min(e[3] for e in live.values()) + self.ttl) // 1000 + 1)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", ignore_index=True)
-        batch = batch.astype({"seq": "Int64", "url": object, "ts_ms": "Int64", "arrival_us": "Int64"})
-        found = batch[self.FIELDS].shift(1)
-        if self.latest.exists():
-            for field, value in zip(self.FIELDS, self.latest.get()):
-                found.loc[0, field] = value
-        live = (batch["arrival_us"] < found["arrival_us"] + self.ttl).fillna(False).astype(bool)
-        found = found.where(live)
-        last = tuple(None if pd.isna(v) else v for v in batch[self.FIELDS].iloc[-1].tolist())
-        self.latest.update(last)
-        if last[3] is not None:
-            self.handle.registerTimer((last[3] + self.ttl) // 1000 + 1)
-        yield pd.DataFrame({
-            "seq": batch["seq"], "user_id": key[0], "live_seq": found["seq"],
-            "live_url": found["url"].where(live, None), "live_ts_ms": found["ts_ms"]})
+        latest = load(self.latest)
+        for part in key_by_key(rows, ["user_id", "seq", "url", "ts_ms", "arrival_us"], "seq"):
+            out = []
+            for user, *entry in zip(*(plain(part[c]) for c in part)):
+                found = latest.get(user)
+                live = found and None not in (found[3], entry[3]) and entry[3] < found[3] + self.ttl
+                out.append((entry[0], user, *(found[:3] if live else (None, None, None))))
+                latest[user] = entry
+            yield pd.DataFrame(out, columns=self.COLUMNS, dtype=object)
+        self._keep(latest, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.latest.exists():
-            arrival_us = self.latest.get()[3]
-            if arrival_us is not None and arrival_us + self.ttl <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
-                self.latest.clear()
+        self._keep(load(self.latest), timerValues.getCurrentWatermarkInMs())
         return iter(())
 
     def close(self) -> None:
@@ -282,14 +281,13 @@ def latest_with_expiry_stream(clicks: DataFrame, ttl_ms: int, delay_ms: int) ->
     ``seq`` should grow from batch to batch.  Clicks that arrive over ``delay_ms`` behind
     the newest one are dropped, and expired entries leave the store after as long.
     """
-    use_rocksdb_state(clicks.sparkSession)
     rows = clicks.select("user_id", "seq", "url", "ts_ms", "arrival_ts",
                          F.unix_micros("arrival_ts").alias("arrival_us"))
-    return rows.withWatermark("arrival_ts", f"{delay_ms} milliseconds").groupBy("user_id") \
-        .transformWithStateInPandas(
-            LatestWithExpiry(ttl_ms * 1000),
-            "seq bigint, user_id string, live_seq bigint, live_url string, live_ts_ms bigint",
-            "append", "EventTime")
+    timed = rows.withWatermark("arrival_ts", f"{delay_ms} milliseconds")
+    return by_key_group(timed, ["user_id"]).transformWithStateInPandas(
+        LatestWithExpiry(ttl_ms * 1000),
+        "seq bigint, user_id string, live_seq bigint, live_url string, live_ts_ms bigint",
+        "append", "EventTime")
 
 
 class FollowUps(StatefulProcessor):

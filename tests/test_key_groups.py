@@ -58,6 +58,19 @@ def test_a_busy_users_totals_come_in_slices():
     assert out.loc[out["key"] == "u", "cnt"].tolist() == list(range(1, n + 1)) and out.loc[out["key"] == "v", "cnt"].tolist() == [1]
 
 
+def test_users_of_one_call_find_their_own_latest_click():
+    rows = pd.DataFrame({"user_id": ["a", "b", "a", "b"], "seq": [1, 2, 3, 4], "url": ["x", None, "y", "z"],
+                         "ts_ms": [1, None, 3, 4], "arrival_us": [0, 1, 9, 11]})
+    processor, handle = LatestWithExpiry(10), Handle()
+    found = pd.concat(run(processor, rows, handle)).astype(object)
+    found = found.where(found.notna(), None).sort_values("seq")
+    assert [tuple(r) for r in found.itertuples(index=False)] == [
+        (1, "a", None, None, None), (2, "b", None, None, None), (3, "a", 1, "x", 1), (4, "b", None, None, None)]
+    handle.watermark = 1
+    list(processor.handleExpiredTimer((0,), handle, handle))
+    assert not processor.latest.exists()
+
+
 def _ordered(fn, schema, order, rows):
     processor, handle = OrderedRows(fn, ["user_id"], order, StructType.fromDDL(schema), 1000), Handle()
     assert run(processor, rows, handle) == []
