@@ -77,9 +77,13 @@ class HotKeys:
     keys: DataFrame | None = None
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
-    """Keys with more than ``hot_rows`` rows, for several running aggregates over the same rows."""
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int | None = None,
+                  size: Column | None = None) -> HotKeys:
+    """Keys with more than ``hot_rows`` rows, for several running aggregates over the same rows.
+
+    ``size`` is an aggregate that gives a key's rows, if those are made from ``df`` later on.
+    """
+    sizes = df.groupBy(*keys).agg((F.count(F.lit(1)) if size is None else size).alias("__n"))
     hot = sizes.where(F.col("__n") > hot_key_rows(df, hot_rows)).select(*keys)
     count = hot.dropna().count()
     return HotKeys(count, materialize(hot, "hot-keys") if count else None)

@@ -159,12 +159,23 @@ def session_ids(df: DataFrame, key: str, gap_ms: int, ts_ms: str = "ts_ms",
     return tagged.drop("__prev", "__start")
 
 
-def sessions(df: DataFrame, key: str, gap_ms: int, ts_ms: str = "ts_ms", tie: str = "seq",
+def sessions(df: DataFrame, key: str, gap_ms: int, ts_ms: str = "ts_ms",
              hot_rows: int | None = None) -> DataFrame:
     """One row per session: ``session_start`` (first time), ``session_end``
-    (last time + gap) and ``cnt``."""
-    tagged = session_ids(df, key, gap_ms, ts_ms, tie, hot_rows)
-    res = tagged.groupBy(key, "session_start").agg(
-        F.max(ts_ms).alias("__last"), F.count(F.lit(1)).alias("cnt")
-    )
-    return res.select(key, "session_start", (F.col("__last") + gap_ms).alias("session_end"), "cnt")
+    (last time + gap) and ``cnt``.
+
+    Rows in one time slice as wide as the gap always share a session, so they are counted before
+    the running passes.  A key then has at most one row per slice, however busy it is.
+    """
+    width = max(gap_ms, 1)
+    slices = df.groupBy(key, floor_to(ts_ms, width).alias("__slice")).agg(
+        F.min(ts_ms).alias("__first"), F.max(ts_ms).alias("__last"), F.count(F.lit(1)).alias("__n"))
+    most = F.least(F.count(F.lit(1)), F.floor((F.max(ts_ms) - F.min(ts_ms)) / width) + 2)
+    hot_keys = find_hot_keys(df, [key], hot_rows, most)
+    order, last = ["__slice"], {"__prev": Prefix("max", F.col("__last"))}
+    prev = running_aggregate(slices, [key], order, last, exclusive=True, hot_keys=hot_keys)
+    opens = F.col("__prev").isNull() | (F.col("__first") - F.col("__prev") > gap_ms)
+    starts = {"session_start": Prefix("max", F.when(opens, F.col("__first")))}
+    res = running_aggregate(prev, [key], order, starts, hot_keys=hot_keys).groupBy(key, "session_start").agg(
+        F.max("__last").alias("__end"), F.sum("__n").alias("cnt"))
+    return res.select(key, "session_start", (F.col("__end") + gap_ms).alias("session_end"), "cnt")

@@ -24,3 +24,16 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert assert_same(job(spark, path), path, sql) > 0
+
+
+def test_a_busy_user_is_counted_by_slices_before_sessions(spark, monkeypatch):
+    from eventide.operators import prefix, windows
+    times = [*range(0, 20_000, 10), 29_990, 39_991]
+    rows = spark.createDataFrame([("u", t) for t in times], "user_id string, ts_ms long")
+
+    def split(*args):
+        raise AssertionError("2002 clicks in four slices need no splitting")
+
+    monkeypatch.setattr(prefix, "materialize", split)
+    found = windows.sessions(rows, "user_id", 10_000, hot_rows=100).collect()
+    assert sorted(map(tuple, found)) == [("u", 0, 39_990, 2001), ("u", 39_991, 49_991, 1)]
