@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import event_record
-from eventide.functions.time import ms_to_ts, utc_hour_folder
+from eventide.functions.time import utc_hour_folder
 from eventide.session import run_folder
 from eventide.plans.common import VALID_CLICK
 from eventide.sinks.files import one_line, read_text_buckets
@@ -39,27 +39,13 @@ def finish(query) -> None:
             query.stop()
 
 
-def _join_inputs(spark: SparkSession, folder: str, delay_ms: int):
-    orders = stream_table(spark, folder, "order_events").select(
-        "order_id", F.col("user_id").alias("o_user"), F.col("ts_ms").alias("order_ts_ms"),
-        ms_to_ts("ts_ms").alias("order_ts"),
-    ).withWatermark("order_ts", f"{delay_ms} milliseconds")
-    clicks = stream_table(spark, folder, "click_log").where(
-        F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull()
-    ).select(
-        "user_id", F.col("seq").alias("click_seq"), "url", F.col("ts_ms").alias("click_ts_ms"),
-        ms_to_ts("ts_ms").alias("click_ts"),
-    ).withWatermark("click_ts", f"{delay_ms} milliseconds")
-    return orders, clicks
-
-
 def stream_interval_join(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and clicks read as streams and interval-joined (-5 s .. +10 s)."""
     run = run_folder(spark, "stream_interval_join")
-    orders, clicks = _join_inputs(spark, folder, LONG_DELAY_MS)
-    pairs = jobs.interval_join_stream(orders, clicks, BEFORE_MS, AFTER_MS)
-    finish(jobs.start_append(pairs, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out")
+    clicks = stream_table(spark, folder, "click_log").where("user_id IS NOT NULL AND ts_ms IS NOT NULL")
+    finish(jobs.start_interval_join(stream_table(spark, folder, "order_events"), clicks, BEFORE_MS, AFTER_MS,
+                                    LONG_DELAY_MS, f"{run}/tables", f"{run}/checkpoint"))
+    return spark.read.schema(jobs.PAIRS).parquet(f"{run}/tables/pairs").drop("batch_id")
 
 
 def stream_click_file_sink(spark: SparkSession, folder: str) -> DataFrame:

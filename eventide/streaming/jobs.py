@@ -26,7 +26,7 @@ from pyspark.sql.streaming.stateful_processor import (
 
 from eventide.functions.text import parse_click_line, space_tokens
 from eventide.functions.time import DAY_MS, floor_to, ms_to_ts
-from eventide.operators.joins import rules_in_force
+from eventide.operators.joins import interval_join, rules_in_force
 from eventide.operators.keyed import KeyedFunction, Own
 from eventide.operators.ranking import top_n_from_counts
 from eventide.operators.windows import duration, session_window_count
@@ -93,31 +93,43 @@ def session_counts_stream(clicks: DataFrame, gap_ms: int) -> DataFrame:
 
 # -- Joins -----------------------------------------------------------------------
 
-def interval_join_stream(orders: DataFrame, clicks: DataFrame, lower_ms: int,
-                         upper_ms: int) -> DataFrame:
-    """Orders with the same user's clicks in ``[order + lower, order + upper]``.
+PAIRS = "order_id string, user_id string, order_ts_ms long, click_seq long, url string, click_ts_ms long"
 
-    Both inputs must carry watermarks on ``order_ts`` / ``click_ts``; the time
-    range lets Spark drop each side's buffered rows once no future row of the
-    other side can match them.  Time buckets of the range's width are part of the join
-    key, so one user's rows spread over many tasks.
+
+def start_interval_join(orders: DataFrame, clicks: DataFrame, lower_ms: int, upper_ms: int, delay_ms: int,
+                        path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write orders with the same user's clicks in ``[order + lower, order + upper]`` below ``path``/pairs.
+
+    A pair is written by the micro-batch that brings the later of its rows.  Rows that a later one can
+    still meet are written below ``path``/held for the next micro-batch, and left out once the watermark,
+    ``delay_ms`` behind the newest row of the slower stream, has passed them.  Each micro-batch is one
+    sort-merge join, which costs far less per row than a look into a state store.
     """
-    lower = F.expr(f"INTERVAL {int(lower_ms)} MILLISECONDS")
-    upper = F.expr(f"INTERVAL {int(upper_ms)} MILLISECONDS")
-    width = upper_ms - lower_ms + 1
-    touched = F.sequence(
-        floor_to(F.col("order_ts_ms") + lower_ms, width), floor_to(F.col("order_ts_ms") + upper_ms, width),
-        F.lit(width).cast("long"))
-    orders = orders.withColumn("o_bucket", F.explode(touched))
-    clicks = clicks.withColumn("c_bucket", floor_to("click_ts_ms", width))
-    cond = (
-        (orders["o_user"] == clicks["user_id"]) & (orders["o_bucket"] == clicks["c_bucket"])
-        & (clicks["click_ts"] >= orders["order_ts"] + lower)
-        & (clicks["click_ts"] <= orders["order_ts"] + upper)
-    )
-    joined = orders.join(clicks, cond, "inner")
-    return joined.select(
-        "order_id", F.col("o_user").alias("user_id"), "order_ts_ms", "click_seq", "url", "click_ts_ms")
+    both = orders.select("user_id", "ts_ms", F.lit(True).alias("is_order"), "order_id").unionByName(
+        clicks.select("user_id", "ts_ms", F.lit(False).alias("is_order"), "seq", "url"), allowMissingColumns=True
+    ).where("ts_ms IS NOT NULL")
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        held = spark.createDataFrame([], batch.schema) if batch_id == 0 else spark.read.schema(
+            batch.schema).parquet(f"{path}/held/batch_id={batch_id - 1}")
+        rows = batch.withColumn("new", F.lit(True)).union(held.withColumn("new", F.lit(False)))
+        # both sides come from one table, so each needs columns of its own
+        left = rows.where("is_order").selectExpr(
+            "user_id AS user_id", "order_id AS order_id", "ts_ms AS order_ts_ms", "new AS new_order")
+        right = rows.where("NOT is_order").selectExpr(
+            "user_id AS user_id", "seq AS click_seq", "url AS url", "ts_ms AS click_ts_ms", "new AS new_click")
+        pairs = interval_join(left, right, "user_id", lower_ms, upper_ms, "order_ts_ms", "click_ts_ms")
+        write_batch_partition(pairs.where("new_order OR new_click").select(
+            "order_id", "user_id", "order_ts_ms", "click_seq", "url", "click_ts_ms"), f"{path}/pairs", batch_id)
+
+        # the newest row of each stream is always held, so the watermark needs no store of its own
+        newest = rows.groupBy("is_order").agg(F.max("ts_ms")).collect()
+        watermark = min(at for _, at in newest) - delay_ms if len(newest) == 2 else 0
+        last_use = F.col("ts_ms") + F.when(F.col("is_order"), upper_ms).otherwise(-lower_ms)
+        write_batch_partition(rows.where(last_use >= watermark).drop("new"), f"{path}/held", batch_id)
+
+    return start_batches(both, checkpoint, pair, mode="append", trigger=trigger)
 
 
 def history_join_stream(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

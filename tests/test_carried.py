@@ -62,6 +62,39 @@ def test_payments_that_arrive_apart_pair_once(spark, odd, tmp_path):
     assert assert_same(spark.read.parquet(f"{out}/rows"), odd, joins.HISTORY_JOIN_PAYMENTS_SQL) > 0
 
 
+def test_orders_and_clicks_that_arrive_apart_pair_once(spark, odd, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    tables = {t: read_table(spark, odd, t) for t in ("order_events", "click_log")}
+    for part in range(3):
+        for i, (name, table) in enumerate(tables.items()):
+            own = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(3)) == (part + i) % 3)
+            own.coalesce(1).write.parquet(f"{src}/{name}/{part}")
+        orders, clicks = (
+            spark.readStream.schema(SCHEMAS[t]).option("recursiveFileLookup", "true").parquet(f"{src}/{t}") for t in tables)
+        finish(jobs.start_interval_join(orders, clicks, -5_000, 10_000, 30 * 86_400_000, out, f"{out}/ckpt"))
+    pairs = spark.read.schema(jobs.PAIRS).parquet(f"{out}/pairs").drop("batch_id")
+    assert assert_same(pairs, odd, joins.INTERVAL_JOIN_ORDERS_CLICKS_SQL) > 0
+
+
+def test_only_rows_that_can_still_pair_are_held(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # Made-up orders and clicks; the watermark is 100 ms behind the slower stream, so at 900 after the first part.
+    parts = [([("o1", 889), ("o2", 890), ("o3", 1000)], [(1, 894), (2, 895), (3, 2000)]), ([("o4", 900)], [(4, 900)])]
+    for i, (orders, clicks) in enumerate(parts):
+        spark.createDataFrame([(o, "u", t) for o, t in orders], "order_id string, user_id string, ts_ms long").coalesce(
+            1).write.parquet(f"{src}/orders/{i}")
+        spark.createDataFrame([(c, "u", "./home", t) for c, t in clicks], "seq long, user_id string, url string, ts_ms long"
+                              ).coalesce(1).write.parquet(f"{src}/clicks/{i}")
+        streams = (spark.readStream.schema(spark.read.parquet(f"{src}/{t}/0").schema).option(
+            "recursiveFileLookup", "true").parquet(f"{src}/{t}") for t in ("orders", "clicks"))
+        finish(jobs.start_interval_join(*streams, -5, 10, 100, out, f"{out}/ckpt"))
+    held = spark.read.parquet(f"{out}/held/batch_id=0").collect()
+    assert sorted(r["order_id"] or str(r["seq"]) for r in held) == ["2", "3", "o2", "o3"]
+    pairs = spark.read.schema(jobs.PAIRS).parquet(f"{out}/pairs").collect()
+    found = sorted((r["batch_id"], r["order_id"], r["click_seq"]) for r in pairs)
+    assert found == [(0, "o1", 1), (0, "o1", 2), (0, "o2", 1), (0, "o2", 2), (1, "o2", 4), (1, "o4", 2), (1, "o4", 4)]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_recent_amounts_match_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
